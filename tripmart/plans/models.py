@@ -12,6 +12,8 @@ as a whole (filters reach the Parquet scan, unused columns are never read).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,14 +82,17 @@ _RAW_TO_STAGED = [
 ]
 
 
-def typed_trips(raw: DataFrame) -> DataFrame:
-    """Renamed and cast raw trips with the derived duration, before any filter."""
-    df = select_rename(raw, _RAW_TO_STAGED)
+def typed_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Renamed and cast raw trips with the derived duration, before any filter.
+
+    ``keep`` names extra input columns passed through after the staged ones.
+    """
+    df = select_rename(raw, [*_RAW_TO_STAGED, *[(c, c) for c in keep]])
     df = cast_columns(df, {"passenger_count": "bigint", **{c: "double" for c in AMOUNT_COLUMNS}})
     df = df.withColumn(
         "trip_duration_minutes", minutes_between("pickup_datetime", "dropoff_datetime")
     )
-    return df.select(*STAGED_TRIP_COLUMNS)
+    return df.select(*STAGED_TRIP_COLUMNS, *keep)
 
 
 def valid_trips(typed: DataFrame) -> DataFrame:
