@@ -26,6 +26,7 @@ from tripmart.operators.relational import sized_broadcast, top_n_per_group
 from tripmart.operators.timeseries import previous_present, trailing_window
 from tripmart.plans import models
 from tripmart.plans.layers_sql import TRIP_LAYERS_SQL, cents, div_round, mean_r, speed_r1, sum_r2
+from tripmart.plans.layers_sql import stage_trips_sql_for as _stage_trips_sql_for
 from tripmart.plans.warehouse import fact_of, warehouse_for
 
 
@@ -857,3 +858,64 @@ SELECT a.pickup_date, a.zone_name, a.trips, a.avg_total_amount,
        {div_round("a.trips", "t.day_trips", 4)} AS share_of_day
 FROM a JOIN t USING (pickup_date)
 """
+
+
+# -- year over year ------------------------------------------------------------------
+
+
+def _monthly_in_year(staged: DataFrame, year: int) -> DataFrame:
+    return (
+        staged.where(F.year("pickup_datetime") == F.lit(year))
+        .groupBy(F.month("pickup_datetime").cast("bigint").alias("month"))
+        .agg(F.count(F.lit(1)).alias(f"trips_{year}"), sum_exact("total_amount").alias(f"__rev_{year}"))
+    )
+
+
+def year_over_year_monthly_of(staged_prev: DataFrame, staged_cur: DataFrame, prev: int, cur: int) -> DataFrame:
+    """Monthly trips and revenue of two staged years side by side, every calendar month present."""
+    spark = staged_cur.sparkSession
+    months = spark.range(1, 13).select(F.col("id").cast("bigint").alias("month"))
+    joined = months.join(_monthly_in_year(staged_prev, prev), "month", "left").join(
+        _monthly_in_year(staged_cur, cur), "month", "left"
+    )
+    t_prev = F.coalesce(F.col(f"trips_{prev}"), F.lit(0)).cast("bigint")
+    t_cur = F.coalesce(F.col(f"trips_{cur}"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "month",
+        t_prev.alias(f"trips_{prev}"),
+        t_cur.alias(f"trips_{cur}"),
+        F.coalesce(F.round(F.col(f"__rev_{prev}"), 2).cast("double"), F.lit(0.0)).alias(f"revenue_{prev}"),
+        F.coalesce(F.round(F.col(f"__rev_{cur}"), 2).cast("double"), F.lit(0.0)).alias(f"revenue_{cur}"),
+        div_round_half_away((t_cur - t_prev) * F.lit(100), t_prev, 2).alias("trips_change_pct"),
+    ).orderBy("month")
+
+
+def year_over_year_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trips and revenue of 2023 against 2022, each year cleaned by the staging rules."""
+    wh = warehouse_for(spark, source_dir)
+    staged_2022 = models.stage_trips(wh.raw_trips(2022))
+    staged_2023 = models.stage_trips(wh.raw_trips(2023))
+    return year_over_year_monthly_of(staged_2022, staged_2023, 2022, 2023)
+
+
+YEAR_OVER_YEAR_MONTHLY_SQL = (
+    TRIP_LAYERS_SQL
+    + ","
+    + _stage_trips_sql_for("yellow_trips_2022")
+    + f""",
+m AS (SELECT CAST(range AS BIGINT) AS month FROM range(1, 13)),
+a AS (
+    SELECT CAST(month(pickup_datetime) AS BIGINT) AS month, count(*) AS t, sum({cents("total_amount")}) AS r
+    FROM stage_yellow_trips_2022 WHERE year(pickup_datetime) = 2022 GROUP BY 1
+),
+b AS (
+    SELECT CAST(month(pickup_datetime) AS BIGINT) AS month, count(*) AS t, sum({cents("total_amount")}) AS r
+    FROM stage_yellow_trips_2023 WHERE year(pickup_datetime) = 2023 GROUP BY 1
+)
+SELECT m.month, coalesce(a.t, 0) AS trips_2022, coalesce(b.t, 0) AS trips_2023,
+       coalesce(a.r, 0) / CAST(100 AS DOUBLE) AS revenue_2022, coalesce(b.r, 0) / CAST(100 AS DOUBLE) AS revenue_2023,
+       {div_round("100 * (coalesce(b.t, 0) - coalesce(a.t, 0))", "coalesce(a.t, 0)", 2)} AS trips_change_pct
+FROM m LEFT JOIN a USING (month) LEFT JOIN b USING (month)
+ORDER BY m.month
+"""
+)
