@@ -105,6 +105,7 @@ def join_dimension_roles(
     key: str,
     roles: Mapping[str, str],
     attributes: Mapping[str, str],
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left-join one dimension once per role, adding prefixed attributes.
 
@@ -112,16 +113,24 @@ def join_dimension_roles(
     ``{"pickup": "pickup_location_id"}``; ``attributes`` maps dimension
     columns to output suffixes, e.g. ``{"zone_name": "zone_name"}``.  An
     unknown or NULL key keeps its row with NULL attributes.  The dimension
-    must hold one row per key, else fact rows multiply.
+    must hold one row per key, else fact rows multiply.  ``broadcast``
+    states whether the dimension is known to be small; when None its rows
+    are counted (``sized_broadcast``).
     """
-    side = sized_broadcast(dim.select(key, *attributes.keys()))
+    projected = dim.select(key, *attributes.keys())
+    if broadcast is None:
+        side = sized_broadcast(projected)
+    else:
+        side = F.broadcast(projected) if broadcast else projected
     out = fact
     for role, fk in roles.items():
-        renamed = side.select(
-            F.col(key).alias(f"__{role}_key"),
-            *[F.col(a).alias(f"{role}_{suffix}") for a, suffix in attributes.items()],
+        # Every role joins the same projection, so Spark broadcasts it once
+        # and reuses the exchange; the attributes are renamed after the join.
+        d = side.alias(f"__{role}")
+        out = out.join(d, out[fk] == F.col(f"__{role}.{key}"), "left").select(
+            *[out[c] for c in out.columns],
+            *[F.col(f"__{role}.{a}").alias(f"{role}_{suffix}") for a, suffix in attributes.items()],
         )
-        out = out.join(renamed, out[fk] == renamed[f"__{role}_key"], "left").drop(f"__{role}_key")
     return out
 
 

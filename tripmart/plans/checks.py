@@ -182,9 +182,9 @@ def refresh_and_check_in(
     relations = {
         "fact_trips": wh.read_fact(paths["fact_trips"]),
         "stage_zones": wh.staged_zones(),
-        "dim_zones": spark.read.parquet(paths["dim_zones"]),
-        "daily_metrics": spark.read.parquet(paths["daily_metrics"]),
-        "zone_performance": spark.read.parquet(paths["zone_performance"]),
+        "dim_zones": wh.read_stored("dim_zones", paths["dim_zones"]),
+        "daily_metrics": wh.read_stored("daily_metrics", paths["daily_metrics"]),
+        "zone_performance": wh.read_stored("zone_performance", paths["zone_performance"]),
     }
     report = declared_checks(relations, fact_models=["stage_trips", "enrich_trips"])
     rows = report.collect()

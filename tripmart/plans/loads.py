@@ -145,7 +145,6 @@ def incremental_fact(
             fact_path,
             "pickup_date",
             FACT_CLUSTER,
-            tiebreak_cols=["pickup_datetime"],
             mode="overwrite",
             dynamic=True,
         )

@@ -140,14 +140,19 @@ def trip_id() -> "F.Column":
     )
 
 
-def enrich_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add key, zone and code labels, speed, tip percentage and date parts; same row count."""
+def enrich_trips(staged: DataFrame, zones: DataFrame, zones_small: bool | None = None) -> DataFrame:
+    """Add key, zone and code labels, speed, tip percentage and date parts; same row count.
+
+    ``zones_small`` says whether the zones may be broadcast; when None
+    their rows are counted first.
+    """
     df = join_dimension_roles(
         staged,
         zones,
         key="zone_id",
         roles={"pickup": "pickup_location_id", "dropoff": "dropoff_location_id"},
         attributes={"zone_name": "zone_name", "borough": "borough"},
+        broadcast=zones_small,
     )
     df = decode(df, "payment_type_id", PAYMENT_TYPE_LABELS, "payment_type_name")
     df = decode(df, "rate_code_id", RATE_CODE_LABELS, "rate_code_name")
@@ -201,43 +206,50 @@ def daily_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
-def most_frequent_value(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """The most frequent ``value`` per key, NULL counting as a value.
+def _location_performance(fact: DataFrame, role: str, other: str, top_col: str) -> DataFrame:
+    """Zone measures on one role, in one scan of the fact.
 
-    Exact and two-step: counts per (key, value) are pre-aggregated on the
-    map side, then the top row per key is kept (ties to the smallest value,
-    NULL last).  The state per key is one count per distinct value.
+    The fact is first aggregated per (zone, borough of the other role): a
+    small table of exact partial sums and counts, pre-aggregated on the map
+    side.  Rolling that up per zone gives every measure, and the same
+    rows give the commonest other-role borough (most trips; ties to the
+    smallest name, NULL last) without a second pass.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
-    top = keep_first(
-        counts,
-        keys,
-        [F.col("__n").desc(), F.col(value).isNull().asc(), F.col(value).asc()],
-    )
-    return top.select(*keys, F.col(value).alias(out))
-
-
-def _location_performance(fact: DataFrame, role: str, other: str, top_col: str) -> DataFrame:
     key = f"{role}_location_id"
-    measures = fact.groupBy(
+    zone_cols = [
         F.col(key).alias("zone_id"),
         F.col(f"{role}_zone_name").alias("zone_name"),
         F.col(f"{role}_borough").alias("borough"),
-    ).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        sum_rounded("total_amount", 2).alias("total_revenue"),
-        avg_rounded("total_amount", 2).alias("avg_revenue_per_trip"),
-        div_round_half_away(sum_exact("total_amount"), sum_exact("trip_distance"), 2).alias(
-            "revenue_per_mile"
-        ),
-        avg_rounded("trip_distance", 2).alias("avg_trip_distance_miles"),
-        avg_rounded("trip_duration_minutes", 1).alias("avg_trip_duration_minutes"),
-        round_half_away(F.avg("avg_speed_mph"), 1).alias("avg_speed_mph"),
-        avg_rounded("tip_pct", 2).alias("avg_tip_pct"),
+    ]
+    partial = fact.groupBy(*zone_cols, F.col(f"{other}_borough").alias("__other")).agg(
+        F.count(F.lit(1)).alias("__n"),
+        sum_exact("total_amount").alias("__rev"),
+        F.count("total_amount").alias("__n_rev"),
+        sum_exact("trip_distance").alias("__dist"),
+        F.count("trip_distance").alias("__n_dist"),
+        F.sum("trip_duration_minutes").alias("__dur"),
+        F.count("trip_duration_minutes").alias("__n_dur"),
+        F.sum("avg_speed_mph").alias("__speed"),
+        F.count("avg_speed_mph").alias("__n_speed"),
+        sum_exact("tip_pct").alias("__tip"),
+        F.count("tip_pct").alias("__n_tip"),
+    )
+    top_order = F.struct(-F.col("__n"), F.col("__other").isNull(), F.col("__other"))
+    return (
+        partial.groupBy("zone_id", "zone_name", "borough")
+        .agg(
+            F.sum("__n").cast("bigint").alias("total_trips"),
+            F.round(F.sum("__rev"), 2).cast("double").alias("total_revenue"),
+            div_round_half_away(F.sum("__rev"), F.sum("__n_rev"), 2).alias("avg_revenue_per_trip"),
+            div_round_half_away(F.sum("__rev"), F.sum("__dist"), 2).alias("revenue_per_mile"),
+            div_round_half_away(F.sum("__dist"), F.sum("__n_dist"), 2).alias("avg_trip_distance_miles"),
+            div_round_half_away(F.sum("__dur"), F.sum("__n_dur"), 1).alias("avg_trip_duration_minutes"),
+            round_half_away(F.try_divide(F.sum("__speed"), F.sum("__n_speed")), 1).alias("avg_speed_mph"),
+            div_round_half_away(F.sum("__tip"), F.sum("__n_tip"), 2).alias("avg_tip_pct"),
+            F.min_by("__other", top_order).alias(top_col),
+        )
+        .orderBy(F.col("total_revenue").desc(), F.col("zone_id"))
     )
-    top = most_frequent_value(fact, [key], f"{other}_borough", top_col)
-    joined = measures.join(top, measures["zone_id"].eqNullSafe(top[key]), "left").drop(key)
-    return joined.orderBy(F.col("total_revenue").desc(), F.col("zone_id"))
 
 
 def zone_performance(fact: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.operators.relational import BROADCAST_ROW_LIMIT
 from tripmart.plans import models
 from tripmart.schemas import FACT_COLUMNS
 from tripmart.session import configure, shared_dir
@@ -81,6 +82,8 @@ class TripWarehouse:
         self.root = root.rstrip("/")
         self.year = year
         self.store = TableStore(spark, self.root)
+        self._zones_small: bool | None = None
+        self.schemas: dict[str, T.StructType] = {}
 
     # -- lazy models over the sources -------------------------------------
     def raw_trips(self, year: int | None = None) -> DataFrame:
@@ -95,8 +98,14 @@ class TripWarehouse:
     def staged_zones(self) -> DataFrame:
         return models.stage_zones(self.raw_zones())
 
+    def zones_small(self) -> bool:
+        """Whether the staged zones fit the broadcast limit (counted once per warehouse)."""
+        if self._zones_small is None:
+            self._zones_small = self.staged_zones().count() <= BROADCAST_ROW_LIMIT
+        return self._zones_small
+
     def enriched_trips(self) -> DataFrame:
-        return models.enrich_trips(self.staged_trips(), self.staged_zones())
+        return models.enrich_trips(self.staged_trips(), self.staged_zones(), self.zones_small())
 
     # -- stored models -----------------------------------------------------
     def read_fact(self, path: str) -> DataFrame:
@@ -119,7 +128,6 @@ class TripWarehouse:
             run_id,
             partition_by=FACT_PARTITION,
             cluster_by=FACT_CLUSTER,
-            tiebreak=["pickup_datetime"],
         )
 
     def refresh(
@@ -147,16 +155,23 @@ class TripWarehouse:
                 after_write(name, path)
 
         done("fact_trips", self.write_fact(self.enriched_trips(), run_id))
-        done("dim_zones", self.store.write(models.dim_zones(zones), "dim_zones", run_id))
+        dim = models.dim_zones(zones)
+        done("dim_zones", self.store.write(dim, "dim_zones", run_id))
         fact = self.read_fact(paths["fact_trips"])
-        done("daily_metrics", self.store.write(models.daily_metrics(fact), "daily_metrics", run_id))
-        done(
-            "zone_performance",
-            self.store.write(models.zone_performance(fact), "zone_performance", run_id),
-        )
+        daily = models.daily_metrics(fact)
+        done("daily_metrics", self.store.write(daily, "daily_metrics", run_id))
+        zone = models.zone_performance(fact)
+        done("zone_performance", self.store.write(zone, "zone_performance", run_id))
         self.store.publish(paths, run_id)
+        self.schemas = {"dim_zones": dim.schema, "daily_metrics": daily.schema, "zone_performance": zone.schema}
         return paths
 
+    def read_stored(self, name: str, path: str) -> DataFrame:
+        """A stored version, read with the schema it was written with when known."""
+        schema = self.schemas.get(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
     def published(self, name: str) -> str | None:
         return self.store.current_path(name)
 

@@ -45,16 +45,17 @@ def write_day_partitioned(
     mode: str = "overwrite",
     dynamic: bool = False,
 ) -> None:
-    """Store rows partitioned by the calendar day of ``ts_col``.
-
-    Rows are range-partitioned on (day, timestamp) before the write, so a
-    large day is spread over several tasks (and files) instead of one, and
-    each file covers a narrow time range, which keeps Parquet min/max
-    statistics selective.  ``dynamic`` replaces only the days present in
-    ``df`` instead of the whole destination.
+    """Store rows partitioned by the calendar day of ``ts_col``, time-sorted within files.
+
+    Rows are rebalanced by day: adaptive execution hashes them by day,
+    splits a day too large for one task into several and merges small days,
+    so each task writes few files and no task holds an oversized day.
+    Sorting by time inside each file keeps Parquet min/max statistics
+    selective for time filters.  ``dynamic`` replaces only the days present
+    in ``df`` instead of the whole destination.
     """
     out = df.withColumn(day_col, F.to_date(F.col(ts_col)))
-    out = out.repartitionByRange(F.col(day_col), F.col(ts_col))
+    out = out.hint("rebalance", day_col).sortWithinPartitions(F.col(day_col), F.col(ts_col))
     writer = out.write.mode(mode).partitionBy(day_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -66,20 +67,17 @@ def write_partitioned_clustered(
     path: str,
     partition_col: str,
     cluster_cols: Sequence[str],
-    tiebreak_cols: Sequence[str] = (),
     mode: str = "overwrite",
     dynamic: bool = False,
 ) -> None:
     """Store rows partitioned by ``partition_col`` and sorted by ``cluster_cols`` inside.
 
-    A range shuffle on (partition, clustering..., tiebreak...) gives each task
-    a contiguous slice, so every file is sorted by the clustering columns and
-    readers filtering on them skip row groups by their statistics.  The
-    tiebreak columns let the range split a hot (day, cluster) value over
-    several tasks.
+    Rows are rebalanced by the partition column (adaptive execution splits
+    oversized partitions over several tasks and coalesces small ones) and
+    sorted within each task, so every file is ordered by the clustering
+    columns and readers filtering on them skip row groups by statistics.
     """
-    keys = [F.col(partition_col), *[F.col(c) for c in cluster_cols], *[F.col(c) for c in tiebreak_cols]]
-    out = df.repartitionByRange(*keys).sortWithinPartitions(
+    out = df.hint("rebalance", partition_col).sortWithinPartitions(
         F.col(partition_col), *[F.col(c) for c in cluster_cols]
     )
     writer = out.write.mode(mode).partitionBy(partition_col)
@@ -110,16 +108,13 @@ class TableStore:
         run_id: str,
         partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
-        tiebreak: Sequence[str] = (),
     ) -> str:
         """Write ``df`` as a new, unpublished version of table ``name``; returns its folder."""
         path = self.version_path(name, run_id)
         if partition_by is None:
             df.write.mode("errorifexists").parquet(path)
         else:
-            write_partitioned_clustered(
-                df, path, partition_by, cluster_by, tiebreak_cols=tiebreak, mode="errorifexists"
-            )
+            write_partitioned_clustered(df, path, partition_by, cluster_by, mode="errorifexists")
         return path
 
     def publish(self, paths: Mapping[str, str], run_id: str) -> None:
