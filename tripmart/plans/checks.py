@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -350,19 +350,15 @@ def staging_rejects_of(raw: DataFrame) -> DataFrame:
         .when(F.col("dropoff_location_id").isNull(), F.lit("dropoff_location_id"))
     )
     with_reason = typed.withColumn("reason", reason)
-    rule_rejects = with_reason.where(F.col("reason").isNotNull())
-    passing = with_reason.where(F.col("reason").isNull())
-    w = Window.partitionBy(*TRIP_KEY).orderBy(*models.trip_preference())
-    losers = (
-        passing.withColumn("__choice", F.row_number().over(w))
-        .where(F.col("__choice") > 1)
-        .withColumn("reason", F.lit("duplicate"))
-    )
-    return (
-        rule_rejects.select("__raw", "reason")
-        .unionByName(losers.select("__raw", "reason"))
-        .select("__raw.*", "reason")
-    )
+    rule_rejects = with_reason.where(F.col("reason").isNotNull()).select("__raw", "reason")
+    passing = with_reason.where(F.col("reason").isNull()).drop("reason")
+    # Losers of the per-trip choice: every passing row except one copy of
+    # each kept row.  As a multiset difference this is counted per distinct
+    # row with map-side aggregation, so a trip key holding a large share of
+    # the rows never lands whole in one task.
+    kept = models.dedup_trips(passing)
+    losers = passing.exceptAll(kept).select("__raw", F.lit("duplicate").alias("reason"))
+    return rule_rejects.unionByName(losers).select("__raw.*", "reason")
 
 
 # -- jobs ------------------------------------------------------------------------

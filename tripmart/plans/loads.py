@@ -130,7 +130,7 @@ def incremental_fact(
             RAW_DAY, F.to_date("pickup_datetime")
         )
         (
-            batch.repartition("data_file_month", RAW_DAY)
+            batch.hint("rebalance", "data_file_month", RAW_DAY)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("data_file_month", RAW_DAY)

@@ -110,7 +110,10 @@ def trip_preference():
 
 
 def dedup_trips(valid: DataFrame) -> DataFrame:
-    """One record per trip key (NULL equals NULL): the cheapest, ties by ``trip_preference``."""
+    """One record per trip key (NULL equals NULL): the cheapest, ties by ``trip_preference``.
+
+    Columns beyond the staged ones are carried along and break no ties.
+    """
     return keep_first(valid, TRIP_KEY, trip_preference())
 
 

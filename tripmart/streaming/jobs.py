@@ -117,7 +117,7 @@ def upsert_staged_days(batch: DataFrame, staged_path: str) -> DataFrame:
         combined = kept.unionByName(fresh)
     merged = models.dedup_trips(combined.drop(DAY)).withColumn(DAY, F.to_date("pickup_datetime"))
     (
-        merged.repartition(DAY)
+        merged.hint("rebalance", DAY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
@@ -151,7 +151,7 @@ def daily_metrics_stream(
         fact = models.enrich_trips(staged.select(*STAGED_TRIP_COLUMNS), zones)
         daily = models.daily_metrics(fact).withColumn(DAY + "_part", F.col(DAY))
         (
-            daily.repartition(DAY + "_part")
+            daily.hint("rebalance", DAY + "_part")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY + "_part")
