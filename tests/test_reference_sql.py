@@ -68,6 +68,7 @@ CASES = {
     "source_freshness": (checks.source_freshness, checks.SOURCE_FRESHNESS_SQL),
     "staging_rejects": (checks.staging_rejects, checks.STAGING_REJECTS_SQL),
     "mart_reconciliation": (checks.mart_reconciliation, checks.MART_RECONCILIATION_SQL),
+    "reversal_matches": (checks.reversal_matches, checks.REVERSAL_MATCHES_SQL),
     "ingest_trips_year": (loads.ingest_trips_year, loads.INGEST_TRIPS_YEAR_SQL),
     "ingest_zones": (loads.ingest_zones, loads.INGEST_ZONES_SQL),
     "backfill_years": (loads.backfill_years, loads.BACKFILL_YEARS_SQL),

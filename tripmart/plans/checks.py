@@ -625,3 +625,81 @@ SELECT relation, rows, trips_covered,
        trips_covered IS NULL OR trips_covered = (SELECT count(*) FROM fact_trips) AS consistent
 FROM c
 """
+
+
+# -- reversals -----------------------------------------------------------------------
+
+
+def reversal_matches_of(raw: DataFrame) -> DataFrame:
+    """Per pickup day: reversal records, how many cancel a recorded trip, and the revenue they cancel.
+
+    A reversal is a raw record with payment type '3' and a negative total.
+    It matches when a record with the same trip key (NULL equals NULL) and
+    exactly the opposite total and fare exists.  The match is a semi-join,
+    so an original recorded twice still counts one match per reversal.
+    """
+    keyed = raw.select(*TRIP_KEY, "payment_type", "total_amount", "fare_amount")
+    reversals = keyed.where((F.col("payment_type") == "3") & (F.col("total_amount") < 0))
+    originals = keyed.where(F.col("total_amount") > 0).select(
+        *[F.col(k).alias(f"__o_{k}") for k in TRIP_KEY],
+        (-F.col("total_amount")).alias("__o_total"),
+        (-F.col("fare_amount")).alias("__o_fare"),
+    )
+    cond = F.lit(True)
+    for k in TRIP_KEY:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
+    cond = cond & (F.col("total_amount") == F.col("__o_total")) & F.col("fare_amount").eqNullSafe(F.col("__o_fare"))
+    matched = reversals.join(originals, cond, "left_semi").select(
+        F.to_date("pickup_datetime").alias("pickup_date"),
+        F.lit(1).alias("__matched"),
+        F.col("total_amount"),
+    )
+    all_reversals = reversals.select(
+        F.to_date("pickup_datetime").alias("pickup_date"), F.lit(0).alias("__matched"), F.col("total_amount")
+    )
+    return (
+        all_reversals.unionByName(matched)
+        .groupBy("pickup_date")
+        .agg(
+            F.count_if(F.col("__matched") == 0).cast("bigint").alias("reversals"),
+            F.count_if(F.col("__matched") == 1).cast("bigint").alias("matched_reversals"),
+            F.coalesce(
+                F.round(-F.sum(F.when(F.col("__matched") == 1, F.col("total_amount"))), 2),
+                F.lit(0).cast("decimal(38,2)"),
+            ).cast("double").alias("reversed_revenue"),
+        )
+    )
+
+
+def reversal_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reversal records of the 2023 trips per pickup day, matched against the trips they cancel."""
+    return reversal_matches_of(warehouse_for(spark, source_dir).raw_trips())
+
+
+REVERSAL_MATCHES_SQL = """
+WITH r AS (
+    SELECT * FROM yellow_trips_2023 WHERE payment_type = '3' AND total_amount < 0
+),
+o AS (SELECT * FROM yellow_trips_2023 WHERE total_amount > 0),
+m AS (
+    SELECT r.* FROM r WHERE EXISTS (
+        SELECT 1 FROM o
+        WHERE o.vendor_id IS NOT DISTINCT FROM r.vendor_id
+          AND o.pickup_datetime IS NOT DISTINCT FROM r.pickup_datetime
+          AND o.dropoff_datetime IS NOT DISTINCT FROM r.dropoff_datetime
+          AND o.pickup_location_id IS NOT DISTINCT FROM r.pickup_location_id
+          AND o.dropoff_location_id IS NOT DISTINCT FROM r.dropoff_location_id
+          AND o.total_amount = -r.total_amount
+          AND o.fare_amount IS NOT DISTINCT FROM -r.fare_amount
+    )
+),
+a AS (SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS reversals FROM r GROUP BY 1),
+b AS (
+    SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS matched_reversals,
+           CAST(-sum(total_amount) AS DOUBLE) AS reversed_revenue
+    FROM m GROUP BY 1
+)
+SELECT a.pickup_date, a.reversals, coalesce(b.matched_reversals, 0) AS matched_reversals,
+       coalesce(b.reversed_revenue, 0.0) AS reversed_revenue
+FROM a LEFT JOIN b USING (pickup_date)
+"""
