@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripmart.operators.graph import connected_components, pagerank, weighted_edges
+from tripmart.operators.graph import connected_components, pagerank
 from tripmart.plans import modeling, network
 from tripmart.plans.warehouse import fact_of
 

@@ -78,3 +78,21 @@ def test_watermark_drops_records_that_arrive_too_late(spark, scratch):
     hours = {r["hour_start"]: r["trips"] for r in spark.read.parquet(out).collect()}
     assert hours[dt.datetime(2023, 1, 1, 10, 0)] == 1
     assert hours[dt.datetime(2023, 1, 1, 15, 0)] == 1
+
+
+def test_daily_mart_absorbs_late_records_from_later_files(spark, sf_small, scratch):
+    src = raw_trips(spark, sf_small, 2023)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    zones = models.stage_zones(
+        spark.read.parquet(f"{sf_small}/zone_geom.parquet").select("zone_id", "zone_name", "borough")
+    )
+    staged, daily, ckpt = f"{scratch}/staged", f"{scratch}/daily", f"{scratch}/ckpt"
+    months = sorted(r[0] for r in src.select("data_file_month").distinct().collect())
+    for m in months:
+        _write_file(_as_source(src.where(F.col("data_file_month") == m)), landing, f"trips_{m:02d}.parquet")
+        jobs.daily_metrics_stream(jobs.trip_file_stream(spark, landing), zones, staged, daily, ckpt)
+    got = spark.read.parquet(daily).drop("pickup_date_part")
+    want = models.daily_metrics(models.enrich_trips(models.stage_trips(src), zones))
+    got = got.select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -11,7 +11,6 @@ from tripmart.functions.columns import (
     first_item_field,
     flag_in_list,
     minutes_between,
-    most_frequent,
     round_half_away,
     safe_divide,
     speed_mph,
@@ -33,7 +32,6 @@ __all__ = [
     "first_item_field",
     "flag_in_list",
     "minutes_between",
-    "most_frequent",
     "round_half_away",
     "safe_divide",
     "speed_mph",

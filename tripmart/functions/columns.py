@@ -134,16 +134,6 @@ def surrogate_key(parts: Iterable[Column | str]) -> Column:
     return F.md5(F.concat_ws("-", *[F.coalesce(_col(p), F.lit(_NULL_TOKEN)) for p in parts]))
 
 
-def most_frequent(c: Column | str) -> Column:
-    """Most frequent value of a group, NULL counting as a value.
-
-    Exact; ties go to the smallest value, with NULL after every non-NULL
-    value.  The per-group state is one count per distinct value.
-    """
-    col = _col(c)
-    return F.mode(F.struct(col.isNull().alias("is_null"), col.alias("value")), True)["value"]
-
-
 def approx_top_count(c: Column | str, k: int) -> Column:
     """Approximate ``k`` most frequent values with counts (a frequent-items sketch).
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -46,9 +45,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     return spark.sparkContext.getCheckpointDir()
-
-
-def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """Warehouse folder for one source folder, under the shared folder."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tripmart/{tag}"
