@@ -25,6 +25,11 @@ from tripmart.sources.store import new_run_id, write_day_partitioned, write_part
 
 RAW_DAY = "pickup_date"
 RAW_TRIPS_STORED_SCHEMA = T.StructType([*RAW_TRIPS_SCHEMA.fields, T.StructField(RAW_DAY, T.DateType())])
+# Landing table of the incremental build: partitioned by file month, then pickup day.
+LANDING_SCHEMA = T.StructType(
+    [f for f in RAW_TRIPS_SCHEMA.fields if f.name != "data_file_month"]
+    + [T.StructField("data_file_month", T.LongType()), T.StructField(RAW_DAY, T.DateType())]
+)
 
 
 def ensure_namespace(spark: SparkSession, name: str, location: str) -> None:
@@ -136,7 +141,7 @@ def incremental_fact(
             .partitionBy("data_file_month", RAW_DAY)
             .parquet(landing)
         )
-        landed = spark.read.parquet(landing)
+        landed = spark.read.schema(LANDING_SCHEMA).parquet(landing)
         touched = landed.where(F.col("data_file_month") == F.lit(month)).select(RAW_DAY).distinct()
         affected = landed.join(F.broadcast(touched), RAW_DAY, "left_semi").select(*RAW_TRIP_COLUMNS)
         rebuilt = models.enrich_trips(models.stage_trips(affected), zones)
