@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what DuckDB computes from the same tables."""
+"""Every job with expected-result SQL returns what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -86,18 +86,18 @@ SLOW = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_small(spark, sf_small, name):
+def test_matches_expected_sql_small(spark, sf_small, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf_small), duck(sql, sf_small))
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), duck(sql, odd_dir))
 
 
 @pytest.mark.parametrize("name", sorted(SLOW))
-def test_slow_jobs_match_reference_sql(spark, sf_small, name):
+def test_slow_jobs_match_expected_sql(spark, sf_small, name):
     job, sql = SLOW[name]
     assert_same_rows(job(spark, sf_small), duck(sql, sf_small))

@@ -573,7 +573,7 @@ def airport_daily_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return airport_daily_trips_of(wh.fact(), wh.dim())
 
 
-# -- reference SQL (DuckDB), over source views yellow_trips_2023 and zone_geom --
+# -- expected-result SQL (DuckDB), over source views yellow_trips_2023 and zone_geom --
 
 HOURLY_DEMAND_BY_ZONE_SQL = TRIP_LAYERS_SQL + f""",
 h AS (

@@ -459,7 +459,7 @@ def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart_reconciliation_of(warehouse_for(spark, source_dir))
 
 
-# -- reference SQL (DuckDB), over source views yellow_trips_2023 and zone_geom --
+# -- expected-result SQL (DuckDB), over source views yellow_trips_2023 and zone_geom --
 
 
 def _not_null_sql(model: str, relation: str, column: str) -> str:

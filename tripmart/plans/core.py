@@ -63,7 +63,7 @@ def dropoff_zone_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.dropoff_zone_performance(fact_of(spark, source_dir))
 
 
-# Reference SQL (DuckDB) of the jobs above, over source views named
+# Expected-result SQL (DuckDB) of the jobs above, over source views named
 # yellow_trips_2023 and zone_geom.
 STAGE_TRIPS_SQL = TRIP_LAYERS_SQL + "\nSELECT * FROM stage_trips"
 STAGE_ZONES_SQL = TRIP_LAYERS_SQL + "\nSELECT * FROM stage_zones"

@@ -1,4 +1,4 @@
-"""Reference SQL of the trip layers, for checking the Spark jobs.
+"""Expected-result SQL of the trip layers, for checking the Spark jobs.
 
 ``TRIP_LAYERS_SQL`` is a ``WITH`` list (DuckDB dialect) that defines
 ``stage_trips``, ``stage_zones``, ``enrich_trips``, ``fact_trips`` and

@@ -176,7 +176,7 @@ def trips_for_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips_for_day_in(warehouse_for(spark, source_dir), TRIPS_FOR_DAY)
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- expected-result SQL (DuckDB) ------------------------------------------------------
 
 INGEST_TRIPS_YEAR_SQL = """
 SELECT vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, rate_code,

@@ -42,7 +42,7 @@ def write_day_partitioned(
     path: str,
     ts_col: str,
     day_col: str = "pickup_date",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     dynamic: bool = False,
 ) -> None:
     """Store rows partitioned by the calendar day of ``ts_col``, time-sorted within files.
@@ -51,8 +51,9 @@ def write_day_partitioned(
     splits a day too large for one task into several and merges small days,
     so each task writes few files and no task holds an oversized day.
     Sorting by time inside each file keeps Parquet min/max statistics
-    selective for time filters.  ``dynamic`` replaces only the days present
-    in ``df`` instead of the whole destination.
+    selective for time filters.  By default the destination must not exist;
+    with ``mode="overwrite", dynamic=True`` only the days present in ``df``
+    are replaced.
     """
     out = df.withColumn(day_col, F.to_date(F.col(ts_col)))
     out = out.hint("rebalance", day_col).sortWithinPartitions(F.col(day_col), F.col(ts_col))
@@ -67,7 +68,7 @@ def write_partitioned_clustered(
     path: str,
     partition_col: str,
     cluster_cols: Sequence[str],
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     dynamic: bool = False,
 ) -> None:
     """Store rows partitioned by ``partition_col`` and sorted by ``cluster_cols`` inside.

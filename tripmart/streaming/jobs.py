@@ -284,7 +284,7 @@ def streaming_hourly_counts_watermark(spark: SparkSession, source_dir: str) -> D
     return spark.read.parquet(out)
 
 
-# -- reference SQL (DuckDB) --------------------------------------------------------
+# -- expected-result SQL (DuckDB) --------------------------------------------------------
 
 STREAMING_ARRIVALS_BY_ZONE_SQL = """
 SELECT pickup_location_id, data_file_month, count(*) AS records, max(pickup_datetime) AS last_pickup
