@@ -79,6 +79,11 @@ def test_components_of_disconnected_graph(spark):
     assert got == {"1": "1", "2": "1", "3": "1", "7": "7", "8": "7", "9": "9"}
 
 
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(1000).selectExpr("(id * 7) % 1001 as src", "((id + 1) * 7) % 1001 as dst")
+    assert connected_components(edges).select("component").distinct().collect() == [(0,)]
+
+
 def test_regression_matches_numpy_least_squares(spark, sf_small):
     fact = fact_of(spark, sf_small)
     got = {r["pickup_borough"]: r for r in modeling.fare_distance_regression_of(fact).collect()}

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.relational import BROADCAST_ROW_LIMIT
 from tripmart.session import ensure_checkpoint_dir
 
 
@@ -31,7 +30,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-9,
-    max_iter: int = 1000,
     block: int = 10,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and uniform redistribution of dangling mass.
@@ -43,7 +41,8 @@ def pagerank(
     where ``P'`` has empty rows for dangling nodes; iterating that needs no
     global sum per step, so every step is one join and one grouping.  The
     vector is normalised once at the end.  Iterates until the relative
-    total change of one step is below ``tol / 10``.  Returns ``(node, rank)``.
+    total change of one step is below ``tol / 10``; every step shrinks it by
+    the damping factor at least, so this ends.  Returns ``(node, rank)``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -61,9 +60,9 @@ def pagerank(
     )
     teleport = (1.0 - damping) / n
     state = nodes.select("node", F.lit(1.0 / n).alias("y"), F.lit(None).cast("double").alias("prev")).checkpoint()
-    done = 0
-    while done < max_iter:
-        for _ in range(min(block, max_iter - done)):
+    tol = max(tol, 1e-13)
+    while True:
+        for _ in range(block):
             values = state.select(F.col("node").alias("src"), "y")
             state = (
                 transitions.join(values, "src")
@@ -74,7 +73,6 @@ def pagerank(
                 )
                 .select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("y"), "prev")
             )
-            done += 1
         state = state.checkpoint()
         change, total = state.select(F.sum(F.abs(F.col("y") - F.col("prev"))), F.sum("y")).first()
         if change is not None and change < (tol / 10.0) * total:
@@ -83,43 +81,41 @@ def pagerank(
     return state.select("node", (F.col("y") / total).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Undirected connected components by minimum-label propagation.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Undirected connected components by alternating star contraction.
 
-    Every node starts with its own id as label and repeatedly takes the
-    smallest label among itself and its neighbours; at the fixed point the
-    label is the smallest node id of its component.  Returns
-    ``(node, component)``.
+    Links always point from a node to a smaller one.  The large star hangs a
+    node's greater neighbours on its smallest neighbour, the small star hangs
+    its smaller neighbours there.  Neither changes the components, and the
+    links shrink to one star per component in few rounds, whatever the length
+    of the paths.  Returns ``(node, component)`` with the smallest node of
+    each component.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
+    nodes = graph_nodes(edges)
     links = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to"))
         .distinct()
-        .checkpoint()
     )
-    labels = graph_nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
-    small = labels.count() <= BROADCAST_ROW_LIMIT
-    for _ in range(max_iter):
-        current = labels.select(F.col("node").alias("src"), "label")
-        offered = (
-            links.join(F.broadcast(current) if small else current, "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
+    seen = None
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        now = links.select(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
+        if now == seen:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        seen = now
+    return nodes.join(links, "node", "left").select("node", F.coalesce("to", "node").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+    smallest = both.groupBy("node").agg(F.min("to").alias("least")).select("node", F.least("node", "least").alias("least"))
+    hung = both.join(smallest, "node").where(F.col("to") > F.col("node"))
+    return hung.select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("node").agg(F.min("to").alias("least"))
+    hung = links.join(smallest, "node").where(F.col("to") != F.col("least"))
+    return hung.select(F.col("to").alias("node"), F.col("least").alias("to")).union(smallest).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.graph import connected_components, pagerank, weighted_edges
@@ -18,11 +18,9 @@ def zone_flow_pagerank_of(fact: DataFrame, tol: float = 1e-9) -> DataFrame:
 def zone_flow_components_of(fact: DataFrame) -> DataFrame:
     """Connected components of the undirected trip graph, labelled by their smallest zone id."""
     edges = weighted_edges(fact, "pickup_location_id", "dropoff_location_id")
-    comps = connected_components(edges)
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return comps.select(
-        F.col("node").alias("zone_id"), "component", size.cast("bigint").alias("component_size")
-    )
+    members = connected_components(edges)
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return members.join(sizes, "component").select(F.col("node").alias("zone_id"), "component", "component_size")
 
 
 def zone_flow_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
