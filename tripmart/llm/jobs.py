@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import chunk_dedup, classifier_chain, piece_viterbi, suffix_automaton
+from tripmart.llm import chunk_dedup, classifier_chain, piece_viterbi, shingle_join, suffix_automaton
 
 
 def tokenizer(name: str) -> str:
@@ -41,3 +41,8 @@ def piece_encoding(spark: SparkSession, source: str) -> DataFrame:
     both = piece_viterbi.with_decoded(piece_viterbi.with_piece_ids(docs, model), model)
     n_pieces = F.coalesce(F.size("piece_ids"), F.lit(0)).cast("bigint").alias("n_pieces")
     return both.select("doc_id", n_pieces, "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """For each document the smallest id in its group of near duplicates."""
+    return shingle_join.similar_groups(read(spark, source, "documents"))

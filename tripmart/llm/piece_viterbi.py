@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.words import EXACT, powers_to, mixed, slices, span_hashes, text_bytes
+from tripmart.llm.words import EXACT, mixed, powers_to, ragged, slices, span_hashes, text_bytes
 
 _BLANK = "▁"
 #: Cost of a byte piece, beyond that of any usual piece.
@@ -108,12 +108,6 @@ def best_segmentation(words: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np
     return chosen[used], used.sum(1)
 
 
-def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Positions starts[i], starts[i] + 1, ... (counts[i] of them) for every i, in a row."""
-    offsets = np.cumsum(counts) - counts
-    return np.arange(counts.sum()) + np.repeat(starts - offsets, counts)
-
-
 def encode(texts: pa.Array, pieces: Pieces) -> pa.Array:
     """Lists of piece ids, one for each text."""
     texts = texts.cast(pa.large_string())

@@ -74,6 +74,11 @@ def powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Positions starts[i], starts[i] + 1, ... (counts[i] of them) for every i, in a row."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
 def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np.ndarray = EXACT) -> np.ndarray:
     """64-bit hashes of `data[begin[i]:end[i]]`, from one running sum over all bytes."""
     powers, inverses = powers_to(len(data) + 1)
