@@ -92,12 +92,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each component.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    nodes = graph_nodes(edges)
-    links = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to"))
-        .distinct()
-    )
+    given = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to")).distinct().checkpoint()
+    links = given.where(F.col("node") != F.col("to"))
     seen = None
     while True:
         links = _small_star(_large_star(links)).checkpoint()
@@ -105,6 +101,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == seen:
             break
         seen = now
+    nodes = graph_nodes(given.select(F.col("node").alias("src"), F.col("to").alias("dst")))
     return nodes.join(links, "node", "left").select("node", F.coalesce("to", "node").alias("component"))
 
 
