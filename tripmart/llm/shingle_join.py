@@ -4,14 +4,15 @@ A document's set holds the hashes of its runs of five words. Two documents link
 their sets' intersection has at least `percent` % of their union's size. Documents with
 equal sets are one point; their distance is 1 minus that share, which is a metric.
 
-1. First regions. Linked documents share one of the rarest quarter of their shingles, so
+1. Documents of which too few of the rarer shingles occur elsewhere can't link and go.
+2. First regions. Linked documents share one of the rarest quarter of their shingles, so
    documents without such a shared shingle, directly or through others, never compare.
-2. A region too large for a task is divided: some of its points become pivots and every
+3. A region too large for a task is divided: some of its points become pivots and every
    point is measured against them. Each belongs to the Voronoi region of its nearest
    pivot. By the triangle inequality, only points in a window around that region can link
    into it, so these are added, and the region is joined in the same way. Pivots are done
    by then. A region whose points are connected already needs no further comparison.
-3. Other regions are joined in one task each, again pivot by pivot, until what is left
+4. Other regions are joined in one task each, again pivot by pivot, until what is left
    is connected.
 
 No step is approximate. Shingles that are frequent in a bounded sample count as less rare,
@@ -41,8 +42,6 @@ SAMPLE_DOCS = 5_000
 REGION_SHINGLES = 4_000_000
 #: Shingles whose rarest quarter meets in one task.
 PART_SHINGLES = 4_000_000
-#: Size of the table that tells which documents may be in a region.
-_FILTER_BITS = 24
 _SLICE = 1 << 22
 
 
@@ -100,78 +99,124 @@ def frequent_shingles(texts: DataFrame, n: int, width: int) -> tuple[np.ndarray,
     return values.view(np.uint64)[order], (1 + np.log2(n_found[order])).astype(np.uint64)
 
 
+def rare_first(
+    sets: np.ndarray, first: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct points that aren't empty, their sizes, and their shingles as keys from rare to frequent."""
+    known, ranks = frequent
+    point = points(sets, first)
+    _, once = np.unique(point, return_index=True)
+    once = once[np.diff(first)[once] > 0]
+    n = np.diff(first)[once]
+    values = sets[ragged(first[once], n)]
+    keys = values >> np.uint64(8)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        keys |= np.where(known[at] == values, ranks[at], np.uint64(0)) << np.uint64(56)
+    return point[once], n, keys[np.lexsort((keys, np.repeat(np.arange(len(n)), n)))]
+
+
+def share(n: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that a set of n has in common with any set it links with, at least."""
+    return -(-percent * n // 100)
+
+
+def by_part(part: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The parts that occur, and for each column the packed values of each of these."""
+    order = np.argsort(part, kind="stable")
+    filled, starts = np.unique(part[order], return_index=True)
+    rows = np.split(order, starts[1:])[: len(filled)]
+    return filled.astype(np.int64), [pa.array([c[r].tobytes() for r in rows], pa.binary()) for c in columns]
+
+
+def unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def points_with_shared_shingles(
+    texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts: int, width: int, percent: int
+) -> DataFrame:
+    """(point, shared): how many of the rarer half of a point's shingles other points have there, too.
+
+    Of sets that link, the rarer halves have a quarter of the smaller set in common.
+    """
+    ordered = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, sets, first in each_sets(batch.column(0), width):
+                point, n, keys = rare_first(sets, first, ordered.value)
+                wanted = n - share(n, percent) + -(-n // 4)
+                keys = keys[ragged(np.cumsum(n) - n, wanted)]
+                part = (keys >> np.uint64(32)) % np.uint64(parts)
+                owner = np.repeat(np.arange(len(n), dtype=np.uint32), wanted)
+                filled, columns = by_part(part, keys.astype(np.uint32), owner)
+                yield pa.record_batch([pa.array(filled), *columns, pa.array([point.tobytes()] * len(filled), pa.binary())], names=["part", "keys", "owners", "points"])
+
+    def counted(table: pa.Table) -> pa.Table:
+        keys, own = unpacked(table, "keys", np.uint32), table.column("points").to_pylist()
+        sizes = np.array([len(x) // 8 for x in own])
+        base = np.repeat(np.cumsum(sizes) - sizes, [len(x) // 4 for x in table.column("owners").to_pylist()])
+        names, code = np.unique(np.frombuffer(b"".join(own), np.uint64), return_inverse=True)
+        pairs = np.sort(keys.astype(np.uint64) << np.uint64(32) | code[base + unpacked(table, "owners", np.uint32)].astype(np.uint64))
+        pairs = pairs[np.diff(pairs, prepend=~pairs[:1]) != 0]
+        same = np.diff(pairs >> np.uint64(32)) == 0
+        shared = np.append(same, False) | np.append(False, same) if len(pairs) else np.zeros(0, bool)
+        counts = np.bincount((pairs[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(names))
+        return pa.table({"point": names.view(np.int64)[counts > 0], "shared": counts[counts > 0]})
+
+    rows = texts.mapInArrow(halves, "part bigint, keys binary, owners binary, points binary")
+    found = rows.groupBy("part").applyInArrow(counted, "point bigint, shared bigint")
+    return found.groupBy("point").agg(F.sum("shared").alias("shared"))
+
+
+def point_texts(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(point, text) for the wanted points."""
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, _, sets, first in each_sets(batch.column(0), width):
+                point, once = np.unique(points(sets, first), return_index=True)
+                yield pa.record_batch([pa.array(point.view(np.int64)), batch.column(0).take(pa.array(start + once))], names=["point", "text"])
+
+    named_texts = texts.mapInArrow(named, "point bigint, text string")
+    return named_texts.join(wanted, "point", "left_semi").groupBy("point").agg(F.first("text").alias("text"))
+
+
 def first_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts: int, width: int, percent: int) -> DataFrame:
     """Links (src, dst) that connect all points sharing one of the rare shingles by which linked points meet."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    ordered = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def stars(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each key its smallest owner, and distinct links from there to the key's other owners."""
+        """Distinct keys, the smallest owner of each, and links from there to the key's other owners."""
         order = np.lexsort((owners, keys))
         keys, owners = keys[order], owners[order]
         heads = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
         head = np.repeat(owners[heads], np.diff(np.append(heads, len(keys))))
         links = np.column_stack((head, owners))[head != owners]
-        return heads, keys[heads], np.column_stack((owners[heads],)), np.unique(links, axis=0) if len(links) else links
+        return keys[heads], owners[heads], np.unique(links, axis=0) if len(links) else links
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = shared.value
         for batch in batches:
             for _, _, sets, first in each_sets(batch.column(0), width):
-                if not len(sets):
-                    continue
-                point, once = np.unique(points(sets, first), return_index=True)
-                once = once[np.diff(first)[once] > 0]
-                point, n = points(sets, first)[once], np.diff(first)[once]
-                values = sets[ragged(first[once], n)]
-                keys = values >> np.uint64(8)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-                    keys |= np.where(known[at] == values, ranks[at], np.uint64(0)) << np.uint64(56)
-                owner = np.repeat(np.arange(len(n)), n)
-                keys = keys[np.lexsort((keys, owner))]
-                wanted = n - -(-percent * n // 100) + 1
-                picked = ragged(np.cumsum(n) - n, wanted)
-                _, keys, heads, links = stars(keys[picked], np.repeat(point, wanted))
-                part = (keys & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-                filled = np.flatnonzero(np.diff(cuts))
-                rows = [order[cuts[k] : cuts[k + 1]] for k in filled]
-                pairs = [x.tobytes() for x in np.array_split(links, len(filled))]
-                columns = [pa.array(filled), *(pa.array([x[r].tobytes() for r in rows], pa.binary()) for x in (keys, heads[:, 0])), pa.array(pairs, pa.binary())]
-                yield pa.record_batch(columns, names=["part", "keys", "owners", "links"])
+                point, n, keys = rare_first(sets, first, ordered.value)
+                wanted = n - share(n, percent) + 1
+                keys, heads, links = stars(keys[ragged(np.cumsum(n) - n, wanted)], np.repeat(point, wanted))
+                filled, columns = by_part((keys & np.uint64(0xFFFFFFFF)) % np.uint64(parts), keys, heads)
+                if len(filled):
+                    pairs = [x.tobytes() for x in np.array_split(links, len(filled))]
+                    yield pa.record_batch([pa.array(filled), *columns, pa.array(pairs, pa.binary())], names=["part", "keys", "owners", "links"])
 
     def joined(table: pa.Table) -> pa.Table:
-        keys, owners, links = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint64) for c in ("keys", "owners", "links"))
-        *_, found = stars(keys, owners)
-        found = np.unique(np.concatenate((found.reshape(-1, 2), links.reshape(-1, 2))), axis=0).view(np.int64)
-        return pa.table({"src": found[:, 0], "dst": found[:, 1]})
+        *_, found = stars(unpacked(table, "keys", np.uint64), unpacked(table, "owners", np.uint64))
+        links = np.concatenate((found.reshape(-1, 2), unpacked(table, "links", np.uint64).reshape(-1, 2)))
+        links = np.unique(links, axis=0).view(np.int64)
+        return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 
     rows = texts.mapInArrow(rare, "part bigint, keys binary, owners binary, links binary")
     return rows.groupBy("part").applyInArrow(joined, "src bigint, dst bigint")
 
 
-def texts_of(texts: DataFrame, regions: DataFrame, width: int) -> DataFrame:
-    """(region, point, text) for the points of `regions`, a text for each point and task at least."""
-    bit = F.pmod("point", F.lit(1 << _FILTER_BITS))
-    word = F.shiftright(bit, 6).alias("word")
-    found = regions.groupBy(word).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(point, 64) as int))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
-    table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little"))
-
-    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, _, sets, first in each_sets(batch.column(0), width):
-                point = points(sets, first)
-                wanted = shared.value[point & np.uint64((1 << _FILTER_BITS) - 1)].astype(bool) & (np.diff(first) > 0)
-                _, once = np.unique(point, return_index=True)
-                once = once[wanted[once]]
-                yield pa.record_batch([pa.array(point[once].view(np.int64)), batch.column(0).take(pa.array(start + once))], names=["point", "text"])
-
-    return texts.mapInArrow(some, "point bigint, text string").join(regions, "point").select("region", "point", "text")
-
-
 def all_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     parts = [x for chunk in texts.chunks for x in each_sets(chunk, width)]
     sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(first) for *_, first in parts)])
@@ -304,18 +349,22 @@ def similar_groups(
     n, total = members.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     texts = docs.select(F.col(f"`{text_col}`").alias("text")).where("text is not null")
     frequent = frequent_shingles(texts, n, width)
-    candidates = first_links(texts, frequent, 1 + total // PART_SHINGLES, width, percent)
+    parts = 1 + total // PART_SHINGLES
+    sizes = members.where("point is not null").groupBy("point").agg(F.max("n_shingles").alias("n"))
+    shared = points_with_shared_shingles(texts, frequent, parts, width, percent)
+    least = F.ceil(F.ceil(F.col("n") * percent / 100) / 4)
+    able = shared.join(sizes, "point").where(F.col("shared") >= least).select("point", "n").checkpoint()
+    rest = point_texts(texts, able, width).checkpoint()
+    candidates = first_links(rest.select("text"), frequent, parts, width, percent)
     regions = connected_components(candidates).select(F.col("node").alias("point"), F.col("component").alias("region")).checkpoint()
-    rows = texts_of(texts, regions, width)
-    shingles_of = members.where("point is not null").groupBy("point").agg(F.max("n_shingles").alias("n"))
-    sizes = regions.join(shingles_of, "point").groupBy("region").agg(F.sum("n").alias("n"))
-    large = sizes.where(F.col("n") > region_shingles).select("region").checkpoint()
+    large = regions.join(able, "point").groupBy("region").agg(F.sum("n").alias("n")).where(F.col("n") > region_shingles)
+    large = large.select("region").checkpoint()
+    rows = rest.join(regions, "point").select("region", "point", "text")
     if large.isEmpty():
         links = region_links(rows, width, percent)
     else:
-        rows = rows.checkpoint()
         links = region_links(rows.join(large, "region", "left_anti"), width, percent)
-        links = links.union(large_region_links(rows.join(large, "region"), width, percent, region_shingles))
+        links = links.union(large_region_links(rows.join(large, "region").checkpoint(), width, percent, region_shingles))
     groups = connected_components(links).withColumnRenamed("node", "point")
     grouped = members.join(groups, "point", "left").withColumn("component", F.coalesce("component", "point")).checkpoint()
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
@@ -330,12 +379,12 @@ def without_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A row without an id goes before one with an id. Of rows that repeat id and text one
     stays. Documents without words all stay, apart from such repeats.
     """
-    row = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
+    row = F.xxhash64(docs[id_col], docs[text_col])
     order = F.struct(F.col(f"`{id_col}`").isNull().alias("missing"), F.col(f"`{id_col}`").alias("id"), row.alias("row"))
     groups = similar_groups(docs.select(order.alias("id"), F.col(f"`{text_col}`").alias("text")), "id", "text").checkpoint()
-    kept = groups.where("id = component_id").groupBy("id.row").agg(F.count("*").alias("n"))
-    repeated = kept.where("n > 1").select("row")
-    once = docs.join(kept.where("n = 1"), row == F.col("row"), "left_semi")
+    kept = groups.where("id = component_id").groupBy(F.col("id.row").alias("kept_row")).agg(F.count("*").alias("n"))
+    repeated = kept.where("n > 1").select("kept_row")
+    once = docs.join(kept.where("n = 1"), row == kept["kept_row"], "left_semi")
     if repeated.isEmpty():
         return once
-    return once.union(docs.join(repeated, row == F.col("row"), "left_semi").dropDuplicates([id_col, text_col]))
+    return once.union(docs.join(repeated, row == repeated["kept_row"], "left_semi").dropDuplicates([id_col, text_col]))
