@@ -57,11 +57,11 @@ def test_repeated_rows_and_empty_tables(spark):
 
 def test_one_document_of_each_group_stays(spark):
     rows = made_up_rows(5, 6, 6)
+    groups = {g for _, n, g in expected(rows, 5) if n}
     rows += [rows[0], (None, rows[1][1]), (rows[2][0], "another text under the same id")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id bigint, text string, row int")
     kept = without_similar(docs).collect()
-    groups = {g for _, n, g in expected([r for r in rows if r[0] is not None], 5) if n}
     empty = {r for r in rows if not shingle_set(r[1], 5)}
-    assert len(kept) == len(groups) + len(empty)
+    assert len(kept) == len(groups) + 1 + len(empty)
     assert (rows[2][0], "another text under the same id", 1) in [tuple(r) for r in kept]
     assert not any(r["doc_id"] is None for r in kept if r["text"])

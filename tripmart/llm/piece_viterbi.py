@@ -114,7 +114,7 @@ def encode(texts: pa.Array, pieces: Pieces) -> pa.Array:
     blank = pa.array(["", " "], pa.large_string()).take(pc.greater(pc.fill_null(pc.binary_length(texts), 0), 0).cast(pa.int8()))
     data, offsets = text_bytes(pc.binary_join_element_wise(blank, pc.fill_null(texts, ""), pa.scalar("", pa.large_string())))
     flat, sizes = [], []
-    for start, stop in slices(offsets, 1 << 23):
+    for start, stop in slices(offsets, 1 << 22):
         own = offsets[start : stop + 1] - offsets[start]
         part = data[offsets[start] : offsets[stop]]
         space = part == 0x20

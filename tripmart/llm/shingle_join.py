@@ -42,6 +42,8 @@ SAMPLE_DOCS = 5_000
 REGION_SHINGLES = 4_000_000
 #: Shingles whose rarest quarter meets in one task.
 PART_SHINGLES = 4_000_000
+#: Size of the table that tells which rows an exact join needs; it holds 4 MB at most.
+MARK_BITS = 24
 _SLICE = 1 << 22
 
 
@@ -179,8 +181,22 @@ def point_texts(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 point, once = np.unique(points(sets, first), return_index=True)
                 yield pa.record_batch([pa.array(point.view(np.int64)), batch.column(0).take(pa.array(start + once))], names=["point", "text"])
 
-    named_texts = texts.mapInArrow(named, "point bigint, text string")
-    return named_texts.join(wanted, "point", "left_semi").groupBy("point").agg(F.first("text").alias("text"))
+    some = marked(texts.mapInArrow(named, "point bigint, text string"), "point", wanted, "point").where("marked").drop("marked")
+    return some.join(wanted, "point", "left_semi").groupBy("point").agg(F.first("text").alias("text"))
+
+
+def marked(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows with a column `marked`: false only where `column` (64-bit hashes) is none of the keys.
+
+    A table of 2 ** MARK_BITS bits tells them apart, so that rows which an exact join would
+    drop, or keep, anyway needn't be shuffled for it.
+    """
+    word = lambda c: F.pmod(F.shiftright(F.col(c), 6), F.lit(1 << (MARK_BITS - 6)))
+    bit = lambda c: F.expr(f"shiftleft(1L, cast(`{c}` & 63 as int))")
+    table = keys.groupBy(word(key).alias("mark_word")).agg(F.bit_or(bit(key)).alias("mark_bits"))
+    found = rows.join(F.broadcast(table), word(column) == table["mark_word"], "left")
+    hit = F.coalesce(F.col("mark_bits").bitwiseAND(bit(column)), F.lit(0)) != 0
+    return found.withColumn("marked", hit).drop("mark_word", "mark_bits")
 
 
 def first_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts: int, width: int, percent: int) -> DataFrame:
@@ -379,12 +395,14 @@ def without_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A row without an id goes before one with an id. Of rows that repeat id and text one
     stays. Documents without words all stay, apart from such repeats.
     """
-    row = F.xxhash64(docs[id_col], docs[text_col])
+    row = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
     order = F.struct(F.col(f"`{id_col}`").isNull().alias("missing"), F.col(f"`{id_col}`").alias("id"), row.alias("row"))
     groups = similar_groups(docs.select(order.alias("id"), F.col(f"`{text_col}`").alias("text")), "id", "text").checkpoint()
-    kept = groups.where("id = component_id").groupBy(F.col("id.row").alias("kept_row")).agg(F.count("*").alias("n"))
-    repeated = kept.where("n > 1").select("kept_row")
-    once = docs.join(kept.where("n = 1"), row == kept["kept_row"], "left_semi")
-    if repeated.isEmpty():
-        return once
-    return once.union(docs.join(repeated, row == repeated["kept_row"], "left_semi").dropDuplicates([id_col, text_col]))
+    # Rows that repeat id and text share their hash; they are reduced to one where it is kept.
+    fate = groups.groupBy(F.col("id.row").alias("fate_row")).agg(F.count("*").alias("n"), F.max(F.col("id") == F.col("component_id")).alias("kept"))
+    changed = fate.where("n > 1 or not kept").checkpoint()
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row.alias("row"))
+    whole = marked(whole, "row", changed, "fate_row")
+    unsure = whole.where("marked").join(changed, F.col("row") == F.col("fate_row"), "left").where("n is null or kept")
+    numbered = unsure.withColumn("k", F.row_number().over(Window.partitionBy("row").orderBy("row")))
+    return whole.where("not marked").select("doc.*").union(numbered.where("n is null or k = 1").select("doc.*"))
