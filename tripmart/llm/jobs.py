@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import chunk_dedup, classifier_chain, piece_viterbi, shingle_join, suffix_automaton
+from tripmart.llm import (
+    chunk_dedup,
+    classifier_chain,
+    kneser_ney,
+    main_text,
+    piece_viterbi,
+    repair_shards,
+    shingle_join,
+    suffix_automaton,
+    weighted_sampling,
+)
+from tripmart.session import shared_dir
 
 
 def tokenizer(name: str) -> str:
@@ -46,3 +58,27 @@ def piece_encoding(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """For each document the smallest id in its group of near duplicates."""
     return shingle_join.similar_groups(read(spark, source, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to a language model of the documents that aren't held out."""
+    return kneser_ney.document_scores(read(spark, source, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they and the next document's are."""
+    return weighted_sampling.edited_likeness(read(spark, source, "documents"))
+
+
+def token_shards(spark: SparkSession, source: str) -> DataFrame:
+    """Stores the token ids of all documents in compressed shards, and gives each document's place and checksum."""
+    path = f"{shared_dir(spark)}/token-shards-{uuid4().hex}"
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        repair_shards.write_shards(read(spark, source, "documents"), path, file.read(), end_id=2)
+    return repair_shards.read_shards(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = main_text.with_main_text(read(spark, source, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
