@@ -5,8 +5,9 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tripmart.llm.weighted_sampling import edited_likeness, likeness, with_samples
+from tripmart.llm.weighted_sampling import edited_likeness, likeness, samples
 
 
 def similarity(a, b):
@@ -21,8 +22,9 @@ def test_collision_rate_equals_the_similarity(spark):
         base = [word() for _ in range(rng.randint(150, 500))]
         share = rng.random()
         rows.append((" ".join(base), " ".join(w if rng.random() < share else word() for w in base)))
-    pairs = with_samples(with_samples(spark.createDataFrame(rows, "a string, b string"), "a", "x"), "b", "y")
-    found = np.array([tuple(r) for r in pairs.select("a", "b", likeness(pairs["x"], pairs["y"])).collect()], dtype=object)
+    texts = [spark.createDataFrame([(i, 1, r[k]) for i, r in enumerate(rows)], "row bigint, copies bigint, text string") for k in (0, 1)]
+    pairs = samples(texts[0], "x").join(samples(texts[1], "y"), "row").select("row", likeness(F.col("x"), F.col("y")))
+    found = [(*rows[i], near) for i, near in pairs.collect()]
     error = np.array([r[2] - similarity(r[0], r[1]) for r in found])
     assert abs(error.mean()) < 0.015 and error.std() < 0.06
 
@@ -45,6 +47,7 @@ def test_edited_texts(spark):
 
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (1, "d e f")], "doc_id bigint, text string")
-    assert edited_likeness(docs).count() == 4
+    found = edited_likeness(docs).collect()
+    assert len(found) == 4 and len({r["fingerprint"] for r in found}) == 2
     assert edited_likeness(docs.limit(1)).first()["near_next"] == 1
     assert edited_likeness(docs.limit(0)).count() == 0

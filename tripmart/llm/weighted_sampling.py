@@ -32,46 +32,31 @@ def _sample(term: Column, weight: Column) -> Column:
     low = lambda x: (x.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / 2.0**32
     high = lambda x: (F.shiftrightunsigned(x, 32) + 0.5) / 2.0**32
     first, second = F.xxhash64(term, F.lit(1)), F.xxhash64(term, F.lit(2))
-    r, log_c = -F.ln(low(first) * high(first)), F.ln(-F.ln(low(second) * high(second)))
-    drawn = F.struct(r.alias("r"), log_c.alias("log_c"), high(term).alias("b"))
-
-    def packed(x: Column) -> Column:
-        level = F.floor(F.ln(weight) / x["r"] + x["b"])
-        early = x["log_c"] - x["r"] * (level - x["b"] + 1)
-        order = F.floor((F.greatest(F.least(early, F.lit(63.9)), F.lit(-63.9)) + 64) * 2.0**24)
-        bin_ = F.shiftleft(term.bitwiseAND(F.lit(BINS - 1)), _BIN_AT)
-        identity = F.shiftright(term, 8).bitwiseXOR(level.bitwiseAND(F.lit(0xFFFF)) * 2654435761)
-        return bin_ + F.shiftleft(order, _SAMPLE_BITS) + identity.bitwiseAND(F.lit((1 << _SAMPLE_BITS) - 1))
-
-    return F.transform(F.array(drawn), packed)[0]
-
-
-def with_samples(rows: DataFrame, text_col: str, samples_col: str) -> DataFrame:
-    """Adds the array of a text's samples, one for each bin that has terms: bin and identity."""
-    work = f"{samples_col}_work"
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    rows = rows.withColumn(work, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
-    # Where each run of equal hashes ends; runs give the terms and their weights.
-    n = F.size(work)
-    last = F.filter(
-        F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.coalesce(F.get(work, i + 1) != F.get(work, i), F.lit(True)),
-    )
-    rows = rows.withColumn(f"{work}_last", last)
+    r, log_c, b = -F.ln(low(first) * high(first)), F.ln(-F.ln(low(second) * high(second))), high(term)
+    level = F.floor(F.ln(weight) / r + b)
+    # Between -70 and 4, here mapped to 31 bits.
+    order = F.floor((log_c - r * (level - b + 1) + 128) * 2.0**23)
+    bin_ = F.shiftleft(term.bitwiseAND(F.lit(BINS - 1)), _BIN_AT)
+    identity = F.shiftright(term, 8).bitwiseXOR(level.bitwiseAND(F.lit(0xFFFF)) * 2654435761)
+    return bin_ + F.shiftleft(order, _SAMPLE_BITS) + identity.bitwiseAND(F.lit((1 << _SAMPLE_BITS) - 1))
+
 
-    def steps(end: Column, k: Column) -> Column:
-        weight = end - F.coalesce(F.when(k > 0, F.get(f"{work}_last", k - 1)), F.lit(-1))
-        term = F.get(work, end)
-        return F.transform(
-            F.sequence(F.lit(0), F.floor((weight - 1) / STEP).cast("int")),
-            lambda m: _sample(F.xxhash64(term, m), F.least(F.lit(STEP), weight - m * STEP)),
-        )
+def samples(rows: DataFrame, name: str) -> DataFrame:
+    """(row, samples) of (row, copies, text): one sample for each bin that has terms, bin and identity.
 
-    rows = rows.withColumn(f"{work}_all", F.sort_array(F.flatten(F.transform(f"{work}_last", steps))))
-    bin_of = lambda x: F.shiftright(x, _BIN_AT)
-    first = F.filter(f"{work}_all", lambda x, k: F.coalesce(bin_of(x) != bin_of(F.when(k > 0, F.get(f"{work}_all", k - 1))), F.lit(True)))
-    kept = F.transform(first, lambda x: F.shiftleft(bin_of(x), _SAMPLE_BITS) + x.bitwiseAND(F.lit((1 << _SAMPLE_BITS) - 1)))
-    return rows.withColumn(samples_col, kept.cast("array<int>")).drop(work, f"{work}_last", f"{work}_all")
+    Texts without words are missing. Where rows are dealt by `row`, nothing is shuffled.
+    """
+    word = F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")
+    words = rows.select("row", "copies", word).where("word != ''").select("row", "copies", F.xxhash64("word").alias("word"))
+    terms = words.groupBy("row", "copies", "word").agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.expr("n div copies"))
+    step = F.explode(F.sequence(F.lit(0), F.expr(f"cast((n - 1) div {STEP} as int)"))).alias("step")
+    steps = terms.select("row", F.col("n"), "word", step)
+    steps = steps.select("row", F.xxhash64("word", "step").alias("term"), F.least(F.lit(STEP), F.col("n") - F.col("step") * STEP).alias("weight"))
+    drawn = steps.select("row", _sample(F.col("term"), F.col("weight")).alias("sample"))
+    first = drawn.groupBy("row", F.shiftright("sample", _BIN_AT).alias("bin")).agg(F.min("sample").alias("sample"))
+    identity = F.col("sample").bitwiseAND(F.lit((1 << _SAMPLE_BITS) - 1))
+    kept = (F.shiftleft("bin", _SAMPLE_BITS) + identity).cast("int")
+    return first.groupBy("row").agg(F.sort_array(F.collect_list(kept)).alias(name))
 
 
 def fingerprint(samples: Column) -> Column:
@@ -87,16 +72,17 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def neighbours(docs: DataFrame) -> DataFrame:
-    """(row, next_row, n_chars) of each row of (id, row, n_chars) by descending id; the last is followed by the first."""
+    """(row, next_row, id, n_chars, copies) of each distinct (id, row, n_chars) by descending id; the first follows the last."""
     order = [F.desc_nulls_last("id"), F.desc("row")]
-    dealt = docs.distinct().repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    docs = docs.groupBy("id", "row", "n_chars").agg(F.count(F.lit(1)).alias("copies"))
+    dealt = docs.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("part").orderBy(*order)
-    rows = dealt.select("part", "row", "n_chars", F.lead("row").over(inside).alias("next_row"), F.row_number().over(inside).alias("k"))
+    rows = dealt.select("part", "row", "n_chars", "copies", F.lead("row").over(inside).alias("next_row"), "id", F.row_number().over(inside).alias("k"))
     # One row for each part: where it begins, and where the next one does.
     heads = rows.where("k = 1").select("part", F.col("row").alias("head"))
     every = Window.orderBy("part")
     following = heads.select("part", F.coalesce(F.lead("head").over(every), F.first("head").over(every)).alias("next_head"))
-    return rows.join(following, "part").select("row", F.coalesce("next_row", "next_head").alias("next_row"), "n_chars")
+    return rows.join(following, "part").select("row", F.coalesce("next_row", "next_head").alias("next_row"), "id", "n_chars", "copies")
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:
@@ -110,14 +96,21 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
     order = neighbours(docs.select(F.col("doc_id").alias("id"), "row", F.length("text").cast("bigint").alias("n_chars"))).checkpoint()
-    wanted = order.select(F.col("next_row").alias("row"), F.col("row").alias("for_row"), F.floor(F.col("n_chars") / 3).cast("int").alias("third"))
-    following = with_samples(docs.select("row", "text").join(wanted, "row"), "text", "next_samples")
-    following = following.select(F.col("for_row").alias("row"), F.substring("text", F.lit(1), F.col("third")).alias("beginning"), "next_samples")
-    both = docs.join(following.dropDuplicates(["row"]), "row").withColumn("n_chars", F.length("text").cast("bigint"))
-    third = F.floor(F.col("n_chars") / 3)
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - third).cast("int"))
-    both = with_samples(both.withColumn("edited", F.concat(kept, "beginning")), "text", "samples")
-    both = with_samples(both, "edited", "edited_samples")
+    # All that follows reads the same two columns, dealt by row, so texts are shuffled once.
+    texts = docs.select("row", "text").repartition("row").join(order.drop("next_row"), "row")
+    third = F.floor(F.col("n_chars") / 3).cast("int")
+    wanted = order.select(F.col("next_row").alias("row"), F.col("row").alias("for_row"), third.alias("third"))
+    own = texts.join(wanted, "row").join(samples(texts, "samples"), "row", "left")
+    # Each document sends its beginning and samples to the one before it, and its samples to itself.
+    before = F.struct(F.col("for_row").alias("row"), F.substring("text", F.lit(1), F.col("third")).alias("beginning"), F.col("samples").alias("next_samples"), F.lit(None).cast("array<int>").alias("samples"))
+    itself = F.struct("row", F.lit(None).cast("string").alias("beginning"), F.lit(None).cast("array<int>").alias("next_samples"), "samples")
+    sent = own.select(F.explode(F.array(before, itself)).alias("sent")).select("sent.*")
+    sent = sent.groupBy("row").agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("beginning", "next_samples", "samples")))
+    kept = F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third)
+    edited = texts.join(sent, "row").withColumn("text", F.concat(kept, "beginning"))
+    both = edited.join(samples(edited, "edited_samples"), "row", "left").withColumnsRenamed({"text": "edited", "id": "doc_id"})
+    none = F.array().cast("array<int>")
+    both = both.withColumns({c: F.coalesce(c, none) for c in ("samples", "edited_samples", "next_samples")})
     return both.select(
         "doc_id",
         "n_chars",
