@@ -6,7 +6,8 @@ equal sets are one point; their distance is 1 minus that share, which is a metri
 
 1. Documents of which too few of the rarer shingles occur elsewhere can't link and go.
 2. First regions. Linked documents share one of the rarest quarter of their shingles, so
-   documents without such a shared shingle, directly or through others, never compare.
+   documents without such a shared shingle, directly or through others, never compare. A
+   large region is split once more in this way, by what is rare within it, while that helps.
 3. A region too large for a task is divided: some of its points become pivots and every
    point is measured against them. Each belongs to the Voronoi region of its nearest
    pivot. By the triangle inequality, only points in a window around that region can link
@@ -37,9 +38,9 @@ from tripmart.session import ensure_checkpoint_dir
 WIDTH = 5
 PERCENT = 75
 #: Documents, at most, whose frequent shingles count as less rare.
-SAMPLE_DOCS = 5_000
+SAMPLE_DOCS = 10_000
 #: Shingles that a region may have to be joined in one task.
-REGION_SHINGLES = 4_000_000
+REGION_SHINGLES = 8_000_000
 #: Shingles whose rarest quarter meets in one task.
 PART_SHINGLES = 4_000_000
 #: Size of the table that tells which rows an exact join needs; it holds 4 MB at most.
@@ -233,6 +234,15 @@ def first_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts
     return rows.groupBy("part").applyInArrow(joined, "src bigint, dst bigint")
 
 
+def first_regions(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """(point, region) for the points of (point, text) that share rare shingles, directly or through others."""
+    n, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    texts = rows.select("text")
+    frequent = frequent_shingles(texts, n, width)
+    links = first_links(texts, frequent, 1 + size // 6 // PART_SHINGLES, width, percent)
+    return connected_components(links).select(F.col("node").alias("point"), F.col("component").alias("region"))
+
+
 def all_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     parts = [x for chunk in texts.chunks for x in each_sets(chunk, width)]
     sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(first) for *_, first in parts)])
@@ -254,10 +264,10 @@ def joined_region(sets: np.ndarray, first: np.ndarray, percent: int) -> np.ndarr
     """
     m, n = len(first) - 1, np.diff(first)
     order = np.argsort(sets, kind="stable")
-    owner = np.repeat(np.arange(m), n)[order]
+    owner = np.repeat(np.arange(m, dtype=np.int32), n)[order]
     heads = np.flatnonzero(np.diff(sets[order], prepend=~sets[order[:1]]))
     counts = np.diff(np.append(heads, len(sets)))
-    start, count = np.empty(len(sets), np.int64), np.empty(len(sets), np.int64)
+    start, count = np.empty(len(sets), np.int32), np.empty(len(sets), np.int32)
     start[order], count[order] = np.repeat(heads, counts), np.repeat(counts, counts)
     group, waiting = np.arange(m), np.ones(m, bool)
     while True:
@@ -371,16 +381,21 @@ def similar_groups(
     least = F.ceil(F.ceil(F.col("n") * percent / 100) / 4)
     able = shared.join(sizes, "point").where(F.col("shared") >= least).select("point", "n").checkpoint()
     rest = point_texts(texts, able, width).checkpoint()
-    candidates = first_links(rest.select("text"), frequent, parts, width, percent)
-    regions = connected_components(candidates).select(F.col("node").alias("point"), F.col("component").alias("region")).checkpoint()
-    large = regions.join(able, "point").groupBy("region").agg(F.sum("n").alias("n")).where(F.col("n") > region_shingles)
-    large = large.select("region").checkpoint()
-    rows = rest.join(regions, "point").select("region", "point", "text")
-    if large.isEmpty():
-        links = region_links(rows, width, percent)
-    else:
-        links = region_links(rows.join(large, "region", "left_anti"), width, percent)
-        links = links.union(large_region_links(rows.join(large, "region").checkpoint(), width, percent, region_shingles))
+    links, left = [], None
+    while True:
+        # Within a large region, shingles that many of its documents share stand out and rank last.
+        regions = first_regions(rest, width, percent).join(able, "point").checkpoint()
+        large = regions.groupBy("region").agg(F.sum("n").alias("n")).where(F.col("n") > region_shingles).select("region").checkpoint()
+        rows = rest.join(regions, "point").select("region", "point", "text")
+        links.append(region_links(rows.join(large, "region", "left_anti"), width, percent))
+        open_points = regions.join(large, "region").count()
+        if not open_points:
+            break
+        if left is not None and open_points > 0.8 * left:
+            links.append(large_region_links(rows.join(large, "region").checkpoint(), width, percent, region_shingles))
+            break
+        rest, left = rows.join(large, "region").select("point", "text").checkpoint(), open_points
+    links = reduce(DataFrame.union, links)
     groups = connected_components(links).withColumnRenamed("node", "point")
     grouped = members.join(groups, "point", "left").withColumn("component", F.coalesce("component", "point")).checkpoint()
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
