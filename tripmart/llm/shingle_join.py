@@ -4,7 +4,8 @@ A document's set holds the hashes of its runs of five words. Two documents link
 their sets' intersection has at least `percent` % of their union's size. Documents with
 equal sets are one point; their distance is 1 minus that share, which is a metric.
 
-1. Documents of which too few of the rarer shingles occur elsewhere can't link and go.
+1. Documents of which too few shingles occur elsewhere can't link and go; first by the
+   rarer half of all documents' shingles, then by all shingles of those that are left.
 2. First regions. Linked documents share one of the rarest quarter of their shingles, so
    documents without such a shared shingle, directly or through others, never compare. A
    large region is split once more in this way, by what is rare within it, while that helps.
@@ -46,6 +47,7 @@ PART_SHINGLES = 4_000_000
 #: Size of the table that tells which rows an exact join needs; it holds 4 MB at most.
 MARK_BITS = 24
 _SLICE = 1 << 22
+NO_RANKS = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
 
 
 def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,11 +139,12 @@ def unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
 
 
 def points_with_shared_shingles(
-    texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts: int, width: int, percent: int
+    texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts: int, width: int, percent: int, whole: bool = False
 ) -> DataFrame:
     """(point, shared): how many of the rarer half of a point's shingles other points have there, too.
 
-    Of sets that link, the rarer halves have a quarter of the smaller set in common.
+    Of sets that link, the rarer halves have a quarter of the smaller set in common. With
+    `whole`, all shingles are compared.
     """
     ordered = texts.sparkSession.sparkContext.broadcast(frequent)
 
@@ -149,7 +152,7 @@ def points_with_shared_shingles(
         for batch in batches:
             for _, _, sets, first in each_sets(batch.column(0), width):
                 point, n, keys = rare_first(sets, first, ordered.value)
-                wanted = n - share(n, percent) + -(-n // 4)
+                wanted = n if whole else n - share(n, percent) + -(-n // 4)
                 keys = keys[ragged(np.cumsum(n) - n, wanted)]
                 part = (keys >> np.uint64(32)) % np.uint64(parts)
                 owner = np.repeat(np.arange(len(n), dtype=np.uint32), wanted)
@@ -383,6 +386,11 @@ def similar_groups(
     rest = point_texts(texts, able, width).checkpoint()
     links, left = [], None
     while True:
+        # What no other candidate has can't be shared, so documents with much of it go.
+        parts = 1 + able.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // PART_SHINGLES
+        shared = points_with_shared_shingles(rest.select("text"), NO_RANKS, parts, width, percent, whole=True)
+        able = shared.join(able, "point").where(F.col("shared") >= F.ceil(F.col("n") * percent / 100)).select("point", "n").checkpoint()
+        rest = rest.join(able, "point", "left_semi")
         # Within a large region, shingles that many of its documents share stand out and rank last.
         regions = first_regions(rest, width, percent).join(able, "point").checkpoint()
         large = regions.groupBy("region").agg(F.sum("n").alias("n")).where(F.col("n") > region_shingles).select("region").checkpoint()
