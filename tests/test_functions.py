@@ -76,6 +76,12 @@ def test_surrogate_key_is_null_safe_and_order_sensitive(spark):
     assert keys[0] == keys[2] and keys[0] != keys[1] and all(len(k) == 32 for k in keys)
 
 
+def test_surrogate_keys_of_different_parts_differ(spark):
+    rows = [("a-b", "c"), ("a", "b-c"), (None, "x"), ("-", "x"), ("__null__", "x"), ("", "x"), ("1:a", ""), ("1", "a")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    assert df.select(surrogate_key(["a", "b"])).distinct().count() == len(rows)
+
+
 def test_timestamp_text_has_microseconds(spark):
     df = spark.createDataFrame([(dt.datetime(2023, 1, 1, 10, 0, 0),)], "t timestamp_ntz")
     assert df.select(timestamp_text("t")).first()[0] == "2023-01-01 10:00:00.000000"

@@ -85,3 +85,15 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf_small):
     a = models.stage_trips(raw)
     b = models.stage_trips(raw.repartition(7, "pickup_location_id"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_changed_source_gives_a_new_fact(spark, sf_small, scratch):
+    from tripmart.plans.warehouse import fact_of, warehouse_for
+
+    rows = spark.read.parquet(f"{sf_small}/yellow_trips_2023.parquet")
+    spark.read.parquet(f"{sf_small}/zone_geom.parquet").write.parquet(f"{scratch}/zone_geom.parquet")
+    rows.limit(800).write.parquet(f"{scratch}/yellow_trips_2023.parquet")
+    before, root = fact_of(spark, scratch).count(), warehouse_for(spark, scratch).root
+    assert warehouse_for(spark, scratch).root == root
+    rows.limit(200).write.mode("overwrite").parquet(f"{scratch}/yellow_trips_2023.parquet")
+    assert 0 < fact_of(spark, scratch).count() < before

@@ -96,3 +96,11 @@ def test_daily_mart_absorbs_late_records_from_later_files(spark, sf_small, scrat
     want = models.daily_metrics(models.enrich_trips(models.stage_trips(src), zones))
     got = got.select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_folder_of_part_files_gives_the_same_rows(spark, sf_small, scratch):
+    one = spark.read.parquet(f"{sf_small}/yellow_trips_2023.parquet")
+    one.repartition(3).write.parquet(f"{scratch}/in/yellow_trips_2023.parquet")
+    stream = jobs.trip_file_stream(spark, f"{scratch}/in", "yellow_trips_2023*.parquet")
+    jobs.ingest_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert jobs.read_ingested(spark, f"{scratch}/out").count() == one.count()

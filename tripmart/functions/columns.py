@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXACT = T.DecimalType(38, 9)
-_NULL_TOKEN = "__null__"
 _KEY_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -128,10 +127,10 @@ def timestamp_text(ts: Column | str) -> Column:
 def surrogate_key(parts: Iterable[Column | str]) -> Column:
     """Stable MD5 hex key of text parts, NULL-safe and order-sensitive.
 
-    Each part must already be text (see ``timestamp_text``); NULL becomes a
-    fixed token and the parts are joined with '-'.
+    Each part must already be text (see ``timestamp_text``). Its length stands
+    before it and NULL has none, so different parts never make the same text.
     """
-    return F.md5(F.concat_ws("-", *[F.coalesce(_col(p), F.lit(_NULL_TOKEN)) for p in parts]))
+    return F.md5(F.concat(*[F.coalesce(F.concat(F.length(_col(p)), F.lit(":"), _col(p)), F.lit("-")) for p in parts]))
 
 
 def approx_top_count(c: Column | str, k: int) -> Column:

@@ -96,11 +96,11 @@ stage_zones AS (
 ),
 enrich_trips AS (
     SELECT
-        md5(concat_ws('-', coalesce(t.vendor_id, '__null__'),
-                      strftime(t.pickup_datetime, '%Y-%m-%d %H:%M:%S.%f'),
-                      strftime(t.dropoff_datetime, '%Y-%m-%d %H:%M:%S.%f'),
-                      coalesce(t.pickup_location_id, '__null__'),
-                      coalesce(t.dropoff_location_id, '__null__'))) AS trip_id,
+        md5(coalesce(length(t.vendor_id) || ':' || t.vendor_id, '-')
+            || '26:' || strftime(t.pickup_datetime, '%Y-%m-%d %H:%M:%S.%f')
+            || '26:' || strftime(t.dropoff_datetime, '%Y-%m-%d %H:%M:%S.%f')
+            || coalesce(length(t.pickup_location_id) || ':' || t.pickup_location_id, '-')
+            || coalesce(length(t.dropoff_location_id) || ':' || t.dropoff_location_id, '-')) AS trip_id,
         t.pickup_location_id, t.dropoff_location_id, t.payment_type_id, t.rate_code_id, t.vendor_id,
         CAST(t.pickup_datetime AS DATE) AS pickup_date, t.pickup_datetime, t.dropoff_datetime,
         pz.zone_name AS pickup_zone_name, pz.borough AS pickup_borough,

@@ -201,16 +201,30 @@ class TripWarehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """Names, sizes and change times of all files below the source folder's tables."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(source_dir)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found, tables = [], store.globStatus(hadoop.Path(folder, "{yellow_trips_*,zone_geom}.parquet")) or []
+    for table in tables:
+        files = store.listFiles(table.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def warehouse_for(spark: SparkSession, source_dir: str, year: int = 2023) -> TripWarehouse:
     """The warehouse of ``source_dir`` for this Spark application.
 
     It lives under the shared folder (``spark.checkpoint.dir``), keyed by
-    the source folder and the application, so every query of one
-    application reuses one stored fact while separate applications never
-    see each other's tables.
+    the source folder, the state of its files and the application. So every
+    query of one application reuses one stored fact until the source
+    changes, and separate applications never see each other's tables.
     """
     app = spark.sparkContext.applicationId
-    tag = hashlib.sha1(f"{source_dir.rstrip('/')}|{app}".encode()).hexdigest()[:16]
+    tag = hashlib.sha1(f"{source_dir.rstrip('/')}|{source_state(spark, source_dir)}|{app}".encode()).hexdigest()[:16]
     return TripWarehouse(spark, source_dir, f"{shared_dir(spark)}/tripmart/{tag}", year)
 
 

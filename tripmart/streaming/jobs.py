@@ -66,11 +66,14 @@ STAGED_SCHEMA = T.StructType(
 def trip_file_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Trip record files in ``folder`` matching ``pattern``, as a stream of the 19 loaded columns."""
-    reader = spark.readStream.schema(SOURCE_TRIPS_SCHEMA).option("pathGlobFilter", pattern)
+    """Trip records in ``folder`` as a stream of the 19 loaded columns.
+
+    What matches ``pattern`` may be a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(SOURCE_TRIPS_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(*RAW_TRIP_COLUMNS)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}").select(*RAW_TRIP_COLUMNS)
 
 
 def _run(writer, checkpoint: str) -> None:
