@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -133,3 +135,18 @@ def test_forecast_covers_every_borough_for_a_week(spark, sf_small):
     boroughs = fact.select("pickup_borough").distinct().count()
     assert forecast.count() == 7 * boroughs
     assert forecast.where(F.col("forecast_trips") < 0).count() == 0
+
+
+def test_forecast_is_the_weekday_mean_of_the_history(spark):
+    # Made-up trips: four weeks to Sunday 2024-06-30, busier on Mondays, and one stray record.
+    first = dt.date(2024, 6, 3)
+    rows = [("Queens", first + dt.timedelta(d)) for d in range(28) for _ in range(10 if d % 7 else 20 + d)]
+    rows += [("Bronx", first), ("Queens", dt.date(2029, 1, 1))]
+    fact = spark.createDataFrame(rows, "pickup_borough string, pickup_date date")
+    for as_of in (None, dt.date(2024, 6, 30)):
+        got = {(r[0], r[1]): r[3] for r in modeling.daily_demand_forecast_of(fact, as_of=as_of).collect()}
+        monday = dt.date(2024, 7, 1)
+        assert got == {
+            **{("Queens", monday + dt.timedelta(d)): 10.0 if d else 30.5 for d in range(7)},
+            **{("Bronx", monday + dt.timedelta(d)): 0.0 if d else 0.25 for d in range(7)},
+        }
