@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.mapped_arrays import map_array, save_array
 from tripmart.llm.words import hashed_words, mixed, slices, spaced, text_bytes
-from tripmart.session import shared_dir
+from tripmart.session import ensure_checkpoint_dir, shared_dir
 
 #: Tokens of the corpus for each stored part of the pairs.
 PART_TOKENS = 4_000_000
@@ -105,6 +105,7 @@ def _by_part(parts: int, token: np.ndarray, *columns: np.ndarray) -> tuple[pa.Ar
 
 def fit(texts: DataFrame, text_col: str = "text") -> Model:
     """Counts the texts and stores the model in the session's shared folder."""
+    ensure_checkpoint_dir(texts.sparkSession)
     folder = f"{shared_dir(texts.sparkSession)}/language-model-{uuid4().hex}"
     texts = texts.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
