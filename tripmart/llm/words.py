@@ -83,7 +83,9 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np
     """64-bit hashes of `data[begin[i]:end[i]]`, from one running sum over all bytes."""
     powers, inverses = powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * powers[: len(data)], out=sums[1:])
+    terms = values[data]
+    terms *= powers[: len(data)]
+    np.cumsum(terms, out=sums[1:])
     return mixed((sums[end] - sums[begin]) * inverses[begin])
 
 
