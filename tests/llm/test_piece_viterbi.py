@@ -45,3 +45,11 @@ def test_documents(spark, sf_small, model):
     assert rows.columns == ["doc_id", "text", "source", "n_chars", "piece_ids", "decoded"]
     assert rows.where("decoded <=> text").count() == docs.count()
     assert with_piece_ids(docs.limit(0), model).count() == 0
+
+
+def test_exact_column(spark, model):
+    # Made-up texts, odd ones included.
+    docs = spark.createDataFrame([(1, "plain words"), (2, ""), (3, None), (4, " \n\t x\u0000 \U0001f600")], "doc_id int, text string")
+    rows = with_piece_ids(docs, model, exact_col="exact")
+    assert rows.columns == ["doc_id", "text", "piece_ids", "exact"]
+    assert rows.where("exact").count() == 4

@@ -19,6 +19,7 @@ from tripmart.llm import (
     suffix_automaton,
     weighted_sampling,
 )
+from tripmart.llm.words import limit_batches
 from tripmart.session import shared_dir
 
 
@@ -28,6 +29,8 @@ def tokenizer(name: str) -> str:
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A table of the source folder; its rows may hold long texts."""
+    limit_batches(spark)
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
@@ -48,11 +51,9 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, source: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its exact text."""
-    model = tokenizer("piece_bpe_32k.model")
     docs = read(spark, source, "documents").select("doc_id", "text")
-    both = piece_viterbi.with_decoded(piece_viterbi.with_piece_ids(docs, model), model)
-    n_pieces = F.coalesce(F.size("piece_ids"), F.lit(0)).cast("bigint").alias("n_pieces")
-    return both.select("doc_id", n_pieces, "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    encoded = piece_viterbi.with_piece_ids(docs, tokenizer("piece_bpe_32k.model"), exact_col="exact")
+    return encoded.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("bigint").alias("n_pieces"), "piece_ids", "exact")
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.words import EXACT, mixed, powers_to, ragged, slices, span_hashes, text_bytes
+from tripmart.llm.words import EXACT, limit_batches, mixed, powers_to, ragged, slices, span_hashes, text_bytes
 
 _BLANK = "▁"
 #: Cost of a byte piece, beyond that of any usual piece.
@@ -159,23 +159,37 @@ def decode(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
     return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
-def with_piece_ids(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
-    """The documents with a column of their piece ids, which replaces one of that name."""
+def with_piece_ids(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", exact_col: str | None = None) -> DataFrame:
+    """The documents with a column of their piece ids, which replaces one of that name.
+
+    With `exact_col`, the ids are decoded in the same pass, and that column says whether they
+    give back the text.
+    """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
-    names = [c for c in docs.columns if c != ids_col]
+    names = [c for c in docs.columns if c not in (ids_col, exact_col)]
     at = names.index(text_col)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), encode(batch.column(0).field(at), shared.value)], names=["doc", "ids"])
+            texts = batch.column(0).field(at)
+            ids = encode(texts, shared.value)
+            exact = None if exact_col is None else same(decode(ids, shared.value), texts)
+            yield pa.record_batch([batch.column(0), ids, pa.nulls(len(ids), pa.bool_()) if exact is None else exact], names=["doc", "ids", "exact"])
 
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc"))
-    rows = whole.mapInArrow(encoded, f"doc {whole.schema['doc'].dataType.simpleString()}, ids array<int>")
-    return rows.select("doc.*", F.col("ids").alias(ids_col))
+    rows = whole.mapInArrow(encoded, f"doc {whole.schema['doc'].dataType.simpleString()}, ids array<int>, exact boolean")
+    return rows.select("doc.*", F.col("ids").alias(ids_col), *([] if exact_col is None else [F.col("exact").alias(exact_col)]))
+
+
+def same(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Where both have the same value, or both have none."""
+    return pc.or_(pc.fill_null(pc.equal(a, b.cast(a.type)), False), pc.and_(a.is_null(), b.is_null()))
 
 
 def with_decoded(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
     """The rows with a column of the texts that their piece ids stand for, which replaces one of that name."""
+    limit_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(load_pieces(model_file))
     names = [c for c in encoded.columns if c != text_col]
     at = names.index(ids_col)

@@ -13,7 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+#: Bytes of a batch that Spark hands to a worker, unless the session has a limit; a longer row comes alone.
+BATCH_BYTES = 8_000_000
+_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Bytes handled at once; a longer text is handled alone.
 SLICE_BYTES = 1 << 21
 
@@ -21,6 +25,12 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bounds batches by bytes as well as rows, since rows hold whole texts."""
+    if spark.conf.get(_BATCH_KEY, None) is None:
+        spark.conf.set(_BATCH_KEY, str(BATCH_BYTES))
+
+
 class Words(NamedTuple):
     """Words of consecutive texts; text i has words `first[i]` to `first[i + 1]`."""
 
