@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duck
-from tripmart.plans import analytics, checks, core, loads
+from tripmart.plans import analytics, checks, core, fleet, loads
 from tripmart.streaming import jobs as streaming
 
 CASES = {
@@ -55,6 +55,9 @@ CASES = {
     "airport_trip_breakdown": (analytics.airport_trip_breakdown, analytics.AIRPORT_TRIP_BREAKDOWN_SQL),
     "airport_daily_trips": (analytics.airport_daily_trips, analytics.AIRPORT_DAILY_TRIPS_SQL),
     "year_over_year_monthly": (analytics.year_over_year_monthly, analytics.YEAR_OVER_YEAR_MONTHLY_SQL),
+    "fare_component_gaps": (fleet.fare_component_gaps, fleet.FARE_COMPONENT_GAPS_SQL),
+    "next_pickup_wait": (fleet.next_pickup_wait, fleet.NEXT_PICKUP_WAIT_SQL),
+    "peak_trips_in_progress": (fleet.peak_trips_in_progress, fleet.PEAK_TRIPS_IN_PROGRESS_SQL),
     "refresh_and_check": (checks.refresh_and_check, checks.REFRESH_AND_CHECK_SQL),
     "refresh_restart_after_stop": (checks.refresh_restart_after_stop, checks.REFRESH_RESTART_AFTER_STOP_SQL),
     "duplicate_zone_ids": (checks.duplicate_zone_ids, checks.DUPLICATE_ZONE_IDS_SQL),

@@ -420,7 +420,7 @@ def staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_reconciliation_of(wh: TripWarehouse) -> DataFrame:
-    """Row counts of every layer, and whether both marts account for every fact row."""
+    """Row counts of every layer, and whether both stored marts account for every fact row."""
     fact = wh.fact()
 
     def count_of(name: str, df: DataFrame) -> DataFrame:
@@ -438,11 +438,11 @@ def mart_reconciliation_of(wh: TripWarehouse) -> DataFrame:
         count_of("stage_trips", wh.staged_trips()),
         count_of("enrich_trips", wh.enriched_trips()),
         count_of("fact_trips", fact),
-        mart("daily_metrics", models.daily_metrics(fact)),
-        mart("zone_performance", models.zone_performance(fact)),
+        mart("daily_metrics", wh.mart("daily_metrics")),
+        mart("zone_performance", wh.mart("zone_performance")),
         count_of("raw_zones", wh.raw_zones()),
         count_of("stage_zones", wh.staged_zones()),
-        count_of("dim_zones", models.dim_zones(wh.staged_zones())),
+        count_of("dim_zones", wh.dim()),
     ]
     counts = parts[0]
     for p in parts[1:]:

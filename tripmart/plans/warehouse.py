@@ -193,6 +193,14 @@ class TripWarehouse:
             self.store.publish({"dim_zones": path}, run_id)
         return self.spark.read.parquet(path)
 
+    def mart(self, name: str) -> DataFrame:
+        """The published mart `name`; built from the published fact first if there is none."""
+        path = self.published(name)
+        if path is None:
+            build = {"daily_metrics": models.daily_metrics, "zone_performance": models.zone_performance}[name]
+            return self.replace_table(build(self.fact()), name)
+        return self.spark.read.parquet(path)
+
     def replace_table(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` as a new version of ``name``, publish it and read it back."""
         run_id = new_run_id()
