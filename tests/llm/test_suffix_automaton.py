@@ -63,6 +63,16 @@ def test_passages_are_cut_and_clean_documents_stay(spark):
     assert rows == {1: ("p", "Say: . And the rest, which nobody has seen"), 2: ("q", "one two three"), 3: (None, None)}
 
 
+def test_groups_of_items_cut_the_same_passages(spark):
+    items = spark.createDataFrame([(1, "a b c d e f"), (2, "e f g h i j"), (3, "p q r s t u")], "item_id int, text string").coalesce(1)
+    mostly = "a b c d e f 1 2 3 4 5 6 7 8 p q r s t u"
+    overlapping = "1 2 3 4 5 6 7 8 9 10 11 a b c d e f g h i j"
+    docs = spark.createDataFrame([(1, mostly), (2, overlapping), (3, "a b")], "doc_id int, text string")
+    for group_words in (5, 10_000):
+        rows = without_benchmarks(docs, items, window=6, group_words=group_words).collect()
+        assert {tuple(r) for r in rows} == {(2, "1 2 3 4 5 6 7 8 9 10 11 "), (3, "a b")}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     items = spark.createDataFrame([], "item_id bigint, text string")

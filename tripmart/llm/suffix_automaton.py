@@ -10,23 +10,30 @@ characters beyond ASCII. Null and empty texts have no words and stay as they are
 items without words match nothing; repeated items all count. Only the id and text
 columns are read, so other columns may have any name.
 
-Items are handled in groups of at most `GROUP_WORDS` words, which bounds what each
-worker holds; more groups mean more passes over the documents.
+Items are handled in groups of at most `GROUP_WORDS` words, each with an automaton of its
+own in the shared folder. A worker holds one at a time against the texts at hand and unites
+what they find, so the groups don't show in the result; more groups take more time.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.words import alphanumeric, each_words, text_bytes
+from tripmart.llm.words import alphanumeric, each_words, hashed_words, text_bytes
+from tripmart.session import shared_dir
 
 #: Item words in one automaton; a worker needs roughly 1 KB for each.
 GROUP_WORDS = 200_000
+#: Bytes of documents that a worker gathers before it goes through several automata.
+GATHERED_BYTES = 1 << 26
 
 
 class SuffixAutomaton:
@@ -149,6 +156,63 @@ def automata(
     yield built(group)
 
 
+def save_automaton(automaton: SuffixAutomaton, folder: str) -> str:
+    """Stores the automaton under a new name in the folder; returns its place."""
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path, recursive=True)
+    name = uuid4().hex
+    with store.open_output_stream(f"{path}/{name}") as out:
+        out.write(pickle.dumps(automaton, pickle.HIGHEST_PROTOCOL))
+    return f"{folder}/{name}"
+
+
+_held: dict[str, SuffixAutomaton] = {}
+
+
+def held_automaton(place: str) -> SuffixAutomaton:
+    """The stored automaton; a worker keeps the last one it used."""
+    if place not in _held:
+        _held.clear()
+        store, path = fs.FileSystem.from_uri(place)
+        with store.open_input_stream(path) as source:
+            _held[place] = pickle.loads(source.read())
+    return _held[place]
+
+
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in lists of at least `size` bytes."""
+    some, held = [], 0
+    for batch in batches:
+        some.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
+def all_hits(
+    batches: Iterator[pa.RecordBatch], at: int, places: list[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict[int, tuple[np.ndarray, set]]]]:
+    """Each batch, the number of words of its texts, and the hit words and items of those with any.
+
+    The texts are in column `at`; the hits of all stored automata are united.
+    """
+    for some in gathered(batches, GATHERED_BYTES if len(places) > 1 else 0):
+        sizes = [np.zeros(len(batch), np.int64) for batch in some]
+        found: list[dict[int, tuple[np.ndarray, set]]] = [{} for _ in some]
+        for place in places:
+            for batch, n_words, hits in zip(some, sizes, found):
+                for start, stop, words in each_words(batch.column(at), alphanumeric()):
+                    n_words[start:stop] = np.diff(words.first)
+                    for i, (a, b) in enumerate(zip(words.first, words.first[1:]), start):
+                        hit, items = held_automaton(place).hits(words.hashes[a:b])
+                        if items:
+                            hits[i] = (hits[i][0] | hit, hits[i][1] | items) if i in hits else (hit, items)
+        yield from zip(some, sizes, found)
+
+
 def benchmark_hits(
     docs: DataFrame,
     items: DataFrame,
@@ -252,28 +316,23 @@ def without_benchmarks(
     Documents without hits stay exactly as they are.
     """
     at = docs.columns.index(text_col)
-    for automaton in automata(items, window, item_col, item_text_col, group_words):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        def cleaned(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                data, offsets = text_bytes(batch.column(at))
-                keep, changed = np.ones(len(batch), bool), {}
-                for start, _, words in each_words(batch.column(at), alphanumeric()):
-                    for i, (a, b) in enumerate(zip(words.first, words.first[1:]), start):
-                        hit, _ = shared.value.hits(words.hashes[a:b])
-                        if not hit.any():
-                            continue
-                        keep[i] = hit.mean() <= max_coverage
-                        edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2) + a
-                        cuts = [offsets[i], *(x for p, q in edges for x in (words.begin[p], words.end[q - 1])), offsets[i + 1]]
-                        changed[i] = b"".join(data[p:q].tobytes() for p, q in zip(cuts[::2], cuts[1::2])).decode()
-                if changed:
-                    texts = batch.column(at).to_pylist()
-                    for i, text in changed.items():
-                        texts[i] = text
-                    batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-                yield batch if keep.all() else batch.filter(pa.array(keep))
-
-        docs = docs.mapInArrow(cleaned, docs.schema)
-    return docs
+    folder = f"{shared_dir(docs.sparkSession)}/benchmark-{uuid4().hex}"
+    places = [save_automaton(a, folder) for a in automata(items, window, item_col, item_text_col, group_words)]
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, hits in all_hits(batches, at, places):
+            if not hits:
+                yield batch
+                continue
+            data, offsets = text_bytes(batch.column(at))
+            keep, texts = np.ones(len(batch), bool), batch.column(at).to_pylist()
+            for i, (hit, _) in hits.items():
+                keep[i] = hit.mean() <= max_coverage
+                words = hashed_words(data, offsets[i : i + 2], alphanumeric())
+                edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
+                cuts = [offsets[i], *(x for p, q in edges for x in (words.begin[p], words.end[q - 1])), offsets[i + 1]]
+                texts[i] = b"".join(data[p:q].tobytes() for p, q in zip(cuts[::2], cuts[1::2])).decode()
+            batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield batch if keep.all() else batch.filter(pa.array(keep))
+
+    return docs.mapInArrow(cleaned, docs.schema)
