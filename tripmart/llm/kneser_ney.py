@@ -1,17 +1,19 @@
-"""An interpolated modified Kneser-Ney language model of word pairs.
+"""An interpolated modified Kneser-Ney language model of runs of up to `order` words.
 
 Texts are read as words in lower case (A-Z) without white space, followed by one end
-token. Spark counts all pairs of neighbouring tokens; each part of the pairs, and each part
-of the tokens, is stored as arrays sorted by 64-bit hash. Workers map these into memory to
-score texts, so nobody holds the whole model, and it grows with the corpus.
+token. Spark counts all runs of `order` neighbouring tokens, and from these the shorter
+ones. Each part of the runs of one length is stored as arrays sorted by 64-bit hash; runs
+with the same context, which is all but the last token, share a part. Workers map the arrays
+into memory to score texts, so nobody holds the whole model, and it grows with the corpus.
 
-The probability of a token w after u is
+The probability of a token w after the context u is
 
-    max(c(u w) - D(c(u w)), 0) / c(u) + g(u) * P(w),
+    max(c(u w) - D(c(u w)), 0) / c(u) + g(u) * P(w after u without its first token),
 
-where P(w) is made the same way from the number of different tokens before w, and what that
-leaves goes to all tokens and one unknown in equal parts. D has a value each for the counts
-1, 2 and more.
+where c counts texts' runs for the longest ones and those at the start of a text, and the
+different tokens before a run for all others. c(u) is the sum of c(u w) over all w. What the
+single tokens leave goes to all tokens and one unknown in equal parts. D has a value each for
+the counts 1, 2 and more, and for each length.
 
 Null counts as an empty text, which still has its end token. A model of no texts gives each
 token the probability 1. Only the id and text columns are read.
@@ -30,12 +32,12 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.mapped_arrays import map_array, save_array
 from tripmart.llm.words import hashed_words, mixed, slices, spaced, text_bytes
-from tripmart.session import ensure_checkpoint_dir, shared_dir
+from tripmart.session import shared_dir
 
-#: Tokens of the corpus for each stored part of the pairs.
+#: Tokens of the corpus for each stored part of the runs of one length.
 PART_TOKENS = 4_000_000
 _END, _START = np.uint64(0x1D8E4E27C47D124F), np.uint64(0x632BE59BD9B4E019)
-_COUNTS = ("total", "once", "twice", "more", "before", "count")
+_ROWS = "part bigint, size bigint, vocabulary binary, codes binary, n binary, count binary, of_counts array<bigint>"
 
 
 class Model(NamedTuple):
@@ -43,7 +45,8 @@ class Model(NamedTuple):
 
     folder: str
     parts: int
-    discounts: np.ndarray
+    order: int
+    discounts: dict[int, np.ndarray]
     token_discounts: np.ndarray
     pairs: int
     rest: float
@@ -79,6 +82,14 @@ def before(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     return previous
 
 
+def runs_before(token: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]:
+    """The tokens, those before them, and so on: `order` arrays."""
+    found = [token]
+    while len(found) < order:
+        found.append(before(found[-1], first))
+    return found
+
+
 def pair_keys(previous: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mixed(previous * np.uint64(0x9E3779B97F4A7C15) + token)
 
@@ -91,120 +102,181 @@ def summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[heads], *(np.add.reduceat(c[order], heads) if len(heads) else c for c in columns)
 
 
-def _packed(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+class Runs(NamedTuple):
+    """Distinct runs of tokens; `tokens` has the last token of each, then the one before, and so on."""
 
+    tokens: list[np.ndarray]
+    n: np.ndarray
+    count: np.ndarray
 
-def _by_part(parts: int, token: np.ndarray, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
-    part = token % np.uint64(parts)
-    order = np.argsort(part.astype(np.uint16) if parts < 65536 else part, kind="stable")
-    filled, starts = np.unique(part[order], return_index=True)
-    rows = np.split(order, starts[1:])[: len(filled)]
-    return pa.array(filled.astype(np.int64)), [pa.array([c[r].tobytes() for r in rows], pa.binary()) for c in (token, *columns)]
 
+def run_keys(run: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the contexts and of the whole runs; a single token stands for both."""
+    context = run[-1]
+    for token in run[-2:0:-1]:
+        context = pair_keys(context, token)
+    return context, pair_keys(context, run[0]) if len(run) > 1 else context
 
-def fit(texts: DataFrame, text_col: str = "text") -> Model:
-    """Counts the texts and stores the model in the session's shared folder."""
-    ensure_checkpoint_dir(texts.sparkSession)
+
+def distinct(runs: Runs) -> Runs:
+    """Each run once, in the order of the hashes, with the sums of its counts."""
+    keys = run_keys(runs.tokens)[1]
+    order = np.argsort(keys)
+    keys = keys[order]
+    heads = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    sums = (np.add.reduceat(x[order], heads) for x in (runs.n, runs.count))
+    return Runs([x[order[heads]] for x in runs.tokens], *sums)
+
+
+def _small(array: np.ndarray) -> np.ndarray:
+    """The same numbers in the fewest bytes that hold all of them."""
+    return array.astype(np.min_scalar_type(array.max(initial=0)))
+
+
+def _packed(parts: int, runs: Runs, of_counts: list[int]) -> list[pa.Array]:
+    """A row for each part, with its tokens as codes of a vocabulary of its own."""
+    part = run_keys(runs.tokens)[0] % np.uint64(parts)
+    order = np.argsort(part.astype(np.uint16) if parts < 65536 else part, kind="stable")
+    filled, starts = np.unique(part[order], return_index=True)
+    rows = []
+    for at in np.split(order, starts[1:]):
+        vocabulary, codes = np.unique(np.concatenate([x[at] for x in runs.tokens]), return_inverse=True)
+        rows.append([x.tobytes() for x in (vocabulary, _small(codes), _small(runs.n[at]), _small(runs.count[at]))])
+    sizes = np.diff(np.append(starts, len(order)))
+    of_counts = [of_counts] + [[0] * len(of_counts)] * (len(filled) - 1)
+    blobs = [pa.array(x, pa.binary()) for x in zip(*rows)]
+    return [pa.array(filled.astype(np.int64)), pa.array(sizes), *blobs, pa.array(of_counts, pa.list_(pa.int64()))]
+
+
+def _unpacked(table: pa.Table, length: int) -> tuple[Runs, list[int]]:
+    """The distinct runs of a part's rows, and the sums of their `of_counts`."""
+    numbers = lambda blob, size: np.frombuffer(blob, f"u{len(blob) // size}")
+    tokens, n, count = [], [], []
+    for batch in table.to_batches():
+        for size, vocabulary, codes, *counts in zip(*(batch.column(k).to_pylist() for k in range(1, 6))):
+            tokens.append(np.frombuffer(vocabulary, np.uint64)[numbers(codes, size * length)].reshape(length, size))
+            n.append(numbers(counts[0], size).astype(np.int64))
+            count.append(numbers(counts[1], size).astype(np.int64))
+    runs = Runs(list(np.concatenate(tokens, axis=1)), np.concatenate(n), np.concatenate(count))
+    return distinct(runs), np.sum(table.column("of_counts").to_pylist(), axis=0, dtype=np.int64).tolist()
+
+
+def _save_counts(folder: str, kind: str, part: int, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Stores sorted keys with their rows of counts; those that were seen once need no counts."""
+    once = counts[:, 0] == 1
+    save_array(folder, f"{kind}-once-{part}", keys[once])
+    save_array(folder, f"{kind}-{part}", keys[~once])
+    save_array(folder, f"{kind}-counts-{part}", _small(counts[~once]))
+
+
+def fit(texts: DataFrame, text_col: str = "text", order: int = 3) -> Model:
+    """Counts runs of up to `order` tokens, at least 2, and stores the model in the session's shared folder."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     folder = f"{shared_dir(texts.sparkSession)}/language-model-{uuid4().hex}"
     texts = texts.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = 1 + size // 6 // PART_TOKENS
+    names = [column.split()[0] for column in _ROWS.split(", ")]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
             for start, stop in slices(offsets, 1 << 23):
                 token, first = tokens(data, offsets[start : stop + 1])
-                previous = before(token, first)
-                order = np.lexsort((previous, token))
-                token, previous = token[order], previous[order]
-                heads = np.flatnonzero((np.diff(token, prepend=~token[:1]) != 0) | (np.diff(previous, prepend=~previous[:1]) != 0))
-                counts = np.diff(np.append(heads, len(token))).astype(np.uint32)
-                filled, columns = _by_part(parts, token[heads], previous[heads], counts)
-                yield pa.record_batch([filled, *columns], names=["part", "token", "previous", "n"])
-
-    def stored_pairs(table: pa.Table) -> pa.Table:
-        """Stores the part's pairs, and gives what they add to the counts of each token."""
-        token, previous, n = (_packed(table, c, k) for c, k in (("token", np.uint64), ("previous", np.uint64), ("n", np.uint32)))
-        part, keys = table.column("part")[0].as_py(), pair_keys(previous, token)
-        order = np.argsort(keys)
-        keys = keys[order]
-        heads = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        keys, n = keys[heads], np.add.reduceat(n[order], heads, dtype=np.uint32)
-        token, previous = token[order[heads]], previous[order[heads]]
-        save_array(folder, f"pairs-{part}", keys)
-        save_array(folder, f"pair-counts-{part}", n)
-        one = np.ones(len(n), np.uint32)
-        own, count, kinds = summed(token, n, one)
-        context, *sums = summed(previous, n, *((n == k).astype(np.uint32) for k in (1, 2)), (n > 2).astype(np.uint32))
-        none = [np.zeros(len(own), np.uint32)] * 4, [np.zeros(len(context), np.uint32)] * 2
-        rows = [np.concatenate(x) for x in zip((context, *sums, *none[1]), (own, *none[0], kinds, count), strict=True)]
-        filled, columns = _by_part(parts, rows[0], *(x.astype(np.uint32) for x in rows[1:]))
-        of_counts = np.bincount(np.minimum(n, 5), minlength=6)[1:5].tolist()
-        of_counts = pa.array([of_counts] + [[0] * 4] * (len(filled) - 1), pa.list_(pa.int64()))
-        return pa.table([filled, *columns, of_counts], names=["part", "token", *_COUNTS, "of_counts"])
+                one = np.ones(len(token), np.int64)
+                yield pa.record_batch(_packed(parts, distinct(Runs(runs_before(token, first, order), one, one)), []), names=names)
+
+    def stored_runs(length: int):
+        def stored(table: pa.Table) -> pa.Table:
+            """Stores the part's runs and contexts, and gives the runs without their first tokens."""
+            part, (runs, of_counts) = table.column("part")[0].as_py(), _unpacked(table, length)
+            # A text has one start; what would need more of them is a shorter run.
+            whole = runs.tokens[length - 2] != _START
+            context, keys = (x[whole] for x in run_keys(runs.tokens))
+            n = runs.n[whole]
+            _save_counts(folder, f"runs-{length}", part, keys, n[:, None])
+            context, *sums = summed(context, n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64))
+            _save_counts(folder, f"contexts-{length}", part, context, np.column_stack(sums))
+            of_counts += np.bincount(np.minimum(n, 5), minlength=6)[1:5].tolist()
+            shorter = distinct(Runs(runs.tokens[:-1], np.where(whole, 1, runs.n), runs.count))
+            return pa.table(_packed(parts, shorter, of_counts), names=names)
+
+        return stored
 
     def stored_tokens(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        token, *sums = summed(_packed(table, "token", np.uint64), *(_packed(table, c, np.uint32).astype(np.int64) for c in _COUNTS))
-        save_array(folder, f"tokens-{part}", token)
-        save_array(folder, f"token-counts-{part}", np.column_stack(sums))
-        kinds, count = sums[4], sums[5]
-        sizes = np.bincount(np.minimum(kinds, 5), minlength=6)[1:].tolist()
-        return pa.table({"sums": [[*sizes, int(kinds.sum()), int((count > 0).sum()), int(count.sum())]]})
-
-    binary = ", ".join(f"{c} binary" for c in _COUNTS)
-    rows = texts.mapInArrow(counted, "part bigint, token binary, previous binary, n binary")
-    added = rows.groupBy("part").applyInArrow(stored_pairs, f"part bigint, token binary, {binary}, of_counts array<bigint>")
-    ensured = added.checkpoint()
-    of_counts = ensured.select(*(F.coalesce(F.sum(F.col("of_counts")[k]), F.lit(0)) for k in range(4))).first()
-    sums = ensured.groupBy("part").applyInArrow(stored_tokens, "sums array<bigint>").checkpoint()
-    total = sums.select(*(F.coalesce(F.sum(F.col("sums")[k]), F.lit(0)) for k in range(8))).first()
-    n1, n2, n3, n4, n5, pairs, vocabulary, count = total
+        part, (runs, of_counts) = table.column("part")[0].as_py(), _unpacked(table, 1)
+        save_array(folder, f"tokens-{part}", runs.tokens[0])
+        save_array(folder, f"tokens-counts-{part}", np.column_stack([runs.n, runs.count]))
+        sizes = np.bincount(np.minimum(runs.n, 5), minlength=6)[1:].tolist()
+        return pa.table({"sums": [[*sizes, int(runs.n.sum()), len(runs.n), int(runs.count.sum()), *of_counts]]})
+
+    rows = texts.mapInArrow(counted, _ROWS)
+    for length in range(order, 1, -1):
+        rows = rows.groupBy("part").applyInArrow(stored_runs(length), _ROWS)
+    sums = rows.groupBy("part").applyInArrow(stored_tokens, "sums array<bigint>")
+    total = sums.select(*(F.coalesce(F.sum(F.col("sums")[k]), F.lit(0)) for k in range(8 + 4 * (order - 1)))).first()
+    n1, n2, n3, n4, n5, pairs, vocabulary, count = total[:8]
     own = discounts(np.array([n1, n2, n3, n4]))
     rest = (own[1] * n1 + own[2] * n2 + own[3] * (n3 + n4 + n5)) / pairs if pairs else 1.0
-    return Model(folder, parts, discounts(np.array(of_counts)), own, pairs, rest, vocabulary, count)
+    of_runs = {length: discounts(np.array(total[8 + 4 * k : 12 + 4 * k])) for k, length in enumerate(range(order, 1, -1))}
+    return Model(folder, parts, order, of_runs, own, pairs, rest, vocabulary, count)
 
 
 class Reader:
-    """Looks tokens and pairs up in the mapped arrays."""
+    """Looks tokens, runs and contexts up in the mapped arrays."""
 
     def __init__(self, model: Model):
         self.model, self.arrays = model, {}
 
     def _array(self, name: str) -> np.ndarray:
         if name not in self.arrays:
-            self.arrays[name] = map_array(self.model.folder, name)
+            try:
+                self.arrays[name] = map_array(self.model.folder, name)
+            except FileNotFoundError:
+                # No run of the corpus belongs to this part.
+                self.arrays[name] = np.zeros(0, np.uint64)
         return self.arrays[name]
 
-    def counts(self, kind: str, token: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
-        """Counts stored for the keys in their tokens' parts; 0 where there are none."""
+    def _rows(self, name: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys the array has, and where."""
+        known = self._array(name)
+        if not len(known):
+            return np.zeros(len(keys), bool), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = known[at] == keys
+        return hit, at[hit]
+
+    def counts(self, kind: str, context: np.ndarray, keys: np.ndarray, once: list[int] | None, width: int) -> np.ndarray:
+        """Counts stored for the keys in their contexts' parts; `once` for those without, 0 for unknown ones."""
         found = np.zeros((len(keys), width), np.int64)
-        part = token % np.uint64(self.model.parts)
+        if not self.model.tokens:
+            return found
+        part = context % np.uint64(self.model.parts)
         order = np.lexsort((keys, part))
         filled, starts = np.unique(part[order], return_index=True)
         for k, rows in zip(filled.tolist(), np.split(order, starts[1:])):
-            known = self._array(f"{kind}s-{k}") if self.model.tokens else np.zeros(0, np.uint64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys[rows]), len(known) - 1)
-                hit = known[at] == keys[rows]
-                found[rows[hit]] = self._array(f"{kind}-counts-{k}")[at[hit]].reshape(-1, width)
+            hit, at = self._rows(f"{kind}-{k}", keys[rows])
+            if len(at):
+                found[rows[hit]] = self._array(f"{kind}-counts-{k}")[at]
+            if once:
+                found[rows[self._rows(f"{kind}-once-{k}", keys[rows])[0]]] = once
         return found
 
     def scores(self, token: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text: known tokens, log10 of its add-one unigram probability, and of the model's."""
-        model, previous = self.model, before(token, first)
-        kinds, code = np.unique(np.append(token, _START), return_inverse=True)
-        table = self.counts("token", kinds, kinds, len(_COUNTS))
-        own, context = table[code[:-1]], table[np.where(np.isin(np.arange(len(token)), first[:-1]), code[-1], np.roll(code[:-1], 1))]
-        seen, kinds_before = own[:, 5], own[:, 4]
-        low = np.maximum(kinds_before - model.token_discounts[np.minimum(kinds_before, 3)], 0) / max(model.pairs, 1)
-        low += model.rest / (model.vocabulary + 1)
-        pair = self.counts("pair", token, pair_keys(previous, token), 1)[:, 0]
-        total = np.maximum(context[:, 0], 1)
-        rest = np.where(context[:, 0] > 0, context[:, 1:4] @ model.discounts[1:] / total, 1.0)
-        p = np.maximum(pair - model.discounts[np.minimum(pair, 3)], 0) / total + rest * low
+        model, runs = self.model, runs_before(token, first, self.model.order)
+        kinds, code = np.unique(token, return_inverse=True)
+        kinds_before, seen = self.counts("tokens", kinds, kinds, None, 2)[code].T
+        p = np.maximum(kinds_before - model.token_discounts[np.minimum(kinds_before, 3)], 0) / max(model.pairs, 1)
+        p += model.rest / (model.vocabulary + 1)
+        for length in range(2, model.order + 1):
+            (context, keys), discount = run_keys(runs[:length]), model.discounts[length]
+            n = self.counts(f"runs-{length}", context, keys, [1], 1)[:, 0]
+            sums = self.counts(f"contexts-{length}", context, context, [1, 1, 0, 0], 4)
+            total = np.maximum(sums[:, 0], 1)
+            rest = np.where(sums[:, 0] > 0, sums[:, 1:] @ discount[1:] / total, 1.0)
+            p = np.maximum(n - discount[np.minimum(n, 3)], 0) / total + rest * p
         base = np.log10((seen + 1) / (model.tokens + model.vocabulary + 1))
         sums = lambda x: np.add.reduceat(x, first[:-1]) if len(x) else x
         return sums((seen > 0).astype(np.int64)), sums(base), sums(np.log10(p))
@@ -233,9 +305,9 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 7 == 2, F.lit(False))
 
 
-def document_scores(docs: DataFrame) -> DataFrame:
+def document_scores(docs: DataFrame, order: int = 3) -> DataFrame:
     """Scores all documents by a model of those that aren't held out."""
-    model = fit(docs.where(~held_out("doc_id")))
+    model = fit(docs.where(~held_out("doc_id")), order=order)
     return score(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
