@@ -27,6 +27,20 @@ def test_best_container_and_siblings_without_an_article():
     assert main_text(html) == f"Title {LONG} {LONG} {LONG} one two"
 
 
+def test_wrappers_named_after_their_sidebar_keep_the_article():
+    side = f"<div class='sidebar'><p>{LONG}</p></div>"
+    for name in ("class='content-sidebar-wrap'", "class=has-sidebar", "id='with_comments'"):
+        assert main_text(page(f"<div {name}><article><p>{LONG}</p></article>{side}</div>")) == LONG
+        assert main_text(page(f"<div {name}><div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div>{side}</div>")) == f"{LONG} {LONG} {LONG}"
+    comments = f"<div id=comments>{f'<article class=comment><p>{LONG}</p></article>' * 9}</div>"
+    assert main_text(page(f"<main><p>{LONG}</p>{comments}</main>")) == LONG
+
+
+def test_attribute_values_are_not_attributes():
+    html = page("<article><p>All <a href='/hidden-costs' title='an id=ad hidden'>hidden costs</a> count.</p><p hidden>Not this.</p></article>")
+    assert main_text(html) == "All hidden costs count."
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<p>", "<", "plain, text", "<script>x", "a <b", "<p title='x>y'>z, z</p>", "</p></div>")] == [
         "", "", "", "<", "plain, text", "", "a", "z, z", ""]

@@ -6,7 +6,9 @@ stands in links. The best element is kept, with those of its siblings that hold
 text of their own; if it lies in an article or main element, that element is kept whole.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments never count; they are known by their tag, role, class or id. Character
+comments never count; they are known by their tag, role, class or id. A class or id doesn't
+tell against an element that holds an article or most of the page's points, since layouts
+name wrappers after what stands beside the article. Character
 references are decoded, white space inside a block becomes one space, and blocks are
 joined by one space in page order. Null and empty pages have an empty text.
 """
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*'|["'])*+)>?""", re.S)
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
@@ -40,30 +42,36 @@ _UNWANTED_NAMES = {
     "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget",
 }
+#: Those of reader comments, which can be longer than the article and have article elements of their own.
+_READER_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 _KEPT_WHOLE = {"article", "main"}
 _NEVER_UNWANTED = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "dd"}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "start", "end", "points", "unwanted", "whole", "length", "linked")
+    __slots__ = ("tag", "parent", "start", "end", "points", "held", "unwanted", "names", "whole", "length", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, start: int, unwanted: bool = False, whole: bool = False):
-        self.tag, self.parent, self.start, self.unwanted, self.whole = tag, parent, start, unwanted, whole
-        self.end, self.points, self.length, self.linked = -1, 0.0, 0, 0
+    def __init__(self, tag: str, parent: Element | None, start: int, unwanted: bool = False, names: frozenset = frozenset(), whole: bool = False):
+        self.tag, self.parent, self.start, self.unwanted, self.names, self.whole = tag, parent, start, unwanted, names, whole
+        self.end, self.points, self.held, self.length, self.linked = -1, 0.0, 0.0, 0, 0
 
 
-def _described(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element isn't part of the article, and whether it is one."""
-    names, whole = set(), tag in _KEPT_WHOLE
+def _described(tag: str, attributes: str) -> tuple[bool, frozenset, bool]:
+    """Whether an element isn't part of the article, names in its class and id that hint at it, and whether it is an article."""
+    names, unwanted, whole = set(), False, tag in _KEPT_WHOLE
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True, False
+            return True, frozenset(), False
         if name in ("class", "id", "role"):
-            names |= {word.lower() for word in _NAME.findall(value)}
-            whole |= name == "role" and value in _KEPT_WHOLE
-    return tag not in _NEVER_UNWANTED and bool(names & _UNWANTED_NAMES), whole
+            found = {word.lower() for word in _NAME.findall(value)} & _UNWANTED_NAMES
+            if name == "role":
+                unwanted |= tag not in _NEVER_UNWANTED and bool(found)
+                whole |= value in _KEPT_WHOLE
+            else:
+                names |= found
+    return unwanted, frozenset(names), whole
 
 
 def tree(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
@@ -104,9 +112,9 @@ def tree(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
                 pieces.append((" ", at))
             if tag in ("html", "body") or tag in _VOID:
                 continue
-            unwanted, whole = _described(tag, found[3]) if found[3] else (False, tag in _KEPT_WHOLE)
+            unwanted, names, whole = _described(tag, found[3]) if found[3] else (False, frozenset(), tag in _KEPT_WHOLE)
             unwanted |= tag in _UNWANTED_TAGS or at.unwanted
-            at = Element(tag, at, len(pieces), unwanted, whole and not unwanted)
+            at = Element(tag, at, len(pieces), unwanted, names, whole and not unwanted)
             elements.append(at)
     if position < len(html):
         pieces.append((html[position:], at))
@@ -115,9 +123,10 @@ def tree(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
     return elements, pieces
 
 
-def main_text(html: str | None) -> str:
-    """The article's text; empty if the page has none."""
-    elements, pieces = tree(html or "")
+def _weigh(elements: list[Element], pieces: list[tuple[str, Element]]) -> None:
+    """Sets the elements' lengths and points, without what is unwanted."""
+    for element in elements:
+        element.points, element.held, element.length, element.linked = 0.0, 0.0, 0, 0
     for text, holder in pieces:
         size = len(text.strip())
         if size and not holder.unwanted:
@@ -134,7 +143,34 @@ def main_text(html: str | None) -> str:
         points, share, above = 1 + commas + min(element.length / 100, 3), 1.0, element.parent
         while above is not None:
             above.points += points * share
+            above.held += points
             share, above = share / 2, above.parent
+
+
+def _reject_by_name(elements: list[Element]) -> None:
+    """Marks elements whose class or id tells that they aren't part of the article, with all they hold."""
+    around = set()
+    for element in elements:
+        if element.whole and not element.names & _READER_NAMES and element.linked < element.length / 2:
+            above = element.parent
+            while above is not None and above not in around:
+                around.add(above)
+                above = above.parent
+    page = elements[0].held
+    for element in elements[1:]:
+        most = element.held == page > 0 if element.names & _READER_NAMES else element.held > page / 2
+        named = element.names and element.tag not in _NEVER_UNWANTED and not element.whole
+        element.unwanted |= element.parent.unwanted or bool(named) and element not in around and not most
+        element.whole &= not element.unwanted
+
+
+def main_text(html: str | None) -> str:
+    """The article's text; empty if the page has none."""
+    elements, pieces = tree(html or "")
+    _weigh(elements, pieces)
+    if any(element.names for element in elements):
+        _reject_by_name(elements)
+        _weigh(elements, pieces)
     score = lambda e: e.points * (1 - e.linked / e.length) if e.length else 0.0
     wanted = [e for e in elements if not e.unwanted and e.length]
     if not wanted:
