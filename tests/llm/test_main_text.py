@@ -27,6 +27,13 @@ def test_best_container_and_siblings_without_an_article():
     assert main_text(html) == f"Title {LONG} {LONG} {LONG} one two"
 
 
+def test_short_sections_and_bare_text_without_an_article():
+    menu = "<a href=/a>Home</a> <a href=/b>News</a>"
+    html = page(f"<div id=page>{menu}<section>{f'<p>{LONG}</p>' * 20}</section><section><p>The end.</p></section><div>Bare <a href=/c>t</a>ext.</div><div>{menu}</div></div>")
+    assert main_text(html) == f"{' '.join([LONG] * 20)} The end. Bare text."
+    assert main_text(page(f"<div>{menu}</div><div><div>{LONG}</div><div>{LONG}<br>More, <i>of</i> it.</div><div>End</div></div>")) == f"{LONG} {LONG} More, of it. End"
+
+
 def test_wrappers_named_after_their_sidebar_keep_the_article():
     side = f"<div class='sidebar'><p>{LONG}</p></div>"
     for name in ("class='content-sidebar-wrap'", "class=has-sidebar", "id='with_comments'"):

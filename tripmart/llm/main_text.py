@@ -1,9 +1,10 @@
 """The main text of web pages, found by scoring the page's tree.
 
 Every paragraph earns points for its length and commas and passes them to its ancestors,
-the nearer the more. An element's points are discounted by the share of its text that
-stands in links. The best element is kept, with those of its siblings that hold enough
-text of their own; if it lies in an article or main element, that element is kept whole.
+the nearer the more; so does text that stands directly in a section. An element's points are
+discounted by the share of its text that stands in links. The best element is kept, with all
+that stands beside it and doesn't mostly consist of links, however short; if it lies in an
+article or main element, that element is kept whole.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments never count; they are known by their tag, role, class or id. A class or id doesn't
@@ -47,14 +48,20 @@ _READER_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 _KEPT_WHOLE = {"article", "main"}
 _NEVER_UNWANTED = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "dd"}
+_SECTIONS = {"html", "article", "main", "section", "div"}
+#: From this share of link text on, what stands beside the best element isn't part of the article.
+_LINKED = 1 / 4
 
 
 class Element:
-    __slots__ = ("tag", "parent", "start", "end", "points", "held", "unwanted", "names", "whole", "length", "linked")
+    __slots__ = ("tag", "parent", "start", "end", "points", "held", "unwanted", "names", "whole", "length", "linked", "block", "bare", "bare_linked", "commas")
 
     def __init__(self, tag: str, parent: Element | None, start: int, unwanted: bool = False, names: frozenset = frozenset(), whole: bool = False):
         self.tag, self.parent, self.start, self.unwanted, self.names, self.whole = tag, parent, start, unwanted, names, whole
         self.end, self.points, self.held, self.length, self.linked = -1, 0.0, 0.0, 0, 0
+        #: The element that text in this one directly belongs to, and what it has of such text.
+        self.block = parent.block if parent is not None and tag in _INLINE else self
+        self.bare, self.bare_linked, self.commas = 0, 0, 0
 
 
 def _described(tag: str, attributes: str) -> tuple[bool, frozenset, bool]:
@@ -123,10 +130,15 @@ def tree(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
     return elements, pieces
 
 
+def _commas(text: str) -> int:
+    return text.count(",") + text.count("、") + text.count("，")
+
+
 def _weigh(elements: list[Element], pieces: list[tuple[str, Element]]) -> None:
     """Sets the elements' lengths and points, without what is unwanted."""
     for element in elements:
         element.points, element.held, element.length, element.linked = 0.0, 0.0, 0, 0
+        element.bare, element.bare_linked, element.commas = 0, 0, 0
     for text, holder in pieces:
         size = len(text.strip())
         if size and not holder.unwanted:
@@ -136,11 +148,21 @@ def _weigh(elements: list[Element], pieces: list[tuple[str, Element]]) -> None:
                 above.length += size
                 above.linked += size * linked
                 above = above.parent
+            block = holder.block
+            block.bare += size
+            block.bare_linked += size * linked
+            block.commas += _commas(text)
     for element in elements:
-        if element.unwanted or not element.length or element.tag not in _PARAGRAPHS:
+        if element.unwanted or not element.length:
+            continue
+        if element.tag in _PARAGRAPHS:
+            commas = sum(_commas(text) for text, _ in pieces[element.start : element.end])
+            points, above = 1 + commas + min(element.length / 100, 3), element.parent
+        elif element.tag in _SECTIONS and element.bare_linked < element.bare * _LINKED:
+            points, above = element.commas + min(element.bare / 100, 3), element
+        else:
             continue
-        commas = sum(text.count(",") + text.count("、") + text.count("，") for text, _ in pieces[element.start : element.end])
-        points, share, above = 1 + commas + min(element.length / 100, 3), 1.0, element.parent
+        share = 1.0
         while above is not None:
             above.points += points * share
             above.held += points
@@ -181,15 +203,19 @@ def main_text(html: str | None) -> str:
     above, whole = best, None
     while above is not None:
         whole, above = above if above.whole else whole, above.parent
-    kept = [whole or best]
+    kept, left_out = whole or best, set()
     if whole is None and best.parent is not None:
-        least = score(best) / 5
-        kept = [
-            e for e in wanted
-            if e is best or e.parent is best.parent and e.linked < e.length / 4
-            and (score(e) >= least or e.tag in _PARAGRAPHS or re.fullmatch("h[1-6]", e.tag))
-        ]
-    text = " ".join("".join(t for t, holder in pieces[e.start : e.end] if not holder.unwanted) for e in kept)
+        kept = best.block.parent.block if best.block.parent is not None else best.block
+        if kept.bare_linked >= kept.bare * _LINKED:
+            left_out.add(kept)
+        beside = (e for e in wanted if e.parent is not None and e.block is e and e.parent.block is kept and e is not best.block)
+        for element in beside:
+            if element.linked >= element.length * _LINKED:
+                left_out.update(range(element.start, element.end))
+    text = "".join(
+        t for i, (t, holder) in enumerate(pieces[kept.start : kept.end], kept.start)
+        if not holder.unwanted and i not in left_out and (t == " " or holder.block not in left_out)
+    )
     return " ".join(unescape(text).split())
 
 
