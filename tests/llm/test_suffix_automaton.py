@@ -55,6 +55,14 @@ def test_groups_of_items_give_the_same_hits(spark):
     assert rows[0] == rows[1]
 
 
+def test_rows_with_the_same_id_stay_apart(spark):
+    items = spark.createDataFrame([(1, "a b c"), (2, "d e f")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "a b c x"), (1, "y d e f"), (None, "a b c"), (None, "z")], "doc_id int, text string")
+    rows = benchmark_hits(docs, items, window=3, group_words=2).collect()
+    assert sorted((str(r[0]), r[1], [tuple(x) for x in r[2]], r[3]) for r in rows) == [
+        ("1", 4, [(0, 3)], [1]), ("1", 4, [(1, 4)], [2]), ("None", 1, [], []), ("None", 3, [(0, 3)], [1])]
+
+
 def test_passages_are_cut_and_clean_documents_stay(spark):
     items = spark.createDataFrame([("x", "one two three four")], "item_id string, text string")
     docs = [("p", "Say: One, two three FOUR. And the rest, which nobody has seen", 1), ("q", "one two three", 2), (None, None, 3), ("r", "one two three four", 4)]

@@ -223,48 +223,32 @@ def benchmark_hits(
     item_text_col: str = "text",
     group_words: int = GROUP_WORDS,
 ) -> DataFrame:
-    """For each document: id, n_words, hit word ranges (first, past the last) and matching items.
-
-    Document ids are assumed unique when the items need several groups.
-    """
+    """For each row of documents: id, n_words, hit word ranges (first, past the last) and matching items."""
     id_type = docs.schema[id_col].dataType.simpleString()
     item_type = items.schema[item_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, n_words bigint, ranges array<struct<first: bigint, past: bigint>>, items array<{item_type}>"
-    spark, parts = docs.sparkSession, []
-    for automaton in automata(items, window, item_col, item_text_col, group_words):
-        shared = spark.sparkContext.broadcast(automaton)
-
-        def found(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start, stop, words in each_words(batch.column(1), alphanumeric()):
-                    ranges, matched = [], []
-                    for a, b in zip(words.first, words.first[1:]):
-                        hit, own = shared.value.hits(words.hashes[a:b])
-                        edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
-                        ranges.append([{"first": x, "past": y} for x, y in edges.tolist()])
-                        matched.append(sorted(own, key=str))
-                    yield pa.record_batch(
-                        [
-                            batch.column(0).slice(start, stop - start),
-                            pa.array(np.diff(words.first)),
-                            pa.array(ranges, pa.list_(pa.struct({"first": pa.int64(), "past": pa.int64()}))),
-                            pa.array(matched, pa.list_(items_type)),
-                        ],
-                        names=[id_col, "n_words", "ranges", "items"],
-                    )
-
-        items_type = _arrow_type(spark, items, item_col)
-        parts.append(docs.select(id_col, text_col).mapInArrow(found, schema))
-    if len(parts) == 1:
-        return parts[0]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    return every.groupBy(id_col).agg(
-        F.max("n_words").alias("n_words"),
-        F.flatten(F.collect_list("ranges")).alias("ranges"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    )
+    items_type = _arrow_type(docs.sparkSession, items, item_col)
+    folder = f"{shared_dir(docs.sparkSession)}/benchmark-{uuid4().hex}"
+    places = [save_automaton(a, folder) for a in automata(items, window, item_col, item_text_col, group_words)]
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, n_words, hits in all_hits(batches, 1, places):
+            ranges, matched = [[] for _ in n_words], [[] for _ in n_words]
+            for i, (hit, own) in hits.items():
+                edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
+                ranges[i] = [{"first": x, "past": y} for x, y in edges.tolist()]
+                matched[i] = sorted(own, key=str)
+            yield pa.record_batch(
+                [
+                    batch.column(0),
+                    pa.array(n_words),
+                    pa.array(ranges, pa.list_(pa.struct({"first": pa.int64(), "past": pa.int64()}))),
+                    pa.array(matched, pa.list_(items_type)),
+                ],
+                names=[id_col, "n_words", "ranges", "items"],
+            )
+
+    return docs.select(id_col, text_col).mapInArrow(found, schema)
 
 
 def _arrow_type(spark: SparkSession, frame: DataFrame, column: str) -> pa.DataType:
