@@ -4,7 +4,14 @@ import hashlib
 import random
 import re
 
-from tripmart.llm.suffix_automaton import benchmark_contamination, benchmark_hits, without_benchmarks, words_in_ranges
+from tripmart.llm.suffix_automaton import (
+    SuffixAutomaton,
+    benchmark_contamination,
+    benchmark_hits,
+    stored_automata,
+    without_benchmarks,
+    words_in_ranges,
+)
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -55,6 +62,15 @@ def test_groups_of_items_give_the_same_hits(spark):
     assert rows[0] == rows[1]
 
 
+def test_tasks_build_the_automata(spark, monkeypatch):
+    def built_here(*_):
+        raise AssertionError("an automaton was built outside a task")
+
+    items = spark.createDataFrame([(i, f"a{i} b c") for i in range(40)], "item_id int, text string")
+    monkeypatch.setattr(SuffixAutomaton, "__init__", built_here)
+    assert 4 <= len(stored_automata(items, 3, "item_id", "text", 40)) <= 16
+
+
 def test_rows_with_the_same_id_stay_apart(spark):
     items = spark.createDataFrame([(1, "a b c"), (2, "d e f")], "item_id int, text string")
     docs = spark.createDataFrame([(1, "a b c x"), (1, "y d e f"), (None, "a b c"), (None, "z")], "doc_id int, text string")

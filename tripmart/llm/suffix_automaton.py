@@ -135,27 +135,6 @@ class SuffixAutomaton:
         return hit, items
 
 
-def automata(
-    items: DataFrame, window: int, id_col: str = "item_id", text_col: str = "text", group_words: int = GROUP_WORDS
-) -> Iterator[SuffixAutomaton]:
-    """Automata that together hold all items, each with at most `group_words` words or one item."""
-
-    def built(group: list[tuple[object, str]]) -> SuffixAutomaton:
-        texts = pa.array([text for _, text in group], pa.string())
-        words = [w.hashes[a:b] for _, _, w in each_words(texts, alphanumeric()) for a, b in zip(w.first, w.first[1:])]
-        return SuffixAutomaton([(item, found) for (item, _), found in zip(group, words)], window)
-
-    group, size = [], 0
-    for item, text in items.select(id_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
-        more = len(text) // 2 + 1
-        if group and size + more > group_words:
-            yield built(group)
-            group, size = [], 0
-        group.append((item, text))
-        size += more
-    yield built(group)
-
-
 def save_automaton(automaton: SuffixAutomaton, folder: str) -> str:
     """Stores the automaton under a new name in the folder; returns its place."""
     store, path = fs.FileSystem.from_uri(folder)
@@ -166,6 +145,40 @@ def save_automaton(automaton: SuffixAutomaton, folder: str) -> str:
     return f"{folder}/{name}"
 
 
+def stored_automata(items: DataFrame, window: int, id_col: str, text_col: str, group_words: int) -> list[str]:
+    """Places of automata that together hold all items, each with at most `group_words` words or one item.
+
+    Tasks build and store them; only their places come back.
+    """
+    folder = f"{shared_dir(items.sparkSession)}/benchmark-{uuid4().hex}"
+    texts = items.select(id_col, text_col).where(F.col(text_col).isNotNull())
+    size = texts.agg(F.coalesce(F.sum(F.length(text_col).cast("bigint")), F.lit(0)) / 2 + F.count("*")).first()[0]
+
+    def built(group: list[tuple[object, str]]) -> pa.RecordBatch:
+        texts = pa.array([text for _, text in group], pa.string())
+        words = [w.hashes[a:b] for _, _, w in each_words(texts, alphanumeric()) for a, b in zip(w.first, w.first[1:])]
+        automaton = SuffixAutomaton([(item, found) for (item, _), found in zip(group, words)], window)
+        return pa.record_batch([pa.array([save_automaton(automaton, folder)])], names=["place"])
+
+    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, size = [], 0
+        for batch in batches:
+            for item, text in zip(*(column.to_pylist() for column in batch.columns)):
+                more = len(text) // 2 + 1
+                if group and size + more > group_words:
+                    yield built(group)
+                    group, size = [], 0
+                group.append((item, text))
+                size += more
+        if group:
+            yield built(group)
+
+    # Tasks get a fifth less than fits on average, so that few of them need a second automaton.
+    tasks = 1 + int(size / (0.8 * group_words))
+    places = [row["place"] for row in texts.repartition(tasks).mapInArrow(stored, "place string").collect()]
+    return places or [save_automaton(SuffixAutomaton([], window), folder)]
+
+
 _held: dict[str, SuffixAutomaton] = {}
 
 
@@ -228,8 +241,7 @@ def benchmark_hits(
     item_type = items.schema[item_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, n_words bigint, ranges array<struct<first: bigint, past: bigint>>, items array<{item_type}>"
     items_type = _arrow_type(docs.sparkSession, items, item_col)
-    folder = f"{shared_dir(docs.sparkSession)}/benchmark-{uuid4().hex}"
-    places = [save_automaton(a, folder) for a in automata(items, window, item_col, item_text_col, group_words)]
+    places = stored_automata(items, window, item_col, item_text_col, group_words)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, n_words, hits in all_hits(batches, 1, places):
@@ -300,8 +312,7 @@ def without_benchmarks(
     Documents without hits stay exactly as they are.
     """
     at = docs.columns.index(text_col)
-    folder = f"{shared_dir(docs.sparkSession)}/benchmark-{uuid4().hex}"
-    places = [save_automaton(a, folder) for a in automata(items, window, item_col, item_text_col, group_words)]
+    places = stored_automata(items, window, item_col, item_text_col, group_words)
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, hits in all_hits(batches, at, places):
