@@ -2,11 +2,12 @@
 
 import os
 import random
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
 
-from tripmart.llm.repair_shards import block_ids, expanded, read_shards, replaced_pairs, rule_sizes, write_shards
+from tripmart.llm.repair_shards import LEAST, block_ids, expanded, read_shards, replaced_pairs, rule_sizes, write_shards
 
 
 def test_grammars_expand_to_their_input():
@@ -23,6 +24,14 @@ def test_grammars_expand_to_their_input():
     assert len(symbols) < len(ids) / 8
 
 
+def test_no_frequent_pair_is_left():
+    ids = np.tile(np.random.default_rng(2).integers(0, 40_000, 500), 200).astype(np.uint32)
+    left, right, symbols, starts = replaced_pairs(ids)
+    assert max(Counter(zip(symbols.tolist(), symbols[1:].tolist())).values(), default=0) < LEAST
+    assert rule_sizes(left, right, starts).max() > 16
+    assert (expanded(symbols, left, right, starts) == ids).all()
+
+
 def expected(rows, model):
     found, start = [], 0
     for doc_id, text in rows:

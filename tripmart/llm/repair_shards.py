@@ -35,16 +35,19 @@ from tripmart.session import shared_dir
 
 #: Symbols from here on stand for pairs.
 FIRST_RULE = 1 << 20
-#: Rounds of replacement, new symbols in each at most, and how often a pair must occur for one.
-ROUNDS, ROUND_RULES, LEAST = 4, 1 << 15, 8
+#: New symbols in each round of replacement at most, and how often a pair must occur for one.
+ROUND_RULES, LEAST = 1 << 15, 8
 #: Distinct words of one stored part, roughly.
 PART_BYTES = 64_000_000
 
 
-def replaced_pairs(ids: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """The left and right symbols of the rules, the remaining symbols, and the rules before each round."""
+def replaced_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The left and right symbols of the rules, the remaining symbols, and the rules before each round.
+
+    Rounds go on until no pair occurs `LEAST` times.
+    """
     symbols, left, right, starts = ids.astype(np.uint32), [], [], [0]
-    for _ in range(rounds):
+    while True:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         ordered = np.sort(pairs)
         heads = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
