@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from tripmart.llm import (
     chunk_dedup,
     classifier_chain,
+    collocations,
     kneser_ney,
     main_text,
     piece_viterbi,
     repair_shards,
     shingle_join,
+    source_mixing,
     suffix_automaton,
+    token_alignment,
     weighted_sampling,
 )
 from tripmart.llm.words import limit_batches
@@ -83,3 +86,20 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of each web page."""
     pages = main_text.with_main_text(read(spark, source, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def token_groups(spark: SparkSession, source: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how common its overlaps are in the corpus."""
+    files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    return token_alignment.alignment(read(spark, source, "documents"), *files, hashed=True)
+
+
+def phrases_per_language(spark: SparkSession, source: str) -> DataFrame:
+    """The phrases of each language whose words most often occur together."""
+    return collocations.collocations(read(spark, source, "documents"))
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document a mix takes: 1.5 times the corpus, with sources weighing 3, 1, 2 in turn."""
+    mix = source_mixing.fit(read(spark, source, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return source_mixing.taken_words(mix).select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", "taken")
