@@ -18,7 +18,7 @@ byte. Rows that repeat an id are documents of their own. Only the id and text co
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.mapped_arrays import SortedParts, save_sorted
 from tripmart.llm.piece_viterbi import load_pieces
-from tripmart.llm.words import limit_batches, ragged, slices, span_hashes, text_bytes
+from tripmart.llm.words import SLICE_BYTES, limit_batches, ragged, slices, span_hashes, text_bytes
 from tripmart.session import shared_dir
 
 #: Id pairs of one stored array, roughly.
 PART_PAIRS = 16_000_000
-#: Bytes of text whose words are encoded together, and words that a tokenizer gets in one text.
-SLICE_BYTES, JOINED_WORDS = 1 << 22, 500
+#: Words that a tokenizer gets in one text, and texts that it gets at once.
+JOINED_WORDS, TEXTS = 500, 16
 _BLOBS = ["words", "n_words", "a", "n_a", "b", "n_b"]
 
 # First bytes of characters that are no white space for any tokenizer.
@@ -107,7 +107,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def encoded(
-    encode: Callable[[list[str]], list[list[int]]], vocabulary: Vocabulary, data: np.ndarray, sizes: np.ndarray, clean: int
+    encode: Callable[[list[str]], Iterable[list[int]]], vocabulary: Vocabulary, data: np.ndarray, sizes: np.ndarray, clean: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of words that fill `data`, and how many each has: 0 if they don't spell it.
 
@@ -167,9 +167,10 @@ def stored_words(docs: DataFrame, tokenizer_json: str, model_file: str, id_col:
         json, of_a, proto, of_b = shared.value
         first, second = Tokenizer.from_str(json), SentencePieceProcessor(model_proto=proto)
         first.encode_special_tokens = True
-        encode_a = lambda texts: [x.ids for x in first.encode_batch_fast(texts, add_special_tokens=False)]
+        some = lambda texts: (texts[k : k + TEXTS] for k in range(0, len(texts), TEXTS))
+        encode_a = lambda texts: (x.ids for part in some(texts) for x in first.encode_batch_fast(part, add_special_tokens=False))
         # The second tokenizer puts a space before each text itself.
-        encode_b = lambda texts: second.encode([t[1:] for t in texts], num_threads=1)
+        encode_b = lambda texts: (x for part in some(texts) for x in second.encode([t[1:] for t in part], num_threads=1))
         for batch in batches:
             texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
             space = pa.array(["", " "], pa.large_string()).take(pc.greater(pc.binary_length(texts), 0).cast(pa.int8()))
