@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.mapped_arrays import SortedParts, save_sorted
 from tripmart.llm.piece_viterbi import load_pieces
-from tripmart.llm.words import SLICE_BYTES, limit_batches, ragged, slices, span_hashes, text_bytes
+from tripmart.llm.words import limit_batches, ragged, slices, span_hashes, text_bytes
 from tripmart.session import shared_dir
 
 #: Id pairs of one stored array, roughly.
 PART_PAIRS = 16_000_000
+#: Bytes of text whose words are encoded together.
+SLICE_BYTES = 1 << 20
 #: Words that a tokenizer gets in one text, and texts that it gets at once.
 JOINED_WORDS, TEXTS = 500, 16
 _BLOBS = ["words", "n_words", "a", "n_a", "b", "n_b"]
