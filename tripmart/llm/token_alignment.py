@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -92,6 +93,17 @@ def byte_level_vocabulary(tokenizer_json: str) -> Vocabulary:
     return Vocabulary(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
 
 
+@lru_cache(maxsize=1)
+def tokenizers(tokenizer_json: str, model: bytes) -> tuple:
+    """Both tokenizers, once for all tasks of a worker, since their memory isn't given back."""
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    first = Tokenizer.from_str(tokenizer_json)
+    first.encode_special_tokens = True
+    return first, SentencePieceProcessor(model_proto=model)
+
+
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where words begin and end, and which are clean: a space, then no white space at either end.
 
@@ -163,12 +175,8 @@ def stored_words(docs: DataFrame, tokenizer_json: str, model_file: str, id_col:
     shared = spark.sparkContext.broadcast((tokenizer_json, byte_level_vocabulary(tokenizer_json), model, Vocabulary(pieces.data, pieces.offsets)))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
         json, of_a, proto, of_b = shared.value
-        first, second = Tokenizer.from_str(json), SentencePieceProcessor(model_proto=proto)
-        first.encode_special_tokens = True
+        first, second = tokenizers(json, proto)
         some = lambda texts: (texts[k : k + TEXTS] for k in range(0, len(texts), TEXTS))
         encode_a = lambda texts: (x.ids for part in some(texts) for x in first.encode_batch_fast(part, add_special_tokens=False))
         # The second tokenizer puts a space before each text itself.
