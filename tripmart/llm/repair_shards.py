@@ -20,6 +20,7 @@ of their texts; rows without an id come first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from uuid import uuid4
 from zlib import crc32
 
@@ -112,6 +113,14 @@ def block_ids(block: dict, start: int = 0, stop: int | None = None) -> np.ndarra
     return expanded(symbols[a:b], left, right, starts.tolist())[start - skipped : stop - skipped]
 
 
+@lru_cache(maxsize=1)
+def loaded(tokenizer: str):
+    """The tokenizer, once for all tasks of a worker, since its memory isn't given back."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer)
+
+
 def store_word_ids(texts: DataFrame, tokenizer: str) -> tuple[str, int]:
     """Encodes each distinct word of the texts; returns the arrays' folder and number of parts."""
     folder = f"{shared_dir(texts.sparkSession)}/word-ids-{uuid4().hex}"
@@ -134,12 +143,10 @@ def store_word_ids(texts: DataFrame, tokenizer: str) -> tuple[str, int]:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3))], names=["part", "hashes", "sizes", "words"])
 
     def stored(table: pa.Table) -> pa.Table:
-        from tokenizers import Tokenizer
-
         hashes, sizes = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("hashes", np.uint64), ("sizes", np.uint32)))
         data = b"".join(table.column("words").to_pylist())
         ends, (hashes, first) = np.cumsum(sizes, dtype=np.int64), np.unique(hashes, return_index=True)
-        model, ids, counts = Tokenizer.from_str(shared.value), [], []
+        model, ids, counts = loaded(shared.value), [], []
         for some in np.split(first, range(20_000, len(first), 20_000)):
             words = [data[a:b].decode() for a, b in zip((ends[some] - sizes[some]).tolist(), ends[some].tolist())]
             found = [x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)]
