@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import golden
@@ -87,17 +89,37 @@ def test_daily_mart_absorbs_late_records_from_later_files(spark, sf_small, scrat
     zones = models.stage_zones(
         spark.read.parquet(f"{sf_small}/zone_geom.parquet").select("zone_id", "zone_name", "borough")
     )
-    staged, daily, ckpt = f"{scratch}/staged", f"{scratch}/daily", f"{scratch}/ckpt"
-    months = sorted(r[0] for r in src.select("data_file_month").distinct().collect())
-    for m in months:
-        _write_file(_as_source(src.where(F.col("data_file_month") == m)), landing, f"trips_{m:02d}.parquet")
-        jobs.daily_metrics_stream(jobs.trip_file_stream(spark, landing), zones, staged, daily, ckpt)
-    got = spark.read.parquet(daily).drop("pickup_date_part")
+    for low, high in ((1, 5), (6, 9), (10, 12)):
+        _write_file(_as_source(src.where(F.col("data_file_month").between(low, high))), landing, f"trips_{low:02d}.parquet")
+        got = jobs.daily_metrics_stream(jobs.trip_file_stream(spark, landing), zones, f"{scratch}/tables", f"{scratch}/ckpt")
     want = models.daily_metrics(models.enrich_trips(models.stage_trips(src), zones))
     got = got.select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_batch_that_was_half_written_is_replayed_whole(spark, scratch):
+    raw = golden.raw_trips(spark)
+    landing, staged_path, ckpt = f"{scratch}/landing", f"{scratch}/staged", f"{scratch}/ckpt"
+    os.makedirs(landing)
+    _write_file(_as_source(raw.where("fare_amount = 55")), landing, "a.parquet")
+    jobs.stage_stream(jobs.trip_file_stream(spark, landing), staged_path, ckpt)
+    _write_file(_as_source(raw.where("fare_amount <> 55")), landing, "b.parquet")
+    tables = jobs.staged_tables(spark, staged_path)
+
+    def stopped(batch, name):
+        def stop():
+            raise RuntimeError("stopped")
+
+        return tables.deliver(batch, name, before_publishing=stop)
+
+    with pytest.raises(StreamingQueryException):
+        jobs.deliver_stream(jobs.trip_file_stream(spark, landing), stopped, ckpt)
+    assert [r["fare_amount"] for r in jobs.read_staged(spark, staged_path).collect()] == [55.0]
+    jobs.stage_stream(jobs.trip_file_stream(spark, landing), staged_path, ckpt)
+    got, want = jobs.read_staged(spark, staged_path), models.stage_trips(raw)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_folder_of_part_files_gives_the_same_rows(spark, sf_small, scratch):
     one = spark.read.parquet(f"{sf_small}/yellow_trips_2023.parquet")
     one.repartition(3).write.parquet(f"{scratch}/in/yellow_trips_2023.parquet")

@@ -138,3 +138,8 @@ dim_zones AS (
 def stage_trips_sql_for(source: str) -> str:
     """Common table expressions staging another trip source; defines ``stage_<source>``."""
     return _stage_trips_sql(source)
+
+
+def trip_layers_sql_for(source: str) -> str:
+    """The same common table expressions, without ``WITH``, over another trip source."""
+    return TRIP_LAYERS_SQL.removeprefix("WITH").replace("yellow_trips_2023", source)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +20,7 @@ from tripmart.plans.layers_sql import TRIP_LAYERS_SQL
 from tripmart.plans.warehouse import FACT_CLUSTER, FACT_SCHEMA, TripWarehouse, day_filter, warehouse_for
 from tripmart.schemas import FACT_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS_SCHEMA
 from tripmart.sources.raw import raw_trips, raw_zones
-from tripmart.sources.store import new_run_id, write_day_partitioned, write_partitioned_clustered
+from tripmart.sources.store import exists, new_run_id, write_day_partitioned, write_partitioned_clustered
 
 RAW_DAY = "pickup_date"
 RAW_TRIPS_STORED_SCHEMA = T.StructType([*RAW_TRIPS_SCHEMA.fields, T.StructField(RAW_DAY, T.DateType())])
@@ -98,10 +97,9 @@ def backfill_years(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _done_months(spark: SparkSession, progress: str) -> set[int]:
-    try:
-        rows = spark.read.parquet(progress).select("data_file_month").distinct().collect()
-    except AnalysisException:
+    if not exists(spark, progress):
         return set()
+    rows = spark.read.parquet(progress).select("data_file_month").distinct().collect()
     return {r["data_file_month"] for r in rows}
 
 

@@ -6,17 +6,21 @@ A table written through :class:`TableStore` lands in a fresh version folder
 version of every table of a refresh at once.  A job stopped part-way leaves
 only an unpublished folder behind, so readers keep seeing the complete
 previous tables (or none), never a partial write, and a rerun simply writes
-new versions.  Older versions are left in place for readers still using them;
-removing them is a retention decision for the operator.
+new versions.
+
+A table can also be kept in *parts*, its partition folders, each with a version
+of its own.  A publication then replaces just the parts it names, and the files of
+all others stay as they are.
+
+Older versions stay until :meth:`TableStore.keep_newest` retires them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +31,22 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("published_at", T.TimestampNTZType()),
+        T.StructField("part", T.StringType()),
     ]
 )
+_RETIRED_SCHEMA = "run_id string"
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path as it takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``; other failures are raised."""
+    store, hadoop_path = file_system(spark, path)
+    return store.exists(hadoop_path)
 
 
 def new_run_id() -> str:
@@ -93,6 +111,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Folders that this object has written; it deletes no others.
+        self._made: set[str] = set()
 
     @property
     def log_path(self) -> str:
@@ -116,22 +136,43 @@ class TableStore:
             df.write.mode("errorifexists").parquet(path)
         else:
             write_partitioned_clustered(df, path, partition_by, cluster_by, mode="errorifexists")
+        self._made.add(path)
         return path
 
-    def publish(self, paths: Mapping[str, str], run_id: str) -> None:
-        """Make the given versions current, all in one append to the publication log."""
+    def publish(
+        self,
+        paths: Mapping[str, str],
+        run_id: str,
+        parts: Mapping[str, Mapping[str, str | None]] | None = None,
+    ) -> None:
+        """Make the given versions current, all in one append to the publication log.
+
+        ``parts`` names, for tables kept in parts, the new folder of each changed
+        part, or None for a part that is gone.
+        """
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(name, path, run_id, now) for name, path in paths.items()]
+        rows = [(name, path, run_id, now, None) for name, path in paths.items()]
+        for name, folders in (parts or {}).items():
+            rows += [(name, path, run_id, now, part) for part, path in folders.items()]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def _log(self) -> DataFrame | None:
+        """The publications that haven't been retired; None if there never was one."""
+        if not exists(self.spark, self.log_path):
+            return None
+        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        retired = f"{self.root}/retired"
+        if exists(self.spark, retired):
+            log = log.join(self.spark.read.schema(_RETIRED_SCHEMA).parquet(retired), "run_id", "left_anti")
+        return log
+
     def current_path(self, name: str) -> str | None:
         """Folder of the published version of ``name``, or None if never published."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        log = self._log()
+        if log is None:
             return None
         row = (
-            log.where(F.col("table_name") == name)
+            log.where((F.col("table_name") == name) & F.col("part").isNull())
             .orderBy(F.col("published_at").desc(), F.col("run_id").desc())
             .select("path")
             .limit(1)
@@ -148,3 +189,72 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
+
+    # -- tables in parts ---------------------------------------------------------
+
+    def write_parts(
+        self, df: DataFrame, name: str, run_id: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> dict[str, str]:
+        """Write the partitions in ``df`` as unpublished versions of parts of ``name``.
+
+        Returns each part (such as ``pickup_date=2023-01-31``) with its folder.
+        """
+        path = f"{self.root}/parts/{name}/version={run_id}"
+        rows = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        store, folder = file_system(self.spark, "/".join([path, *["*=*"] * len(partition_by)]))
+        found = (str(x.getPath().toString()) for x in store.globStatus(folder) or [])
+        depth = len(partition_by)
+        return {"/".join(x.split("/")[-depth:]): x for x in found}
+
+    def current_parts(self, name: str) -> dict[str, str]:
+        """Each published part of ``name`` with its folder."""
+        log = self._log()
+        if log is None:
+            return {}
+        newest = F.max_by("path", F.struct("published_at", "run_id")).alias("path")
+        rows = log.where((F.col("table_name") == name) & F.col("part").isNotNull()).groupBy("part").agg(newest)
+        return {r["part"]: r["path"] for r in rows.where("path is not null").collect()}
+
+    def read_parts(self, name: str, schema: T.StructType, folders: Iterable[str]) -> DataFrame:
+        """The rows in the given folders of parts of ``name``, in one scan."""
+        folders = sorted(folders)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
+        return reader.option("basePath", f"{self.root}/parts/{name}").parquet(*folders).select(*schema.names)
+
+    # -- retention -----------------------------------------------------------------
+
+    def versions(self, name: str) -> list[tuple[int, str, str]]:
+        """(number, run, folder) of each readable version of ``name``, oldest first.
+
+        Versions are numbered from 1 in order of publication and keep their numbers.
+        """
+        if not exists(self.spark, self.log_path):
+            return []
+        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        rows = log.where((F.col("table_name") == name) & F.col("part").isNull()).orderBy("published_at", "run_id").collect()
+        readable = {r["run_id"] for r in self._log().select("run_id").distinct().collect()}
+        return [(k, r["run_id"], r["path"]) for k, r in enumerate(rows, 1) if r["run_id"] in readable]
+
+    def keep_newest(self, name: str, keep: int) -> list[str]:
+        """Retire all but the newest ``keep`` publications that hold ``name``, with all their tables.
+
+        First they stop being readable, then their folders are deleted. Only folders that
+        this object has written itself are; the others are returned, for whoever runs the
+        warehouse to delete. Unpublished folders, foreign files and parts stay.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        old = [run for _, run, _ in self.versions(name)[:-keep]]
+        if not old:
+            return []
+        log = self._log()
+        rows = log.where(F.col("part").isNull()).select("run_id", "path").collect()
+        retired = {r["path"] for r in rows if r["run_id"] in old} - {r["path"] for r in rows if r["run_id"] not in old}
+        self.spark.createDataFrame([(run,) for run in old], _RETIRED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/retired")
+        for path in retired & self._made:
+            store, folder = file_system(self.spark, path)
+            store.delete(folder, True)
+        return sorted(retired - self._made)

@@ -6,13 +6,11 @@ restarts where it left off.
 
 * Ingestion appends to a day-partitioned Parquet table through the file
   sink, whose commit log makes the output exactly-once across restarts.
-* Staging and the daily mart keep their tables correct under late and
-  out-of-order records by *upserting day partitions* in ``foreachBatch``:
-  a trip's key contains its pickup time, so a record can only change the
-  trips of its own pickup day.  Each micro-batch recomputes the days it
-  touches from the stored rows plus the new ones and swaps those day
-  folders in (dynamic partition overwrite).  Replaying a batch after a
-  failure produces the same folders, so the result stays exactly-once.
+* Staging, the fact and the marts stay correct under late and out-of-order
+  records: each micro-batch is a *delivery* (``plans.deliveries``) stored under
+  its batch id, and the days it touches are computed anew from all rows delivered
+  for them.  Both are published in one step, so a stop half-way changes nothing,
+  and a batch that is replayed replaces itself.
 * Arrival monitoring is a stateful streaming aggregation whose updated
   groups are logged per batch; the latest entry per group is the answer.
 * Hourly counts use an event-time watermark: an hour is emitted once the
@@ -21,46 +19,21 @@ restarts where it left off.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.plans import models
+from tripmart.plans.deliveries import DayTables, fact_tables
 from tripmart.plans.warehouse import warehouse_for
 from tripmart.session import configure
 from tripmart.schemas import RAW_TRIP_COLUMNS, SOURCE_TRIPS_SCHEMA, STAGED_TRIP_COLUMNS
-from tripmart.sources.store import new_run_id
+from tripmart.sources.store import TableStore, new_run_id
 
 DAY = "pickup_date"
-STAGED_SCHEMA = T.StructType(
-    [
-        T.StructField(c, t)
-        for c, t in [
-            ("vendor_id", T.StringType()),
-            ("pickup_location_id", T.StringType()),
-            ("dropoff_location_id", T.StringType()),
-            ("pickup_datetime", T.TimestampNTZType()),
-            ("dropoff_datetime", T.TimestampNTZType()),
-            ("passenger_count", T.LongType()),
-            ("trip_distance", T.DoubleType()),
-            ("rate_code_id", T.StringType()),
-            ("store_and_fwd_flag", T.StringType()),
-            ("payment_type_id", T.StringType()),
-            ("fare_amount", T.DoubleType()),
-            ("extra", T.DoubleType()),
-            ("mta_tax", T.DoubleType()),
-            ("tip_amount", T.DoubleType()),
-            ("tolls_amount", T.DoubleType()),
-            ("imp_surcharge", T.DoubleType()),
-            ("total_amount", T.DoubleType()),
-            ("trip_duration_minutes", T.LongType()),
-            ("data_file_year", T.LongType()),
-            ("data_file_month", T.LongType()),
-        ]
-    ]
-    + [T.StructField(DAY, T.DateType())]
-)
 
 
 def trip_file_stream(
@@ -95,73 +68,49 @@ def read_ingested(spark: SparkSession, dest: str) -> DataFrame:
     return spark.read.parquet(dest).select(*RAW_TRIP_COLUMNS)
 
 
-# -- staging by day upserts ------------------------------------------------------
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+# -- tables that follow the stream ---------------------------------------------------
 
 
-def upsert_staged_days(batch: DataFrame, staged_path: str) -> DataFrame:
-    """Merge a batch of raw rows into the staged table, rewriting only the days it touches.
+def _staged_days(raw: DataFrame) -> DataFrame:
+    return models.stage_trips(raw).withColumn(DAY, F.to_date("pickup_datetime"))
 
-    Returns the touched days (one column, ``pickup_date``).
-    """
-    spark = batch.sparkSession
-    fresh = models.valid_trips(models.typed_trips(batch)).withColumn(DAY, F.to_date("pickup_datetime"))
-    days = fresh.select(DAY).distinct()
-    current = _read_or_none(spark, staged_path, STAGED_SCHEMA)
-    combined = fresh
-    if current is not None:
-        kept = current.join(F.broadcast(days), DAY, "left_semi")
-        combined = kept.unionByName(fresh)
-    merged = models.dedup_trips(combined.drop(DAY)).withColumn(DAY, F.to_date("pickup_datetime"))
-    (
-        merged.hint("rebalance", DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(staged_path)
-    )
-    return days
 
+def staged_tables(spark: SparkSession, path: str) -> DayTables:
+    """The staged trips in the table folder ``path``, kept by pickup day."""
+    return DayTables(TableStore(spark, path), {"stage_trips": _staged_days})
 
-def read_staged(spark: SparkSession, staged_path: str) -> DataFrame:
-    return spark.read.schema(STAGED_SCHEMA).parquet(staged_path).select(*STAGED_TRIP_COLUMNS)
 
+def deliver_stream(stream: DataFrame, deliver: Callable[[DataFrame, str], set[str]], checkpoint: str) -> list[set[str]]:
+    """Hand each micro-batch over as a delivery; returns the days that each one touched.
 
-def stage_stream(stream: DataFrame, staged_path: str, checkpoint: str) -> None:
-    """Keep a staged trip table current: cheapest record per trip, whatever the arrival order."""
+    A delivery is named after the stream's checkpoint and the batch, so a replayed batch has
+    the same name, and several streams can feed one table.
+    """
+    touched = []
+    stream_name = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        upsert_staged_days(batch, staged_path)
+        touched.append(deliver(batch, f"{stream_name}-{batch_id}"))
 
     _run(stream.writeStream.foreachBatch(batch_fn), checkpoint)
+    return touched
 
 
-def daily_metrics_stream(
-    stream: DataFrame, zones: DataFrame, staged_path: str, daily_path: str, checkpoint: str
-) -> None:
-    """Keep the daily mart current: after each batch, recompute the days it touched."""
+def read_staged(spark: SparkSession, staged_path: str) -> DataFrame:
+    """The staged trips that ``stage_stream`` keeps in this folder."""
+    return staged_tables(spark, staged_path).read("stage_trips").select(*STAGED_TRIP_COLUMNS)
 
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        days = upsert_staged_days(batch, staged_path)
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path).join(F.broadcast(days), DAY, "left_semi")
-        fact = models.enrich_trips(staged.select(*STAGED_TRIP_COLUMNS), zones)
-        daily = models.daily_metrics(fact).withColumn(DAY + "_part", F.col(DAY))
-        (
-            daily.hint("rebalance", DAY + "_part")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY + "_part")
-            .parquet(daily_path)
-        )
 
-    _run(stream.writeStream.foreachBatch(batch_fn), checkpoint)
+def stage_stream(stream: DataFrame, staged_path: str, checkpoint: str) -> None:
+    """Keep a staged trip table current: cheapest record per trip, whatever the arrival order."""
+    deliver_stream(stream, staged_tables(stream.sparkSession, staged_path).deliver, checkpoint)
+
+
+def daily_metrics_stream(stream: DataFrame, zones: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Keep a trip fact and its daily mart current in the table folder ``path``; returns the mart."""
+    tables = fact_tables(TableStore(stream.sparkSession, path), zones, daily=True)
+    deliver_stream(stream, tables.deliver, checkpoint)
+    return tables.read("daily_metrics")
 
 
 # -- monitoring --------------------------------------------------------------------
@@ -263,14 +212,7 @@ def streaming_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the daily mart current while the 2023 trips stream in; read it back by date."""
     out, ckpt = _stream_dirs(spark, source_dir, "daily")
     zones = warehouse_for(spark, source_dir).staged_zones()
-    daily_metrics_stream(_source_stream(spark, source_dir), zones, f"{out}/staged", f"{out}/daily", ckpt)
-    mart = spark.read.parquet(f"{out}/daily").drop(DAY + "_part")
-    cols = [
-        "pickup_date", "pickup_year", "pickup_month", "total_trips", "total_passengers", "total_miles",
-        "avg_trip_distance_miles", "avg_trip_duration_minutes", "avg_speed_mph", "total_revenue",
-        "avg_fare_per_trip", "total_tips", "avg_tip_pct", "credit_card_trips", "cash_trips",
-    ]
-    return mart.select(*cols).orderBy(DAY)
+    return daily_metrics_stream(_source_stream(spark, source_dir), zones, out, ckpt).orderBy(DAY)
 
 
 def streaming_arrivals_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
