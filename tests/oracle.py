@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["yellow_trips_2023", "yellow_trips_2022", "zone_geom"]
+TABLES = ["yellow_trips_2024", "yellow_trips_2023", "yellow_trips_2022", "zone_geom"]
 
 
 def duck(sql: str, source_dir: str) -> pd.DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duck
-from tripmart.plans import analytics, checks, core, fleet, loads
+from tripmart.plans import analytics, builds, checks, core, fleet, loads
 from tripmart.streaming import jobs as streaming
 
 CASES = {
@@ -81,6 +81,8 @@ CASES = {
 
 # Slower jobs checked on the smallest tables only.
 SLOW = {
+    "load_and_build_year": (builds.load_and_build_year, builds.LOAD_AND_BUILD_YEAR_SQL),
+    "keep_newest_versions": (builds.keep_newest_versions, builds.KEEP_NEWEST_VERSIONS_SQL),
     "incremental_fact_by_month": (loads.incremental_fact_by_month, loads.INCREMENTAL_FACT_BY_MONTH_SQL),
     "streaming_ingest_trips": (streaming.streaming_ingest_trips, loads.INGEST_TRIPS_YEAR_SQL),
     "streaming_stage_trips": (streaming.streaming_stage_trips, core.STAGE_TRIPS_SQL),

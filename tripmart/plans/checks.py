@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tripmart.plans.layers_sql import TRIP_LAYERS_SQL
 from tripmart.plans.warehouse import RefreshStopped, TripWarehouse, fact_of, warehouse_for
 from tripmart.schemas import ACCEPTED_BOROUGHS, RAW_TRIP_COLUMNS, TRIP_KEY
 from tripmart.sources.raw import source_scan
+from tripmart.sources.store import Measures
 
 # Declared checks: (model, check, column).  The amount check lists its three columns.
 NOT_NULL_CHECKS = {
@@ -128,43 +130,74 @@ def non_negative_failures() -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def declared_checks(relations: dict[str, DataFrame], fact_models: Sequence[str] = ()) -> DataFrame:
+Spec = tuple[str, str, str, Column]
+
+
+def counted_specs(model: str) -> list[Spec]:
+    """The checks of a model that count failing rows one by one."""
+    specs = not_null_specs(model, NOT_NULL_CHECKS.get(model, []))
+    if model == "fact_trips":
+        specs.append((model, "non_negative", ",".join(AMOUNT_COLUMNS_CHECKED), non_negative_failures()))
+    return specs
+
+
+def spec_measures(specs: Sequence[Spec]) -> Measures:
+    """The failure counts of checks, to be taken while the checked rows are written."""
+    return Measures({f"{model}:{check}:{column}": failures for model, check, column, failures in specs})
+
+
+def measured_report(spark: SparkSession, measures: Measures) -> DataFrame:
+    """Report rows (model, check, column, failures) of the checks measured during a write."""
+    rows = [(*name.split(":"), int(n)) for name, n in measures.values().items()]
+    return spark.createDataFrame(rows, T.StructType(REPORT_SCHEMA.fields[:4]))
+
+
+def with_status(report: DataFrame) -> DataFrame:
+    return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
+
+
+def boroughs_report(dim: DataFrame) -> DataFrame:
+    """The accepted-values check of the zone dimension."""
+    bad_boroughs = check_accepted_values(dim, "borough", ACCEPTED_BOROUGHS)
+    return aggregate_report(bad_boroughs, [("dim_zones", "accepted_values", "borough", F.count(F.lit(1)))])
+
+
+def model_checks(model: str, rows: DataFrame, measures: Measures | None = None) -> DataFrame:
+    """All declared checks of one model; ``measures`` holds those already taken while it was written."""
+    counted = aggregate_report(rows, counted_specs(model)) if measures is None else measured_report(rows.sparkSession, measures)
+    parts = [counted]
+    if model in UNIQUE_CHECKS:
+        parts.append(unique_report(rows, [model], UNIQUE_CHECKS[model]))
+    if model == "dim_zones":
+        parts.append(boroughs_report(rows))
+    return with_status(reduce(DataFrame.unionByName, parts))
+
+
+def declared_checks(
+    relations: dict[str, DataFrame], fact_models: Sequence[str] = (), measures: Measures | None = None
+) -> DataFrame:
     """The 36 declared checks over the given relations, as one report.
 
     Models listed in ``fact_models`` hold exactly the rows of
     ``relations["fact_trips"]``; their checks share the fact's scans: one
     aggregate for every NULL count and the amount check, one grouping for
-    ``trip_id`` uniqueness.
+    ``trip_id`` uniqueness.  If ``measures`` were taken of these rows while the fact
+    was written, they replace the aggregate.
     """
-    fact_specs = []
-    parts = []
-    for model, cols in NOT_NULL_CHECKS.items():
-        if model == "fact_trips" or model in fact_models:
-            fact_specs += not_null_specs(model, cols)
-        else:
-            parts.append(aggregate_report(relations[model], not_null_specs(model, cols)))
-    fact_specs.append(
-        ("fact_trips", "non_negative", ",".join(AMOUNT_COLUMNS_CHECKED), non_negative_failures())
-    )
-    parts.insert(0, aggregate_report(relations["fact_trips"], fact_specs))
+    counted = ["fact_trips", *fact_models]
+    parts = [aggregate_report(relations[m], counted_specs(m)) for m in NOT_NULL_CHECKS if m not in counted]
+    if measures is None:
+        parts.insert(0, aggregate_report(relations["fact_trips"], [spec for m in counted for spec in counted_specs(m)]))
+    else:
+        parts.insert(0, measured_report(relations["fact_trips"].sparkSession, measures))
     shared = [m for m, c in UNIQUE_CHECKS.items() if c == "trip_id" and (m == "fact_trips" or m in fact_models)]
     if shared:
         parts.append(unique_report(relations["fact_trips"], shared, "trip_id"))
     for model, col in UNIQUE_CHECKS.items():
         if model not in shared:
             parts.append(unique_report(relations[model], [model], col))
-    bad_boroughs = check_accepted_values(relations["dim_zones"], "borough", ACCEPTED_BOROUGHS)
-    parts.append(
-        aggregate_report(
-            bad_boroughs, [("dim_zones", "accepted_values", "borough", F.count(F.lit(1)))]
-        )
-    )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
-    )
+    parts.append(boroughs_report(relations["dim_zones"]))
+    return with_status(reduce(DataFrame.unionByName, parts))
 
 
 def refresh_and_check_in(
@@ -175,9 +208,12 @@ def refresh_and_check_in(
     The staged and enriched views hold exactly the rows of the new fact
     (enrichment keeps one row per staged trip, and the fact stores the
     enriched rows), so their checks are evaluated on the stored fact rather
-    than by recomputing the deduplication.
+    than by recomputing the deduplication.  What can be counted row by row is
+    measured while the fact is written.
     """
-    paths = wh.refresh(after_write=after_write)
+    same_rows = ["stage_trips", "enrich_trips"]
+    measures = spec_measures([spec for m in ["fact_trips", *same_rows] for spec in counted_specs(m)])
+    paths = wh.refresh(after_write=after_write, measures=measures)
     spark = wh.spark
     relations = {
         "fact_trips": wh.read_fact(paths["fact_trips"]),
@@ -186,7 +222,7 @@ def refresh_and_check_in(
         "daily_metrics": wh.read_stored("daily_metrics", paths["daily_metrics"]),
         "zone_performance": wh.read_stored("zone_performance", paths["zone_performance"]),
     }
-    report = declared_checks(relations, fact_models=["stage_trips", "enrich_trips"])
+    report = declared_checks(relations, fact_models=same_rows, measures=measures)
     rows = report.collect()
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 

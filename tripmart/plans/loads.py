@@ -36,6 +36,16 @@ def ensure_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
 
+def register_table(df: DataFrame, name: str, path: str) -> None:
+    """Give a stored version a name in the catalog; a table of that name moves to it in one step."""
+    catalog = df.sparkSession.catalog
+    if catalog.tableExists(name):
+        df.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        catalog.refreshTable(name)
+    else:
+        catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+
+
 def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     """A day-partitioned raw trip table, its 19 loaded columns in load order."""
     return spark.read.schema(RAW_TRIPS_STORED_SCHEMA).parquet(path).select(*RAW_TRIP_COLUMNS)
@@ -53,6 +63,7 @@ def ingest_trips_year_in(wh: TripWarehouse, year: int) -> DataFrame:
     path = wh.store.version_path("raw_trips", run_id)
     write_day_partitioned(raw_trips(wh.spark, wh.source_dir, year), path, "pickup_datetime", RAW_DAY, mode="errorifexists")
     wh.store.publish({"raw_trips": path}, run_id)
+    register_table(wh.spark.read.schema(RAW_TRIPS_STORED_SCHEMA).parquet(path), "tripmart_raw.trips", path)
     return read_raw_trips(wh.spark, path)
 
 
@@ -61,11 +72,17 @@ def ingest_trips_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_trips_year_in(warehouse_for(spark, source_dir), 2023)
 
 
+def ingest_zones_in(wh: TripWarehouse) -> DataFrame:
+    """Copy the zone lookup, duplicates kept, into the raw zones table, replacing it whole."""
+    ensure_namespace(wh.spark, "tripmart_raw", f"{wh.root}/raw")
+    zones = wh.replace_table(raw_zones(wh.spark, wh.source_dir), "raw_zones")
+    register_table(zones, "tripmart_raw.taxi_zones", wh.store.current_path("raw_zones"))
+    return zones
+
+
 def ingest_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy zone id, name and borough into the raw zones table, duplicates kept, replaced whole."""
-    wh = warehouse_for(spark, source_dir)
-    ensure_namespace(spark, "tripmart_raw", f"{wh.root}/raw")
-    return wh.replace_table(raw_zones(spark, source_dir), "raw_zones")
+    return ingest_zones_in(warehouse_for(spark, source_dir))
 
 
 def load_days(spark: SparkSession, source: DataFrame, dest: str) -> None:

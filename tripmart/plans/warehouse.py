@@ -22,7 +22,7 @@ from tripmart.plans import models
 from tripmart.schemas import FACT_COLUMNS
 from tripmart.session import configure, shared_dir
 from tripmart.sources.raw import raw_trips, raw_zones
-from tripmart.sources.store import TableStore, new_run_id
+from tripmart.sources.store import Measures, TableStore, new_run_id
 
 _STRING = T.StringType()
 _LONG = T.LongType()
@@ -121,25 +121,28 @@ class TripWarehouse:
             _VERSION_FRAMES[key] = df
         return df
 
-    def write_fact(self, enriched: DataFrame, run_id: str) -> str:
+    def write_fact(self, enriched: DataFrame, run_id: str, measures: Measures | None = None) -> str:
         return self.store.write(
             models.fact_trips(enriched),
             "fact_trips",
             run_id,
             partition_by=FACT_PARTITION,
             cluster_by=FACT_CLUSTER,
+            measures=measures,
         )
 
     def refresh(
         self,
         after_write: Callable[[str, str], None] | None = None,
         views: bool = True,
+        measures: Measures | None = None,
     ) -> dict[str, str]:
         """Rebuild fact, dimension and both marts, then publish them together.
 
         ``after_write(name, path)`` is called after each table is written
         (progress reporting); if it raises, nothing of this run is published.
-        Staged and enriched trips are exposed as temporary views.
+        Staged and enriched trips are exposed as temporary views.  ``measures``
+        are taken of the fact's rows while they are written.
         """
         run_id = new_run_id()
         zones = self.staged_zones()
@@ -154,7 +157,7 @@ class TripWarehouse:
             if after_write is not None:
                 after_write(name, path)
 
-        done("fact_trips", self.write_fact(self.enriched_trips(), run_id))
+        done("fact_trips", self.write_fact(self.enriched_trips(), run_id, measures))
         dim = models.dim_zones(zones)
         done("dim_zones", self.store.write(dim, "dim_zones", run_id))
         fact = self.read_fact(paths["fact_trips"])

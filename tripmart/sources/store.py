@@ -21,7 +21,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,24 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+class Measures:
+    """Aggregates that are taken of a table's rows while these are written."""
+
+    def __init__(self, columns: Mapping[str, Column]):
+        self.columns = dict(columns)
+        self.observation = Observation()
+
+    def values(self) -> dict[str, int]:
+        """The aggregates by name, once the table is written."""
+        return self.observation.get
+
+
+def measured(df: DataFrame, measures: Measures | None) -> DataFrame:
+    if measures is None or not measures.columns:
+        return df
+    return df.observe(measures.observation, *(c.alias(name) for name, c in measures.columns.items()))
+
+
 def write_day_partitioned(
     df: DataFrame,
     path: str,
@@ -88,6 +106,7 @@ def write_partitioned_clustered(
     cluster_cols: Sequence[str],
     mode: str = "errorifexists",
     dynamic: bool = False,
+    measures: Measures | None = None,
 ) -> None:
     """Store rows partitioned by ``partition_col`` and sorted by ``cluster_cols`` inside.
 
@@ -96,7 +115,8 @@ def write_partitioned_clustered(
     sorted within each task, so every file is ordered by the clustering
     columns and readers filtering on them skip row groups by statistics.
     """
-    out = df.hint("rebalance", partition_col).sortWithinPartitions(
+    # Measured after the shuffle, in the tasks that write, so that rows of tasks that run again count once.
+    out = measured(df.hint("rebalance", partition_col), measures).sortWithinPartitions(
         F.col(partition_col), *[F.col(c) for c in cluster_cols]
     )
     writer = out.write.mode(mode).partitionBy(partition_col)
@@ -129,13 +149,14 @@ class TableStore:
         run_id: str,
         partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
+        measures: Measures | None = None,
     ) -> str:
         """Write ``df`` as a new, unpublished version of table ``name``; returns its folder."""
         path = self.version_path(name, run_id)
         if partition_by is None:
-            df.write.mode("errorifexists").parquet(path)
+            measured(df, measures).write.mode("errorifexists").parquet(path)
         else:
-            write_partitioned_clustered(df, path, partition_by, cluster_by, mode="errorifexists")
+            write_partitioned_clustered(df, path, partition_by, cluster_by, measures=measures)
         self._made.add(path)
         return path
 
