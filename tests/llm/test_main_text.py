@@ -1,5 +1,7 @@
 """Main texts of made-up pages with the usual surroundings."""
 
+import timeit
+
 from tripmart.llm.main_text import main_text, with_main_text
 
 LONG = "The first sentence has some length, a comma, and an end."
@@ -48,6 +50,36 @@ def test_attribute_values_are_not_attributes():
     assert main_text(html) == "All hidden costs count."
 
 
+def test_pages_inside_a_form():
+    search = "<form><p>Search, find, look for anything here</p></form>"
+    assert main_text(page(f"<form id=aspnetForm><nav>Menu</nav><article><p>{LONG}</p></article>{search}</form>")) == LONG
+    assert main_text(page(f"<form>{search}<div><p>{LONG}</p><p>{LONG}</p></div></form>")).endswith(f"{LONG} {LONG}")
+
+
+def test_an_article_ends_an_open_header():
+    assert main_text(page(f"<header><h1>Site</h1><nav><a href=/>Home</a><main><p>{LONG}</p></main>")) == LONG
+    assert main_text(page(f"<article><header><h1>Title</h1></header><p>{LONG}</p></article>")) == LONG
+
+
+def test_class_names_about_a_subject_are_kept():
+    html = f"<article><p class='social-history'>{LONG}</p><p class=ad-slot>Buy</p><div class='share-buttons'>Tell</div><p id='searchAndRescue'>Saved.</p></article>"
+    assert main_text(page(html)) == f"{LONG} Saved."
+
+
+def test_a_closing_section_with_some_links_stays():
+    end = "<div><p>More is told in <a href=/r>the long report</a> of May.</p></div>"
+    html = page(f"<div id=x><div><p>{LONG}</p><p>{LONG}</p></div>{end}<div><a href=/a>Home</a> <a href=/b>News</a></div></div>")
+    assert main_text(html) == f"{LONG} {LONG} More is told in the long report of May."
+
+
+def test_time_grows_with_the_page_not_with_its_depth():
+    def seconds(n):
+        html = f"<div>{LONG}" * n + "</i>" * n
+        return min(timeit.repeat(lambda: main_text(html), number=1, repeat=3))
+
+    assert seconds(16_000) < 16 * seconds(2000)
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<p>", "<", "plain, text", "<script>x", "a <b", "<p title='x>y'>z, z</p>", "</p></div>")] == [
         "", "", "", "<", "plain, text", "", "a", "z, z", ""]

@@ -3,20 +3,21 @@
 Every paragraph earns points for its length and commas and passes them to its ancestors,
 the nearer the more; so does text that stands directly in a section. An element's points are
 discounted by the share of its text that stands in links. The best element is kept, with all
-that stands beside it and doesn't mostly consist of links, however short; if it lies in an
-article or main element, that element is kept whole.
+that stands beside it and doesn't consist of links for the most part, however short; if it
+lies in an article or main element, that element is kept whole.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments never count; they are known by their tag, role, class or id. A class or id doesn't
-tell against an element that holds an article or most of the page's points, since layouts
-name wrappers after what stands beside the article. Character
-references are decoded, white space inside a block becomes one space, and blocks are
+comments never count; they are known by their tag, role, class or id. Being a form or a class or
+id doesn't tell against an element that holds an article or most of the page's points, since layouts
+name wrappers after what stands beside the article, and some put the whole page into a form. A
+class name tells something only if all its words are about the layout. Character references are decoded, white space inside a block becomes one space, and blocks are
 joined by one space in page order. Null and empty pages have an empty text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -34,7 +35,7 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 #: Elements that a new one of the same kind ends, and those that keep it from doing so.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = {"ul", "ol", "dl", "table"}
-_UNWANTED_TAGS = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
+_UNWANTED_TAGS = {"nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "head"}
 #: Words in a role, class or id that tell what isn't the article.
 _UNWANTED_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -43,36 +44,52 @@ _UNWANTED_NAMES = {
     "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget",
 }
+#: Words that may stand beside them in a class or id without making it the name of a subject.
+_LAYOUT_NAMES = {
+    "area", "article", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "col", "column", "container",
+    "content", "entry", "form", "global", "group", "icons", "inner", "item", "items", "left", "link", "links", "list", "main",
+    "outer", "page", "panel", "post", "posts", "primary", "right", "row", "secondary", "section", "signup", "site", "slot",
+    "text", "thread", "top", "unit", "wrap", "wrapper",
+}
 #: Those of reader comments, which can be longer than the article and have article elements of their own.
 _READER_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 _KEPT_WHOLE = {"article", "main"}
 _NEVER_UNWANTED = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "dd"}
 _SECTIONS = {"html", "article", "main", "section", "div"}
+#: What an article can't lie in: if one begins there, the end tag was forgotten.
+_BEFORE_ARTICLES = {"header", "nav"}
 #: From this share of link text on, what stands beside the best element isn't part of the article.
-_LINKED = 1 / 4
+_LINKED = 2 / 3
 
 
 class Element:
-    __slots__ = ("tag", "parent", "start", "end", "points", "held", "unwanted", "names", "whole", "length", "linked", "block", "bare", "bare_linked", "commas")
+    __slots__ = ("tag", "parent", "start", "end", "points", "held", "unwanted", "names", "whole", "length", "linked", "block", "bare", "bare_linked", "commas", "all_commas", "in_link")
 
     def __init__(self, tag: str, parent: Element | None, start: int, unwanted: bool = False, names: frozenset = frozenset(), whole: bool = False):
         self.tag, self.parent, self.start, self.unwanted, self.names, self.whole = tag, parent, start, unwanted, names, whole
         self.end, self.points, self.held, self.length, self.linked = -1, 0.0, 0.0, 0, 0
         #: The element that text in this one directly belongs to, and what it has of such text.
         self.block = parent.block if parent is not None and tag in _INLINE else self
-        self.bare, self.bare_linked, self.commas = 0, 0, 0
+        self.bare, self.bare_linked, self.commas, self.all_commas = 0, 0, 0, 0
+        self.in_link = tag == "a" or parent is not None and parent.in_link
+
+
+def _telling(name: str) -> set[str]:
+    """Words of a class or id that tell what isn't the article; none if another word names a subject."""
+    words = {word.lower() for word in _NAME.findall(name) if not word.isdigit()}
+    return words & _UNWANTED_NAMES if words <= _UNWANTED_NAMES | _LAYOUT_NAMES else set()
 
 
 def _described(tag: str, attributes: str) -> tuple[bool, frozenset, bool]:
     """Whether an element isn't part of the article, names in its class and id that hint at it, and whether it is an article."""
-    names, unwanted, whole = set(), False, tag in _KEPT_WHOLE
+    names, unwanted, whole = {tag} & {"form"}, False, tag in _KEPT_WHOLE
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return True, frozenset(), False
         if name in ("class", "id", "role"):
-            found = {word.lower() for word in _NAME.findall(value)} & _UNWANTED_NAMES
+            found = set().union(*map(_telling, value.split()))
             if name == "role":
                 unwanted |= tag not in _NEVER_UNWANTED and bool(found)
                 whole |= value in _KEPT_WHOLE
@@ -87,7 +104,16 @@ def tree(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
     An element covers the pieces from its start up to its end.
     """
     root = Element("html", None, 0)
-    elements, pieces, at, position = [root], [], root, 0
+    elements, pieces, at, position, opened = [root], [], root, 0, Counter()
+
+    def closed(element: Element) -> Element:
+        """Ends the open elements up to this one; gives the one around it."""
+        last = at
+        while last is not element.parent:
+            opened[last.tag] -= 1
+            last.end, last = len(pieces), last.parent
+        return last
+
     while (found := _TAG.search(html, position)) is not None:
         if found.start() > position:
             pieces.append((html[position : found.start()], at))
@@ -96,12 +122,11 @@ def tree(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
             continue
         tag = found[2].lower()
         if found[1]:
-            above = at
-            while above is not None and above.tag != tag:
-                above = above.parent
-            if above is not None and above.parent is not None:
-                while at is not above.parent:
-                    at.end, at = len(pieces), at.parent
+            if opened[tag]:
+                above = at
+                while above.tag != tag:
+                    above = above.parent
+                at = closed(above)
             if tag not in _INLINE:
                 pieces.append((" ", at))
         elif tag in _RAW:
@@ -110,19 +135,22 @@ def tree(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
         else:
             if tag not in _INLINE:
                 ends = _ENDS.get(tag, set()) if tag in _ENDS else {"p"} if tag not in _VOID or tag == "hr" else set()
-                above = at
+                above = at if any(opened[x] for x in ends) else root
                 while above.parent is not None and above.tag not in ends and above.tag not in _HOLDS and (above.tag in _INLINE or tag in _ENDS):
                     above = above.parent
                 if above.tag in ends and above.parent is not None:
-                    while at is not above.parent:
-                        at.end, at = len(pieces), at.parent
+                    at = closed(above)
+                if tag in _KEPT_WHOLE and not any(opened[x] for x in _KEPT_WHOLE):
+                    while any(opened[x] for x in _BEFORE_ARTICLES):
+                        at = closed(at)
                 pieces.append((" ", at))
             if tag in ("html", "body") or tag in _VOID:
                 continue
-            unwanted, names, whole = _described(tag, found[3]) if found[3] else (False, frozenset(), tag in _KEPT_WHOLE)
+            unwanted, names, whole = _described(tag, found[3]) if found[3] or tag == "form" else (False, frozenset(), tag in _KEPT_WHOLE)
             unwanted |= tag in _UNWANTED_TAGS or at.unwanted
             at = Element(tag, at, len(pieces), unwanted, names, whole and not unwanted)
             elements.append(at)
+            opened[tag] += 1
     if position < len(html):
         pieces.append((html[position:], at))
     while at is not None:
@@ -135,38 +163,35 @@ def _commas(text: str) -> int:
 
 
 def _weigh(elements: list[Element], pieces: list[tuple[str, Element]]) -> None:
-    """Sets the elements' lengths and points, without what is unwanted."""
+    """Sets the elements' lengths and points, without what is unwanted, from the innermost ones outwards."""
     for element in elements:
         element.points, element.held, element.length, element.linked = 0.0, 0.0, 0, 0
-        element.bare, element.bare_linked, element.commas = 0, 0, 0
+        element.bare, element.bare_linked, element.commas, element.all_commas = 0, 0, 0, 0
     for text, holder in pieces:
         size = len(text.strip())
         if size and not holder.unwanted:
-            linked, above = False, holder
-            while above is not None:
-                linked |= above.tag == "a"
-                above.length += size
-                above.linked += size * linked
-                above = above.parent
-            block = holder.block
+            block, commas = holder.block, _commas(text)
+            holder.length += size
+            holder.all_commas += commas
             block.bare += size
-            block.bare_linked += size * linked
-            block.commas += _commas(text)
-    for element in elements:
-        if element.unwanted or not element.length:
-            continue
-        if element.tag in _PARAGRAPHS:
-            commas = sum(_commas(text) for text, _ in pieces[element.start : element.end])
-            points, above = 1 + commas + min(element.length / 100, 3), element.parent
-        elif element.tag in _SECTIONS and element.bare_linked < element.bare * _LINKED:
-            points, above = element.commas + min(element.bare / 100, 3), element
-        else:
-            continue
-        share = 1.0
-        while above is not None:
-            above.points += points * share
-            above.held += points
-            share, above = share / 2, above.parent
+            block.bare_linked += size * holder.in_link
+            block.commas += commas
+    for element in reversed(elements):
+        above, points = element.parent, 0.0
+        if element.tag == "a":
+            element.linked = element.length
+        if element.length and element.tag in _PARAGRAPHS:
+            points = 1 + element.all_commas + min(element.length / 100, 3)
+        elif element.length and element.tag in _SECTIONS and element.bare_linked < element.bare * _LINKED:
+            own = element.commas + min(element.bare / 100, 3)
+            element.points += own
+            element.held += own
+        if above is not None:
+            above.length += element.length
+            above.linked += element.linked
+            above.all_commas += element.all_commas
+            above.points += points + element.points / 2
+            above.held += points + element.held
 
 
 def _reject_by_name(elements: list[Element]) -> None:
