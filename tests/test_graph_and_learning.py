@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -121,12 +122,25 @@ def test_classifier_reports_held_out_accuracy(spark, sf_small):
     assert 0.0 <= report["test"]["auc"] <= 1.0
 
 
-def test_kmeans_assigns_each_zone_to_its_nearest_centre(spark, sf_small):
-    fact = fact_of(spark, sf_small)
-    clusters = modeling.zone_kmeans_profiles_of(fact, k=4)
-    profiles = modeling.zone_profiles(fact)
-    assert clusters.count() == profiles.count() == fact.select("pickup_location_id").distinct().count()
-    assert clusters.select(F.countDistinct("cluster")).first()[0] <= 4
+def test_kmeans_finds_zones_with_alike_profiles(spark):
+    # Made-up zones of three kinds, busy and quiet ones: mornings or evenings, short or long trips.
+    kinds, rng, rows = [(8, 1.5), (8, 12.0), (19, 1.5)], random.Random(1), []
+    for zone in range(24):
+        hour, miles = kinds[zone % 3]
+        for _ in range(400 if zone < 12 else 60):
+            rows.append((str(zone), int(rng.gauss(hour, 2)) % 24, miles * rng.uniform(0.5, 1.5)))
+    rows.append(("stray", 3, 200_000.0))
+    fact = spark.createDataFrame(rows, "pickup_location_id string, pickup_hour int, trip_distance double")
+    found = {r["zone_id"]: r["cluster"] for r in modeling.zone_kmeans_profiles_of(fact, k=3).collect()}
+    assert len(found) == 25
+    groups = [{found[str(zone)] for zone in range(kind, 24, 3)} for kind in range(3)]
+    assert [len(g) for g in groups] == [1, 1, 1] and len(set().union(*groups)) == 3
+
+
+def test_kmeans_spreads_the_given_zones_over_clusters(spark, sf_small):
+    found = modeling.zone_kmeans_profiles_of(fact_of(spark, sf_small))
+    sizes = [r["n"] for r in found.groupBy("cluster").agg(F.sum("trips").alias("n")).collect()]
+    assert len(sizes) == 6 and max(sizes) < 0.6 * sum(sizes)
 
 
 def test_forecast_covers_every_borough_for_a_week(spark, sf_small):
