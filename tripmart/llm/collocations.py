@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.mapped_arrays import SortedParts, save_sorted
-from tripmart.llm.words import FOLDED, hashed_words, mixed, ragged, slices, span_hashes, text_bytes
+from tripmart.llm.words import hashed_words, mixed, ragged, slices, span_hashes, text_bytes
 from tripmart.session import shared_dir
 
 #: Frequent phrases for each stored array.
@@ -163,10 +163,9 @@ def with_extensions(phrases: DataFrame, longer: DataFrame) -> DataFrame:
 def lowest_cut(a: Column, n: Column, heads: Column, tails: Column) -> Column:
     """(score, k, l, r) of the cut with the lowest score, after k words; exact beyond 64 bits."""
     exact = lambda x: x.cast("decimal(38,0)")
-    part = lambda x, k: F.element_at(x, k)
 
     def scored(l: Column, k: Column) -> Column:
-        r = part(tails, k + 1)
+        r = F.element_at(tails, k + 1)
         times = exact(F.lit(1000)) * exact(a) * exact(n)
         product = exact(l) * exact(r)
         score = ((times - times % product) / product).cast("bigint")
