@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import sum_exact
 from tripmart.operators.relational import BROADCAST_ROW_LIMIT
 from tripmart.plans import models
-from tripmart.plans.checks import NOT_NULL_CHECKS, REPORT_SCHEMA, UNIQUE_CHECKS, counted_specs, model_checks, spec_measures
+from tripmart.plans.checks import REPORT_SCHEMA, UNIQUE_CHECKS, counted_specs, model_checks, spec_measures
 from tripmart.plans.layers_sql import trip_layers_sql_for
 from tripmart.plans.loads import ensure_namespace, ingest_trips_year_in, ingest_zones_in, register_table
 from tripmart.plans.warehouse import FACT_CLUSTER, FACT_PARTITION, TripWarehouse, warehouse_for
