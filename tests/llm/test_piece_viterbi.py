@@ -1,7 +1,9 @@
-"""Segmentations against a plain Viterbi search, exact round trips, and the library's own decoding."""
+"""Ids against the model's own encoder and a plain Viterbi search, and exact round trips."""
 
 import os
+import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -15,28 +17,55 @@ def model():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def plain(text, sp):
-    """Highest sum of scores over all segmentations."""
-    data = (" " + text).encode()
-    pieces = {sp.id_to_piece(i).replace("▁", " ").encode(): sp.get_score(i) for i in range(259, sp.get_piece_size())}
+def plain(text, pieces):
+    """Highest sum of scores over all segmentations, with pieces of these scores."""
+    data = text.encode()
     best = [0.0] + [-1e300] * len(data)
     for end in range(1, len(data) + 1):
         best[end] = max([best[end - 1] - 1e7, *(best[a] + pieces[data[a:end]] for a in range(max(0, end - 48), end) if data[a:end] in pieces)])
     return best[-1]
 
 
-def test_highest_score_and_exact_round_trip(model):
+def made_up_texts(seed, longest):
+    """Random texts over small alphabets, where many merges compete."""
+    rng = random.Random(seed)
+    for alphabet in ("ab", "aeth ", "x ", "=-_ *#\n\t", "abcdefghijklmnopqrstuvwxyz", "éèλμ в漢字🎉 "):
+        for _ in range(100):
+            yield "".join(rng.choice(alphabet) for _ in range(rng.randint(1, longest)))
+
+
+def test_ids_equal_the_encoder_of_the_model(model):
     from sentencepiece import SentencePieceProcessor
 
     sp, pieces = SentencePieceProcessor(model_file=model), load_pieces(model)
-    ids = encode(pa.array(TEXTS), pieces)
-    assert decode(ids, pieces).to_pylist() == TEXTS
-    for text, own in zip(TEXTS, ids.to_pylist()):
-        if text:
-            assert sum(-1e7 if sp.is_byte(i) else sp.get_score(i) for i in own) == plain(text, sp)
-            assert sp.decode(own).lstrip(" ") == text.lstrip(" ")
-        else:
-            assert own == (None if text is None else [])
+    texts = TEXTS + list(made_up_texts(1, 50))
+    ids = encode(pa.array(texts), pieces)
+    assert decode(ids, pieces).to_pylist() == texts
+    # The encoder takes a blank sign in the text for a space, which would lose it.
+    found = [own for own, t in zip(ids.to_pylist(), texts) if "▁" not in (t or "")]
+    assert found == [None if t is None else sp.encode(t) for t in texts if "▁" not in (t or "")]
+
+
+def test_long_words_are_joined_from_windows(model):
+    from sentencepiece import SentencePieceProcessor
+
+    sp, pieces = SentencePieceProcessor(model_file=model), load_pieces(model)
+    rng = random.Random(2)
+    texts = ["".join(rng.choice(letters) for _ in range(n)) for n in (385, 1000, 5000) for letters in ("etaoin", "ab", "漢字的一é", "x")]
+    texts += ["x" * 200_000, "=-" * 3000, " " * 3000 + "b", "one word " + "y" * 5000 + " and more", "🎉" * 3000]
+    assert encode(pa.array(texts), pieces).to_pylist() == [sp.encode(t) for t in texts]
+
+
+def test_scores_that_are_log_probabilities(model):
+    """The best sum counts where scores aren't ranks of merges; the scores are made up for the test."""
+    pieces = load_pieces(model)
+    scores = -np.random.default_rng(3).uniform(1, 20, len(pieces.scores))
+    data = pieces.data.tobytes()
+    texts = {data[pieces.offsets[i] : pieces.offsets[i + 1]]: s for i, s in zip(pieces.ids, scores)}
+    by_id = dict(zip(pieces.ids.tolist(), scores))
+    found = [t for t in [*TEXTS, *made_up_texts(4, 30)] if t]
+    for text, own in zip(found, encode(pa.array(found), pieces._replace(scores=scores, merges=None)).to_pylist()):
+        assert sum(by_id.get(i, -1e7) for i in own) == pytest.approx(plain(" " + text, texts))
 
 
 def test_documents(spark, sf_small, model):

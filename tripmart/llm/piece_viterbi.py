@@ -7,6 +7,14 @@ the best score and the length of the piece that reaches it. The result is the
 segmentation with the highest sum of piece scores; of equal ones, the one that ends with
 the longer piece. Characters without a piece become byte pieces.
 
+In a vocabulary learned by merging pairs, scores only rank the merges. There the search
+takes a piece only where the merge order keeps it apart from the piece before it. One
+segmentation is left then: the one that merging gives, and the model's own encoder. Only
+a blank sign (U+2581) in a text differs: it becomes byte pieces here, so that it isn't lost.
+
+Long words without white space are cut into overlapping windows, which advance together
+like other words. Windows that have a piece in common, at the same place, are joined there.
+
 The model must not normalise texts and must put a blank before each, as byte-fallback
 models do. Decoding then gives back every text exactly. Empty texts have no ids; null
 stays null.
@@ -29,6 +37,22 @@ _BLANK = "▁"
 #: Cost of a byte piece, beyond that of any usual piece.
 _BYTE_SCORE = -1e7
 _FILTER_BITS = 20
+#: Bytes from one window of a long word to the next, and bytes that two windows share.
+_WINDOW, _SHARED = 256, 128
+
+
+class Merges(NamedTuple):
+    """How a vocabulary's pieces come from merging pairs.
+
+    `rank`, `left` and `right` hold each id's last merge; the rank is -1 for what isn't merged.
+    `pairs` are the sorted keys of pairs of ids that can merge, and `pair_ranks` their ranks.
+    """
+
+    rank: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    pairs: np.ndarray
+    pair_ranks: np.ndarray
 
 
 class Pieces(NamedTuple):
@@ -42,6 +66,58 @@ class Pieces(NamedTuple):
     byte_ids: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    merges: Merges | None
+
+
+def last_merge(text: str, ranks: dict[str, float]) -> list[str]:
+    """The two parts that merging pairs joins last to make the text; others if it can't be made."""
+    parts = list(text)
+    while len(parts) > 2:
+        found = [ranks.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+        k = found.index(min(found))
+        if found[k] == np.inf:
+            break
+        parts[k : k + 2] = [parts[k] + parts[k + 1]]
+    return parts
+
+
+def load_merges(texts: dict[str, int], scores: dict[str, float], size: int) -> Merges:
+    """Merges of a vocabulary whose pieces have these ids and scores; `size` counts all ids."""
+    ranks = {text: -score for text, score in scores.items() if len(text) > 1}
+    rank, left, right = np.full(size, -1, np.int64), np.arange(size), np.arange(size)
+    pairs = {}
+    for text, order in ranks.items():
+        i, parts = texts[text], last_merge(text, ranks)
+        if len(parts) == 2 and parts[0] in texts and parts[1] in texts:
+            rank[i], left[i], right[i] = order, texts[parts[0]], texts[parts[1]]
+        for k in range(1, len(text)):
+            if text[:k] in texts and text[k:] in texts:
+                pairs[texts[text[:k]] << 32 | texts[text[k:]]] = order
+    keys = np.array(sorted(pairs), np.int64)
+    return Merges(rank, left, right, keys, np.array([pairs[k] for k in keys.tolist()], np.int64))
+
+
+def stay_apart(before: np.ndarray, after: np.ndarray, merges: Merges) -> np.ndarray:
+    """Whether merging leaves each piece `before` and the piece `after` it as they are.
+
+    Merges are undone from the last one back. If what then meets could have merged before
+    the merge that was undone, the two pieces wouldn't have come about. Of equal merges, the
+    one further left comes first.
+    """
+    apart, at = np.ones(len(before), bool), np.arange(len(before))
+    limit = np.full(len(before), np.iinfo(np.int64).max)
+    while len(at):
+        key = before.astype(np.int64) << 32 | after
+        found = np.minimum(np.searchsorted(merges.pairs, key), len(merges.pairs) - 1)
+        crossed = (merges.pairs[found] == key) & (merges.pair_ranks[found] < limit)
+        apart[at[crossed]] = False
+        first, second = merges.rank[before], merges.rank[after]
+        undo_first = first > second
+        limit = np.where(undo_first, first, second + 1)
+        before, after = np.where(undo_first, merges.right[before], before), np.where(undo_first, after, merges.left[after])
+        going = ~crossed & (np.maximum(first, second) >= 0)
+        at, before, after, limit = at[going], before[going], after[going], limit[going]
+    return apart
 
 
 def load_pieces(model_file: str) -> Pieces:
@@ -67,8 +143,14 @@ def load_pieces(model_file: str) -> Pieces:
     order = np.argsort(keys)
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[keys >> np.uint64(64 - _FILTER_BITS)] = True
-    scores = np.array([model.get_score(i) for i in usual])[order]
-    return Pieces(keys[order], ids[order], scores, maybe, np.unique(np.diff(offsets)[ids])[::-1], byte_ids, data, offsets)
+    scores = np.array([model.get_score(i) for i in usual])
+    merges = None
+    if np.array_equal(scores, np.round(scores)):  # Ranks of merges; log probabilities aren't whole numbers.
+        names = [texts[i].decode() for i in usual]
+        merges = load_merges(dict(zip(names, usual)), dict(zip(names, scores.tolist())), len(texts))
+        scores = np.zeros(len(scores))
+    lengths = np.unique(np.diff(offsets)[ids])[::-1]
+    return Pieces(keys[order], ids[order], scores[order], maybe, lengths, byte_ids, data, offsets, merges)
 
 
 def best_segmentation(words: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -92,11 +174,21 @@ def best_segmentation(words: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np
     scores[-1, :, 1:], ids[-1, :, 1:] = _BYTE_SCORE, pieces.byte_ids[words]
     steps = np.array([*lengths, 1])
     best, back = np.zeros((size + 1, n)), np.zeros((size + 1, n), np.int64)
+    last, every = np.full((size + 1, n), -1), np.arange(n)
     for end in range(1, size + 1):
         usable = np.flatnonzero(steps <= end)
         totals = best[end - steps[usable]] + scores[usable, :, end]
+        if pieces.merges is not None:
+            kind, row = np.nonzero(scores[usable, :, end] > _BYTE_SCORE)
+            before = last[end - steps[usable[kind]], row]
+            # Merging gives some piece here, so one without a rival needs no look.
+            unsure = (before >= 0) & (np.bincount(row, minlength=n)[row] > 1)
+            kind, row, before = kind[unsure], row[unsure], before[unsure]
+            apart = stay_apart(before, ids[usable[kind], row, end], pieces.merges)
+            totals[kind[~apart], row[~apart]] = -np.inf
         back[end] = usable[totals.argmax(0)]
         best[end] = totals.max(0)
+        last[end] = ids[back[end], every, end]
     chosen = np.full((n, size), -1, np.int32)
     at, rows = np.full(n, size), np.arange(n)
     while len(rows):
@@ -108,6 +200,48 @@ def best_segmentation(words: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np
     return chosen[used], used.sum(1)
 
 
+def long_segmentation(word: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """Ids of one long word, from overlapping windows that are joined at a piece they have in common.
+
+    Pieces that merging keeps apart in a window do so in the whole word, so the joined ids
+    are those of the whole word. Without a common piece, as in a repeated character, the next
+    window starts where a piece of this one ends.
+    """
+    size, text, known = _WINDOW + _SHARED, word.tobytes(), {}
+    inner = (word & 0xC0) == 0x80  # Bytes within a character.
+    grid = np.arange(0, len(word), _WINDOW)
+    for _ in range(3):
+        grid = grid + inner[np.minimum(grid, len(word) - 1)]
+    full = grid[grid + size <= len(word)]
+    for some in np.split(full, range(most := 100_000 // size, len(full), most)):
+        ids, n = best_segmentation(word[some[:, None] + np.arange(size)], pieces)
+        known.update(zip((text[a : a + size] for a in some.tolist()), np.split(ids, np.cumsum(n)[:-1])))
+
+    def window(start: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pieces of the window at `start` begin, and their ids."""
+        own = text[start : start + size]
+        if own not in known:
+            known[own] = best_segmentation(np.frombuffer(own, np.uint8)[None], pieces)[0]
+        ids = known[own]
+        lengths = pieces.offsets[ids + 1] - pieces.offsets[ids]
+        return start + np.cumsum(lengths) - lengths, ids
+
+    found, start, (begins, ids) = [], 0, window(0)
+    while start + size < len(word):
+        after = int(grid[np.searchsorted(grid, start + _SHARED, side="right")])
+        for start in (after, *begins[begins > after].tolist()):
+            next_begins, next_ids = window(start)
+            common = np.intersect1d(begins << 32 | ids, next_begins << 32 | next_ids)
+            if len(common):
+                break
+        else:
+            return best_segmentation(word[None], pieces)[0]
+        at = common[0] >> 32
+        found.append(ids[begins < at])
+        begins, ids = next_begins[next_begins >= at], next_ids[next_begins >= at]
+    return np.concatenate([*found, ids])
+
+
 def encode(texts: pa.Array, pieces: Pieces) -> pa.Array:
     """Lists of piece ids, one for each text."""
     texts = texts.cast(pa.large_string())
@@ -134,8 +268,14 @@ def encode(texts: pa.Array, pieces: Pieces) -> pa.Array:
         by_length = np.argsort(length, kind="stable")
         for group in np.split(by_length, np.flatnonzero(np.diff(length[by_length])) + 1) if len(first) else []:
             size = int(length[group[0]])
-            for some in np.split(group, range(most := max(1, 100_000 // size), len(group), most)):
-                found, n = best_segmentation(part[begin[first[some]][:, None] + np.arange(size)], pieces)
+            long = pieces.merges is not None and size > 2 * _WINDOW
+            for some in np.split(group, range(most := 1 if long else max(1, 100_000 // size), len(group), most)):
+                words = part[begin[first[some]][:, None] + np.arange(size)]
+                if long:
+                    found = long_segmentation(words[0], pieces)
+                    n = np.array([len(found)])
+                else:
+                    found, n = best_segmentation(words, pieces)
                 ids.append(found)
                 starts[some], counts[some] = total + np.cumsum(n) - n, n
                 total += len(found)
