@@ -58,6 +58,7 @@ CASES = {
     "fare_component_gaps": (fleet.fare_component_gaps, fleet.FARE_COMPONENT_GAPS_SQL),
     "next_pickup_wait": (fleet.next_pickup_wait, fleet.NEXT_PICKUP_WAIT_SQL),
     "peak_trips_in_progress": (fleet.peak_trips_in_progress, fleet.PEAK_TRIPS_IN_PROGRESS_SQL),
+    "implausible_trips": (fleet.implausible_trips, fleet.IMPLAUSIBLE_TRIPS_SQL),
     "refresh_and_check": (checks.refresh_and_check, checks.REFRESH_AND_CHECK_SQL),
     "refresh_restart_after_stop": (checks.refresh_restart_after_stop, checks.REFRESH_RESTART_AFTER_STOP_SQL),
     "duplicate_zone_ids": (checks.duplicate_zone_ids, checks.DUPLICATE_ZONE_IDS_SQL),

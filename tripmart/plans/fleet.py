@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import exact_decimal, sum_rounded
+from tripmart.functions import exact_decimal, sum_exact, sum_rounded
 from tripmart.plans.layers_sql import TRIP_LAYERS_SQL
-from tripmart.plans.warehouse import fact_of
+from tripmart.plans.warehouse import fact_of, warehouse_for
 
 #: Dollars that a total may exceed its listed parts by: a charge without a column of its own.
 CONGESTION_CHARGE = 2.5
+#: A trip is believed up to this many times the median speed of its hour of the day.
+BELIEVED_SPEED = 5
 _PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "imp_surcharge"]
 
 
@@ -133,3 +135,57 @@ under_way AS (
 SELECT CAST(moment AS DATE) AS day, trips AS peak_trips, CAST(moment AS TIMESTAMP) AS peak_at FROM under_way
 QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY trips DESC, moment) = 1
 """
+
+
+def hourly_median_speeds(fact: DataFrame) -> DataFrame:
+    """The exact median speed of all trips picked up in each hour of the day, from counts of equal speeds."""
+    speeds = fact.where("avg_speed_mph IS NOT NULL").groupBy("pickup_hour", "avg_speed_mph").agg(F.count(F.lit(1)).alias("n"))
+    slower = Window.partitionBy("pickup_hour").orderBy("avg_speed_mph")
+    totals = speeds.groupBy("pickup_hour").agg(F.sum("n").alias("total"))
+    ranked = speeds.withColumn("upto", F.sum("n").over(slower)).join(totals, "pickup_hour")
+    reached = lambda place: F.min(F.when(F.col("upto") >= F.expr(place), F.col("avg_speed_mph")))
+    middle = (reached("(total + 1) div 2") + reached("total div 2 + 1")) / 2
+    return ranked.groupBy("pickup_hour").agg(middle.alias("median_speed"))
+
+
+def judged_trips(fact: DataFrame) -> DataFrame:
+    """The trips with a column ``implausible``: whether they were faster than is believed."""
+    # One row for each hour of the day.
+    medians = F.broadcast(hourly_median_speeds(fact))
+    too_fast = F.coalesce(F.col("avg_speed_mph") > BELIEVED_SPEED * F.col("median_speed"), F.lit(False))
+    return fact.join(medians, "pickup_hour", "left").select(*fact.columns, too_fast.alias("implausible"))
+
+
+def implausible_days_of(judged: DataFrame) -> DataFrame:
+    """Per day, miles and mean speed of all trips and of the plausible ones."""
+    plausible = lambda c: F.when(~F.col("implausible"), F.col(c))
+    return judged.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if("implausible").alias("implausible_trips"),
+        sum_exact("trip_distance").cast("double").alias("total_miles"),
+        F.coalesce(sum_exact(plausible("trip_distance")).cast("double"), F.lit(0.0)).alias("plausible_miles"),
+        F.avg("avg_speed_mph").alias("avg_speed_mph"),
+        F.avg(plausible("avg_speed_mph")).alias("plausible_speed_mph"),
+    )
+
+
+def implausible_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Put trips faster than any cab drives into a table of their own, and show what they do to each day."""
+    wh = warehouse_for(spark, source_dir)
+    judged = judged_trips(wh.fact())
+    wh.replace_table(judged.where("implausible").drop("implausible"), "implausible_trips")
+    return implausible_days_of(judged)
+
+
+IMPLAUSIBLE_TRIPS_SQL = (
+    TRIP_LAYERS_SQL
+    + f"""
+, judged AS (
+    SELECT *, avg_speed_mph > {BELIEVED_SPEED} * median(avg_speed_mph) OVER (PARTITION BY pickup_hour) AS implausible FROM fact_trips
+)
+SELECT pickup_date, count(*) AS trips, count(*) FILTER (implausible) AS implausible_trips, sum(trip_distance) AS total_miles,
+       coalesce(sum(trip_distance) FILTER (NOT implausible), 0) AS plausible_miles, avg(avg_speed_mph) AS avg_speed_mph,
+       avg(avg_speed_mph) FILTER (NOT implausible) AS plausible_speed_mph
+FROM judged GROUP BY pickup_date
+"""
+)

@@ -214,19 +214,29 @@ class TableStore:
     # -- tables in parts ---------------------------------------------------------
 
     def write_parts(
-        self, df: DataFrame, name: str, run_id: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        df: DataFrame,
+        name: str,
+        run_id: str,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        whole: bool = False,
     ) -> dict[str, str]:
         """Write the partitions in ``df`` as unpublished versions of parts of ``name``.
 
-        Returns each part (such as ``pickup_date=2023-01-31``) with its folder.
+        Returns each part (such as ``pickup_date=2023-01-31``) with its folder. Large parts are
+        split over several tasks and files; with ``whole``, each part is one file.
         """
         path = f"{self.root}/parts/{name}/version={run_id}"
-        rows = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+        dealt = df.repartition(*partition_by) if whole else df.hint("rebalance", *partition_by)
+        rows = dealt.sortWithinPartitions(*partition_by, *sort_by)
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         store, folder = file_system(self.spark, "/".join([path, *["*=*"] * len(partition_by)]))
         found = (str(x.getPath().toString()) for x in store.globStatus(folder) or [])
         depth = len(partition_by)
-        return {"/".join(x.split("/")[-depth:]): x for x in found}
+        parts = {"/".join(x.split("/")[-depth:]): x for x in found}
+        self._made.update(parts.values())
+        return parts
 
     def current_parts(self, name: str) -> dict[str, str]:
         """Each published part of ``name`` with its folder."""
@@ -275,7 +285,12 @@ class TableStore:
         rows = log.where(F.col("part").isNull()).select("run_id", "path").collect()
         retired = {r["path"] for r in rows if r["run_id"] in old} - {r["path"] for r in rows if r["run_id"] not in old}
         self.spark.createDataFrame([(run,) for run in old], _RETIRED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/retired")
-        for path in retired & self._made:
+        return self.delete_own(retired)
+
+    def delete_own(self, paths: Iterable[str]) -> list[str]:
+        """Delete those of the given folders that this object has written; returns the others."""
+        paths = set(paths)
+        for path in paths & self._made:
             store, folder = file_system(self.spark, path)
             store.delete(folder, True)
-        return sorted(retired - self._made)
+        return sorted(paths - self._made)
