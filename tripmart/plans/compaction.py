@@ -68,20 +68,24 @@ class LoadedDays:
         """The current rows."""
         return self.store.read_parts(self.name, self.schema, self.store.current_parts(self.name).values())
 
-    def days(self) -> DataFrame:
-        """Trips and data files of each day."""
-        files = F.count_distinct(F.input_file_name()).alias("files")
-        return self.read().groupBy(DAY).agg(F.count(F.lit(1)).alias("trips"), files)
-
-    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    def days(self, total: str = "total_amount") -> DataFrame:
+        """Trips, revenue (the sum of ``total``) and data files of each day."""
+        rows = self.read().select(DAY, total, F.input_file_name().alias("file"))
+        files = rows.groupBy(DAY, "file").agg(F.count(F.lit(1)).alias("trips"), sum_exact(total).alias("revenue"))
+        revenue = F.sum("revenue").cast("double").alias("revenue")
+        return files.groupBy(DAY).agg(F.sum("trips").alias("trips"), revenue, F.count(F.lit(1)).alias("files"))
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE, days: DataFrame | None = None) -> list[str]:
         """Rewrite days with more than one file for each started ``rows_per_file`` rows to that number.
 
         Then deletes the replaced folders that this store object wrote itself, and returns
-        the others, for whoever runs the warehouse to delete.
+        the others, for whoever runs the warehouse to delete. ``days`` can hold what ``days()``
+        has just returned, to save that scan.
         """
         wanted = F.ceil(F.col("trips") / rows_per_file)
         # One small row for each day.
-        many = self.days().withColumn("wanted", wanted).where("files > wanted").drop("files").toPandas()
+        days = self.days() if days is None else days
+        many = days.withColumn("wanted", wanted).where("files > wanted").select(DAY, "trips", "wanted").toPandas()
         if not len(many):
             return []
         chosen = {f"{DAY}={day}" for day in many[DAY]}
@@ -98,9 +102,9 @@ class LoadedDays:
 
 def compacted(table: LoadedDays, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Compact the fact and report each day's trips, revenue, and files before and after."""
-    before = table.days().select(DAY, F.col("files").alias("files_before")).toPandas()
-    table.compact(rows_per_file)
-    before = table.store.spark.createDataFrame(before, f"{DAY} date, files_before bigint")
-    revenue = table.read().groupBy(DAY).agg(sum_exact("total_amount").cast("double").alias("revenue"))
+    spark, schema = table.store.spark, f"{DAY} date, trips bigint, revenue double, files bigint"
+    before = spark.createDataFrame(table.days().toPandas(), schema)
+    table.compact(rows_per_file, before)
+    before = before.select(DAY, F.col("files").alias("files_before"))
     after = table.days().withColumnRenamed("files", "files_after")
-    return after.join(revenue, DAY).join(before, DAY).select(DAY, "trips", "revenue", "files_before", "files_after")
+    return after.join(before, DAY).select(DAY, "trips", "revenue", "files_before", "files_after")
