@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from tripmart.llm import shingle_join
 from tripmart.llm.shingle_join import similar_groups, without_similar
+from tripmart.operators.graph import connected_components
 
 
 def shingle_set(text, width):
@@ -47,6 +49,42 @@ def test_groups_equal_those_of_all_pairs(spark, region_shingles):
     assert sorted(map(tuple, found.collect())) == expected(rows, 5)
 
 
+def made_up_words(rng, n):
+    return [f"{rng.choice('abcdefgh')}{rng.randint(0, 10**6)}" for _ in range(n)]
+
+
+def test_common_passages_put_no_documents_in_one_region(spark, monkeypatch):
+    # Made-up texts: pairs of near copies; each pair has a passage in common with the next.
+    rng, rows = random.Random(3), []
+    passages = [made_up_words(rng, 30) for _ in range(21)]
+    for k in range(20):
+        base = passages[k] + made_up_words(rng, 240) + passages[k + 1]
+        rows += [(2 * k, " ".join(base)), (2 * k + 1, " ".join([*base[:-3], *made_up_words(rng, 3)]))]
+    divided = []
+    whole = shingle_join.large_region_links
+    monkeypatch.setattr(shingle_join, "large_region_links", lambda *a: divided.append(1) or whole(*a))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), region_shingles=3000)
+    assert sorted(map(tuple, found.collect())) == expected(rows, 5)
+    assert not divided
+
+
+@pytest.mark.parametrize("join", [shingle_join.block_links, shingle_join.large_region_links])
+def test_a_large_region_of_alike_distances_gets_the_links_of_all_pairs(spark, join):
+    # Made-up form letters: all have most of their words in common, and some have a near copy.
+    rng, texts = random.Random(4), []
+    form = made_up_words(rng, 90)
+    for _ in range(70):
+        base = form + made_up_words(rng, 35)
+        texts += [" ".join(base), *[" ".join([*base[:-2], "end"])] * (rng.random() < 0.3)]
+    rows = [*enumerate(texts)]
+    regions = spark.createDataFrame([(1, *r) for r in rows], "region bigint, point bigint, text string")
+    groups = dict(map(tuple, connected_components(join(regions, 5, 75, 3000)).collect()))
+    found = {frozenset(p for p, _ in rows if groups.get(p, p) == g) for g in {groups.get(p, p) for p, _ in rows}}
+    wanted = expected(rows, 5)
+    assert found == {frozenset(p for p, _, g in wanted if g == k) for k in {g for *_, g in wanted}}
+    assert 70 == len(found) < len(rows)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([("b", "a b c"), ("b", "a b c"), (None, "A b C"), (None, None), ("c", "")], "doc_id string, text string")
     assert sorted(map(str, similar_groups(docs).collect())) == sorted(map(str, [

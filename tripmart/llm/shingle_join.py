@@ -4,22 +4,24 @@ A document's set holds the hashes of its runs of five words. Two documents link
 their sets' intersection has at least `percent` % of their union's size. Documents with
 equal sets are one point; their distance is 1 minus that share, which is a metric.
 
-1. Documents of which too few shingles occur elsewhere can't link and go; first by the
-   rarer half of all documents' shingles, then by all shingles of those that are left.
-2. First regions. Linked documents share one of the rarest quarter of their shingles, so
-   documents without such a shared shingle, directly or through others, never compare. A
-   large region is split once more in this way, by what is rare within it, while that helps.
+1. A set's shingles are hashes, so their order is random. Of sets that link, few shingles
+   differ, so among all that either has, in order, several runs of neighbours (of three
+   for 75 %) are in both. Passages that otherwise different documents have in common
+   scatter between their other shingles and seldom make such a run. Documents of which too
+   few runs occur elsewhere can't link and go.
+2. Regions: documents that share a run, directly or through others.
 3. A region too large for a task is divided: some of its points become pivots and every
    point is measured against them. Each belongs to the Voronoi region of its nearest
    pivot. By the triangle inequality, only points in a window around that region can link
    into it, so these are added, and the region is joined in the same way. Pivots are done
-   by then. A region whose points are connected already needs no further comparison.
+   by then. A region whose points are connected already needs no further comparison. Where
+   most distances are alike, windows hold nearly everything; such a region is dealt into
+   blocks instead, and each two blocks are joined.
 4. Other regions are joined in one task each, again pivot by pivot, until what is left
    is connected.
 
-No step is approximate. Shingles that are frequent in a bounded sample count as less rare,
-which only saves comparisons. Documents without words have an empty set and link with
-nothing; null counts as empty. Rows may repeat ids. Only the id and text columns are read.
+No step is approximate. Documents without words have an empty set and link with nothing;
+null counts as empty. Rows may repeat ids. Only the id and text columns are read.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.words import Words, hashed_words, mixed, ragged, shingles, slices, spaced, text_bytes
@@ -38,15 +40,14 @@ from tripmart.session import ensure_checkpoint_dir
 
 WIDTH = 5
 PERCENT = 75
-#: Documents, at most, whose frequent shingles count as less rare.
-SAMPLE_DOCS = 10_000
 #: Shingles that a region may have to be joined in one task.
 REGION_SHINGLES = 8_000_000
-#: Shingles whose rarest quarter meets in one task.
+#: Runs of shingles that meet in one task.
 PART_SHINGLES = 4_000_000
 #: Size of the table that tells which rows an exact join needs; it holds 4 MB at most.
 MARK_BITS = 24
-NO_RANKS = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+#: Copies of a region's points that windows may make before blocks are joined instead.
+WINDOW_COPIES = 3
 
 
 def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,43 +87,34 @@ def document_points(docs: DataFrame, id_col: str, text_col: str, width: int) ->
     return docs.select(id_col, text_col).mapInArrow(measured, f"id {kind}, n_shingles bigint, point bigint")
 
 
-def frequent_shingles(texts: DataFrame, n: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted shingles that several of about SAMPLE_DOCS documents have, and their ranks from 1 to 255."""
+def run_length(percent: int) -> int:
+    """The longest run of neighbours that sets which link are sure to have in common."""
+    return min(8, -(-100 // max(1, 100 - percent)) - 1)
+
+
+def shared_runs(n: Column, percent: int) -> Column:
+    """Runs that a set of n has in common with any other set it links with, at least.
+
+    Each shingle that only one of the two has spoils as many runs as a run has shingles.
+    """
+    return F.ceil(n * (100 - run_length(percent) * (100 - percent)) / 100)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, sets, _ in each_sets(batch.column(0), width):
-                values, counts = np.unique(sets, return_counts=True)
-                yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
-
-    sample = texts.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 + n // SAMPLE_DOCS)) == 0)
-    counts = sample.mapInArrow(counted, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.where("n >= 5").orderBy(F.desc("n"), "shingle").limit(500_000).toArrow()
-    values, n_found = (found.column(c).to_numpy() for c in ("shingle", "n"))
-    order = np.argsort(values.view(np.uint64))
-    return values.view(np.uint64)[order], (1 + np.log2(n_found[order])).astype(np.uint64)
-
-
-def rare_first(
-    sets: np.ndarray, first: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct points that aren't empty, their sizes, and their shingles as keys from rare to frequent."""
-    known, ranks = frequent
-    point = points(sets, first)
-    _, once = np.unique(point, return_index=True)
-    once = once[np.diff(first)[once] > 0]
-    n = np.diff(first)[once]
-    values = sets[ragged(first[once], n)]
-    keys = values >> np.uint64(8)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-        keys |= np.where(known[at] == values, ranks[at], np.uint64(0)) << np.uint64(56)
-    return point[once], n, keys[np.lexsort((keys, np.repeat(np.arange(len(n)), n)))]
 
+def runs(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct points whose sets are long enough for a run, the number of their runs, and a key for each run.
 
-def share(n: np.ndarray, percent: int) -> np.ndarray:
-    """Shingles that a set of n has in common with any set it links with, at least."""
-    return -(-percent * n // 100)
+    The first shingle follows the last, so a set has as many runs as shingles.
+    """
+    length, point = run_length(percent), points(sets, first)
+    _, once = np.unique(point, return_index=True)
+    once = once[np.diff(first)[once] >= length]
+    n = np.diff(first)[once]
+    start, size = np.repeat(first[once], n), np.repeat(n, n)
+    at = ragged(np.zeros(len(n), np.int64), n)
+    keys = np.zeros(len(at), np.uint64)
+    for k in range(length):
+        keys = mixed(keys + sets[start + (at + k) % size])
+    return point[once], n, keys
 
 
 def by_part(part: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
@@ -137,40 +129,32 @@ def unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
 
 
-def points_with_shared_shingles(
-    texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts: int, width: int, percent: int, whole: bool = False
-) -> DataFrame:
-    """(point, shared): how many of the rarer half of a point's shingles other points have there, too.
-
-    Of sets that link, the rarer halves have a quarter of the smaller set in common. With
-    `whole`, all shingles are compared.
-    """
-    ordered = texts.sparkSession.sparkContext.broadcast(frequent)
+def points_with_shared_runs(texts: DataFrame, parts: int, width: int, percent: int) -> DataFrame:
+    """(point, shared): how many of a point's runs other points have, too."""
 
-    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, sets, first in each_sets(batch.column(0), width):
-                point, n, keys = rare_first(sets, first, ordered.value)
-                wanted = n if whole else n - share(n, percent) + -(-n // 4)
-                keys = keys[ragged(np.cumsum(n) - n, wanted)]
-                part = (keys >> np.uint64(32)) % np.uint64(parts)
-                owner = np.repeat(np.arange(len(n), dtype=np.uint32), wanted)
-                filled, columns = by_part(part, keys.astype(np.uint32), owner)
-                yield pa.record_batch([pa.array(filled), *columns, pa.array([point.tobytes()] * len(filled), pa.binary())], names=["part", "keys", "owners", "points"])
+                point, n, keys = runs(sets, first, percent)
+                place = (keys >> np.uint64(32)) % np.uint64(parts) * np.uint64(len(n)) + np.repeat(np.arange(len(n), dtype=np.uint64), n)
+                order = np.argsort(place, kind="stable")
+                places, counts = np.unique(place[order], return_counts=True)
+                part, owner = np.divmod(places, np.uint64(max(1, len(n))))
+                filled, columns = by_part(part, counts.astype(np.uint32), point[owner.astype(np.int64)])
+                _, packed = by_part(np.repeat(part, counts), keys[order].astype(np.uint32))
+                yield pa.record_batch([pa.array(filled), *packed, *columns], names=["part", "keys", "counts", "points"])
 
     def counted(table: pa.Table) -> pa.Table:
-        keys, own = unpacked(table, "keys", np.uint32), table.column("points").to_pylist()
-        sizes = np.array([len(x) // 8 for x in own])
-        base = np.repeat(np.cumsum(sizes) - sizes, [len(x) // 4 for x in table.column("owners").to_pylist()])
-        names, code = np.unique(np.frombuffer(b"".join(own), np.uint64), return_inverse=True)
-        pairs = np.sort(keys.astype(np.uint64) << np.uint64(32) | code[base + unpacked(table, "owners", np.uint32)].astype(np.uint64))
+        names, code = np.unique(unpacked(table, "points", np.uint64), return_inverse=True)
+        owner = np.repeat(code.astype(np.uint64), unpacked(table, "counts", np.uint32))
+        pairs = np.sort(unpacked(table, "keys", np.uint32).astype(np.uint64) << np.uint64(32) | owner)
         pairs = pairs[np.diff(pairs, prepend=~pairs[:1]) != 0]
         same = np.diff(pairs >> np.uint64(32)) == 0
         shared = np.append(same, False) | np.append(False, same) if len(pairs) else np.zeros(0, bool)
         counts = np.bincount((pairs[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(names))
         return pa.table({"point": names.view(np.int64)[counts > 0], "shared": counts[counts > 0]})
 
-    rows = texts.mapInArrow(halves, "part bigint, keys binary, owners binary, points binary")
+    rows = texts.mapInArrow(dealt, "part bigint, keys binary, counts binary, points binary")
     found = rows.groupBy("part").applyInArrow(counted, "point bigint, shared bigint")
     return found.groupBy("point").agg(F.sum("shared").alias("shared"))
 
@@ -202,9 +186,8 @@ def marked(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame
     return found.withColumn("marked", hit).drop("mark_word", "mark_bits")
 
 
-def first_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts: int, width: int, percent: int) -> DataFrame:
-    """Links (src, dst) that connect all points sharing one of the rare shingles by which linked points meet."""
-    ordered = texts.sparkSession.sparkContext.broadcast(frequent)
+def first_links(texts: DataFrame, parts: int, width: int, percent: int) -> DataFrame:
+    """Links (src, dst) that connect all points sharing a run."""
 
     def stars(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct keys, the smallest owner of each, and links from there to the key's other owners."""
@@ -215,12 +198,11 @@ def first_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts
         links = np.column_stack((head, owners))[head != owners]
         return keys[heads], owners[heads], np.unique(links, axis=0) if len(links) else links
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, sets, first in each_sets(batch.column(0), width):
-                point, n, keys = rare_first(sets, first, ordered.value)
-                wanted = n - share(n, percent) + 1
-                keys, heads, links = stars(keys[ragged(np.cumsum(n) - n, wanted)], np.repeat(point, wanted))
+                point, n, keys = runs(sets, first, percent)
+                keys, heads, links = stars(keys, np.repeat(point, n))
                 filled, columns = by_part((keys & np.uint64(0xFFFFFFFF)) % np.uint64(parts), keys, heads)
                 if len(filled):
                     pairs = [x.tobytes() for x in np.array_split(links, len(filled))]
@@ -232,19 +214,10 @@ def first_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], parts
         links = np.unique(links, axis=0).view(np.int64)
         return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 
-    rows = texts.mapInArrow(rare, "part bigint, keys binary, owners binary, links binary")
+    rows = texts.mapInArrow(dealt, "part bigint, keys binary, owners binary, links binary")
     return rows.groupBy("part").applyInArrow(joined, "src bigint, dst bigint")
 
 
-def first_regions(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """(point, region) for the points of (point, text) that share rare shingles, directly or through others."""
-    n, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    texts = rows.select("text")
-    frequent = frequent_shingles(texts, n, width)
-    links = first_links(texts, frequent, 1 + size // 6 // PART_SHINGLES, width, percent)
-    return connected_components(links).select(F.col("node").alias("point"), F.col("component").alias("region"))
-
-
 def all_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     parts = [x for chunk in texts.chunks for x in each_sets(chunk, width)]
     sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(first) for *_, first in parts)])
@@ -330,6 +303,16 @@ def divided(regions: DataFrame, sizes: DataFrame, pivots: int, seed: int, width:
     return spread.groupBy("region", "chunk").cogroup(pivot_texts.groupBy("region", "chunk")).applyInArrow(measured, schema)
 
 
+def block_links(regions: DataFrame, width: int, percent: int, most: int) -> DataFrame:
+    """Links (src, dst) that connect the groups of regions dealt into blocks, each two of them joined in one task."""
+    size = F.sum(F.size(F.split("text", r"[\x20\x09-\x0D]+")))
+    blocks = regions.groupBy("region").agg(F.greatest(F.lit(2), F.ceil(2 * size / most)).alias("blocks"))
+    own = F.pmod(F.xxhash64("point"), F.col("blocks")).alias("own")
+    dealt = regions.join(blocks, "region").select("region", "point", "text", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).where("own != other")
+    pair = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region")
+    return region_links(dealt.select(pair, "point", "text"), width, percent)
+
+
 def large_region_links(regions: DataFrame, width: int, percent: int, most: int) -> DataFrame:
     """Links (src, dst) that connect the groups of regions too large for a task."""
     reach, links, pivots = 1 - percent / 100 + 1e-9, [], 16
@@ -358,6 +341,11 @@ def large_region_links(regions: DataFrame, width: int, percent: int, most: int)
         group = F.coalesce("component", "point")
         open_cells = cells.groupBy("region", "pivot").agg(F.min(group).alias("low"), F.max(group).alias("high")).where("low != high")
         members = cells.join(open_cells, ["region", "pivot"]).select("region", "point", F.xxhash64("region", "pivot").alias("cell"))
+        members = members.checkpoint()
+        if members.count() > WINDOW_COPIES * measured.count():
+            still_open = open_cells.select("region").distinct()
+            rest = measured.where("not is_pivot").join(still_open, "region", "left_semi").select("region", "point", "text")
+            return reduce(DataFrame.union, [*links, block_links(rest, width, percent, most)])
         regions = measured.select("region", "point", "text").join(members, ["region", "point"])
         regions = regions.select(F.col("cell").alias("region"), "point", "text").checkpoint()
         pivots *= 2
@@ -374,34 +362,20 @@ def similar_groups(
     """(id, n_shingles, component_id): the smallest id that links lead to from each document, itself included."""
     ensure_checkpoint_dir(docs.sparkSession)
     members = document_points(docs, id_col, text_col, width).checkpoint()
-    n, total = members.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    total = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     texts = docs.select(F.col(f"`{text_col}`").alias("text")).where("text is not null")
-    frequent = frequent_shingles(texts, n, width)
-    parts = 1 + total // PART_SHINGLES
     sizes = members.where("point is not null").groupBy("point").agg(F.max("n_shingles").alias("n"))
-    shared = points_with_shared_shingles(texts, frequent, parts, width, percent)
-    least = F.ceil(F.ceil(F.col("n") * percent / 100) / 4)
-    able = shared.join(sizes, "point").where(F.col("shared") >= least).select("point", "n").checkpoint()
+    shared = points_with_shared_runs(texts, 1 + total // PART_SHINGLES, width, percent)
+    able = shared.join(sizes, "point").where(F.col("shared") >= shared_runs(F.col("n"), percent)).select("point", "n").checkpoint()
     rest = point_texts(texts, able, width).checkpoint()
-    links, left = [], None
-    while True:
-        # What no other candidate has can't be shared, so documents with much of it go.
-        parts = 1 + able.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // PART_SHINGLES
-        shared = points_with_shared_shingles(rest.select("text"), NO_RANKS, parts, width, percent, whole=True)
-        able = shared.join(able, "point").where(F.col("shared") >= F.ceil(F.col("n") * percent / 100)).select("point", "n").checkpoint()
-        rest = rest.join(able, "point", "left_semi")
-        # Within a large region, shingles that many of its documents share stand out and rank last.
-        regions = first_regions(rest, width, percent).join(able, "point").checkpoint()
-        large = regions.groupBy("region").agg(F.sum("n").alias("n")).where(F.col("n") > region_shingles).select("region").checkpoint()
-        rows = rest.join(regions, "point").select("region", "point", "text")
-        links.append(region_links(rows.join(large, "region", "left_anti"), width, percent))
-        open_points = regions.join(large, "region").count()
-        if not open_points:
-            break
-        if left is not None and open_points > 0.8 * left:
-            links.append(large_region_links(rows.join(large, "region").checkpoint(), width, percent, region_shingles))
-            break
-        rest, left = rows.join(large, "region").select("point", "text").checkpoint(), open_points
+    parts = 1 + able.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // PART_SHINGLES
+    near = connected_components(first_links(rest.select("text"), parts, width, percent))
+    regions = near.select(F.col("node").alias("point"), F.col("component").alias("region")).join(able, "point").checkpoint()
+    large = regions.groupBy("region").agg(F.sum("n").alias("n")).where(F.col("n") > region_shingles).select("region").checkpoint()
+    rows = rest.join(regions, "point").select("region", "point", "text")
+    links = [region_links(rows.join(large, "region", "left_anti"), width, percent)]
+    if not large.isEmpty():
+        links.append(large_region_links(rows.join(large, "region").checkpoint(), width, percent, region_shingles))
     links = reduce(DataFrame.union, links)
     groups = connected_components(links).withColumnRenamed("node", "point")
     grouped = members.join(groups, "point", "left").withColumn("component", F.coalesce("component", "point")).checkpoint()
