@@ -41,6 +41,16 @@ def test_zone_lookups_are_broadcast(spark, sf_small, warehouse):
     assert "SortMergeJoin" not in plan
 
 
+def test_trips_are_dealt_out_by_day_before_they_are_enriched(warehouse, monkeypatch):
+    stored, write = [], warehouse.store.write
+    monkeypatch.setattr(warehouse.store, "write", lambda df, *a, **k: stored.append(df) or write(df, *a, **k))
+    fact = warehouse.fact()
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 1
+    assert plan.index("md5(") < plan.index("RebalancePartitions") < plan.index("row_number()")
+    assert fact.count() == warehouse.enriched_trips().count()
+
+
 def test_day_read_prunes_partitions(warehouse):
     day = loads.trips_for_day_in(warehouse, "2023-07-04")
     plan = _plan(day)

@@ -33,7 +33,7 @@ def fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the stored trip fact (day partitions, clustered), publish it, read it back."""
     wh = warehouse_for(spark, source_dir)
     run_id = new_run_id()
-    path = wh.write_fact(wh.enriched_trips(), run_id)
+    path = wh.write_fact(run_id)
     wh.store.publish({"fact_trips": path}, run_id)
     return wh.read_fact(path)
 
