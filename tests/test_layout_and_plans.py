@@ -46,9 +46,12 @@ def test_trips_are_dealt_out_by_day_before_they_are_enriched(warehouse, monkeypa
     monkeypatch.setattr(warehouse.store, "write", lambda df, *a, **k: stored.append(df) or write(df, *a, **k))
     fact = warehouse.fact()
     plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("RebalancePartitions") == 1
-    assert plan.index("md5(") < plan.index("RebalancePartitions") < plan.index("row_number()")
+    # One shuffle of trips serves the choice among their records and the storage by day.
+    assert plan.count("RepartitionByExpression") == 1 and "RebalancePartitions" not in plan
+    assert plan.index("md5(") < plan.index("row_number()") < plan.index("RepartitionByExpression")
     assert fact.count() == warehouse.enriched_trips().count()
+    physical = _plan(stored[0])
+    assert physical.count("rangepartitioning(pickup_datetime") == 1 and "hashpartitioning(vendor_id" not in physical
 
 
 def test_day_read_prunes_partitions(warehouse):
