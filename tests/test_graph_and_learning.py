@@ -122,6 +122,18 @@ def test_classifier_reports_held_out_accuracy(spark, sf_small):
     assert 0.0 <= report["test"]["auc"] <= 1.0
 
 
+def test_tip_scores_are_those_of_the_model_in_plain_columns(spark, sf_small):
+    rows = modeling.tip_training_rows(fact_of(spark, sf_small))
+    # A zone that the model never saw is scored, too.
+    model = modeling.tip_classifier_pipeline().fit(rows.where("zone <> '132'"))
+    scored = modeling.with_tip_score(rows, model)
+    assert "UDF" not in scored._jdf.queryExecution().executedPlan().toString()
+    expected = {r["trip_id"]: r["rawPrediction"][1] for r in model.transform(rows).collect()}
+    found = {r["trip_id"]: r["score"] for r in scored.collect()}
+    assert found.keys() == expected.keys()
+    assert all(abs(found[k] - expected[k]) < 1e-9 for k in found)
+
+
 def test_kmeans_finds_zones_with_alike_profiles(spark):
     # Made-up zones of three kinds, busy and quiet ones: mornings or evenings, short or long trips.
     kinds, rng, rows = [(8, 1.5), (8, 12.0), (19, 1.5)], random.Random(1), []
