@@ -34,3 +34,10 @@ def test_null_profile_counts_every_column(spark, odd_dir):
     for name, r in profile.items():
         assert r["rows"] == total
         assert r["nulls"] == src.where(F.col(name).isNull()).count()
+
+
+def test_null_profile_deals_rows_out_before_it_counts_values(spark, odd_dir):
+    from tripmart.sources.raw import source_scan
+
+    profile = checks.raw_null_profile_of(source_scan(spark, odd_dir, "yellow_trips_2023"))
+    assert "REPARTITION_BY_NUM" in profile._jdf.queryExecution().executedPlan().toString()

@@ -330,8 +330,10 @@ def raw_null_profile_of(source: DataFrame) -> DataFrame:
     (column, value) pairs are deduplicated with map-side partial
     aggregation, so only distinct values cross the network.  Decimals and
     timestamps render to canonical text, so equal values compare equal.
+    Rows are first dealt out to tasks that can hold all their values.
     """
-    stacked = source.select(
+    tasks = max(source.sparkSession.sparkContext.defaultParallelism, -(-source.count() // models.ROWS_PER_TASK))
+    stacked = source.repartition(tasks, *source.columns).select(
         F.explode(
             F.array(
                 *[
