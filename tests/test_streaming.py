@@ -46,6 +46,14 @@ def test_ingestion_is_exactly_once_across_restarts(spark, sf_small, scratch):
     assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
 
 
+def test_a_batch_of_many_files_adds_one_file_to_each_day(spark, sf_small, scratch):
+    days = raw_trips(spark, sf_small, 2023).where("pickup_datetime >= '2023-03-01' AND pickup_datetime < '2023-03-08'")
+    _as_source(days).repartition(6).write.parquet(f"{scratch}/landing")
+    jobs.ingest_stream(jobs.trip_file_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt")
+    files = [len([f for f in os.listdir(f"{scratch}/out/{d}") if f.endswith(".parquet")]) for d in os.listdir(f"{scratch}/out") if d.startswith("pickup_date=")]
+    assert files and set(files) == {1}
+
+
 def test_cheaper_record_arriving_later_replaces_the_trip(spark, scratch):
     raw = golden.raw_trips(spark)
     dearer = raw.where(F.col("fare_amount") == 55)

@@ -58,8 +58,11 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def ingest_stream(stream: DataFrame, dest: str, checkpoint: str) -> None:
-    """Append streamed raw rows to a day-partitioned table, exactly once across restarts."""
-    out = stream.withColumn(DAY, F.to_date("pickup_datetime"))
+    """Append streamed raw rows to a day-partitioned table, exactly once across restarts.
+
+    Each batch is dealt out by day, so that a task sorts and writes the rows of few days.
+    """
+    out = stream.withColumn(DAY, F.to_date("pickup_datetime")).repartition(DAY)
     _run(out.writeStream.format("parquet").option("path", dest).partitionBy(DAY), checkpoint)
 
 
