@@ -41,3 +41,8 @@ def test_null_profile_deals_rows_out_before_it_counts_values(spark, odd_dir):
 
     profile = checks.raw_null_profile_of(source_scan(spark, odd_dir, "yellow_trips_2023"))
     assert "REPARTITION_BY_NUM" in profile._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rejects_take_one_shuffle_of_raw_rows(spark, odd_dir):
+    plan = checks.staging_rejects_of(raw_trips(spark, odd_dir, 2023))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning(pickup_datetime") == 1 and "hashpartitioning" not in plan

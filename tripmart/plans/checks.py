@@ -11,7 +11,7 @@ import datetime as _dt
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -390,12 +390,11 @@ def staging_rejects_of(raw: DataFrame) -> DataFrame:
     with_reason = typed.withColumn("reason", reason)
     rule_rejects = with_reason.where(F.col("reason").isNotNull()).select("__raw", "reason")
     passing = with_reason.where(F.col("reason").isNull()).drop("reason")
-    # Losers of the per-trip choice: every passing row except one copy of
-    # each kept row.  As a multiset difference this is counted per distinct
-    # row with map-side aggregation, so a trip key holding a large share of
-    # the rows never lands whole in one task.
-    kept = models.dedup_trips(passing)
-    losers = passing.exceptAll(kept).select("__raw", F.lit("duplicate").alias("reason"))
+    # Losers of the per-trip choice. Only the raw columns are shuffled; the typed ones come again from them.
+    ordered = models.in_time_order(passing.select("__raw.*"), raw.count())
+    typed = models.typed_trips(ordered.withColumn("__raw", F.struct(*RAW_TRIP_COLUMNS)), keep=["__raw"])
+    choice = Window.partitionBy(*TRIP_KEY).orderBy(*models.trip_preference())
+    losers = typed.withColumn("choice", F.row_number().over(choice)).where("choice > 1").select("__raw", F.lit("duplicate").alias("reason"))
     return rule_rejects.unionByName(losers).select("__raw.*", "reason")
 
 
