@@ -141,7 +141,7 @@ def incremental_fact(
     raw = wh.raw_trips()
     if months is None:
         months = [r[0] for r in raw.select("data_file_month").distinct().orderBy("data_file_month").collect()]
-    zones = wh.staged_zones()
+    zones, small = wh.staged_zones(), wh.zones_small()
     done = _done_months(spark, progress)
     for month in sorted(months):
         if month in done:
@@ -159,7 +159,7 @@ def incremental_fact(
         landed = spark.read.schema(LANDING_SCHEMA).parquet(landing)
         touched = landed.where(F.col("data_file_month") == F.lit(month)).select(RAW_DAY).distinct()
         affected = landed.join(F.broadcast(touched), RAW_DAY, "left_semi").select(*RAW_TRIP_COLUMNS)
-        rebuilt = models.enrich_trips(models.stage_trips(affected), zones)
+        rebuilt = models.enrich_trips(models.stage_trips(affected, ordered=small), zones, small)
         write_partitioned_clustered(
             rebuilt,
             fact_path,
@@ -167,6 +167,7 @@ def incremental_fact(
             FACT_CLUSTER,
             mode="overwrite",
             dynamic=True,
+            dealt=small,
         )
         spark.createDataFrame([(int(month),)], "data_file_month bigint").write.mode("append").parquet(progress)
     return spark.read.schema(FACT_SCHEMA).parquet(fact_path).select(*FACT_COLUMNS)
