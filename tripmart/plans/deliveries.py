@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions import sum_exact
+from tripmart.operators.relational import BROADCAST_ROW_LIMIT
 from tripmart.plans import models
 from tripmart.plans.warehouse import FACT_CLUSTER
 from tripmart.schemas import RAW_TRIP_COLUMNS, RAW_TRIPS_SCHEMA
@@ -43,13 +44,17 @@ class DayTables:
 
     ``builds`` names the tables in order. The first is built from the raw rows of whole days,
     each other one from the rows that the table before it has for these days. All of them have a
-    column ``pickup_date``. ``sort_by`` lists the columns that a table's files are sorted by.
+    column ``pickup_date``. ``sort_by`` lists the columns that a table's files are sorted by, and
+    ``ordered`` the tables whose rows are built in the order of their days already.
     """
 
-    def __init__(self, store: TableStore, builds: Mapping[str, Build], sort_by: Mapping[str, list[str]] | None = None):
+    def __init__(
+        self, store: TableStore, builds: Mapping[str, Build], sort_by: Mapping[str, list[str]] | None = None, ordered: Iterable[str] = ()
+    ):
         self.store = store
         self.builds = dict(builds)
         self.sort_by = dict(sort_by or {})
+        self.ordered = set(ordered)
         self.schemas = {RAW: DELIVERED_SCHEMA}
         rows = store.spark.createDataFrame([], RAW_TRIPS_SCHEMA)
         for name, build in self.builds.items():
@@ -87,7 +92,7 @@ class DayTables:
         kept = [path for part, path in stored.items() if part not in former and day_of(part) in touched]
         rows = self.store.read_parts(RAW, DELIVERED_SCHEMA, [*kept, *fresh.values()]).select(*RAW_TRIP_COLUMNS)
         for table, build in self.builds.items():
-            built = self.store.write_parts(build(rows), table, run_id, [DAY], self.sort_by.get(table, []))
+            built = self.store.write_parts(build(rows), table, run_id, [DAY], self.sort_by.get(table, []), dealt=table in self.ordered)
             changes[table] = dict.fromkeys(touched) | built
             rows = self.store.read_parts(table, self.schemas[table], built.values())
         paths = also(run_id, changes) if also else {}
@@ -108,12 +113,13 @@ class DayTables:
 
 def fact_tables(store: TableStore, zones: DataFrame, zones_small: bool | None = None, daily: bool = False) -> DayTables:
     """The trip fact, and with ``daily`` the daily mart, kept current as files are delivered."""
+    small = zones.count() <= BROADCAST_ROW_LIMIT if zones_small is None else zones_small
     builds: dict[str, Build] = {
-        "fact_trips": lambda raw: models.fact_trips(models.enrich_trips(models.stage_trips(raw), zones, zones_small))
+        "fact_trips": lambda raw: models.fact_trips(models.enrich_trips(models.stage_trips(raw, ordered=small), zones, small))
     }
     if daily:
         builds["daily_metrics"] = models.daily_metrics
-    return DayTables(store, builds, {"fact_trips": FACT_CLUSTER})
+    return DayTables(store, builds, {"fact_trips": FACT_CLUSTER}, ["fact_trips"] if small else [])
 
 
 def reissue_file(tables: DayTables, delivery: str, rows: DataFrame) -> DataFrame:
