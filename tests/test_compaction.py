@@ -55,3 +55,20 @@ def test_an_empty_table(spark, scratch):
     table = LoadedDays(TableStore(spark, scratch))
     table.add(spark.createDataFrame([], table.schema), "1")
     assert compacted(table).count() == 0
+
+
+def test_small_days_are_shuffled_once(spark, scratch, monkeypatch):
+    # Made-up trips: three loads for each of two days.
+    rows = spark.range(60).selectExpr(
+        "cast(id as string) trip_id", "date_add(date'2023-01-01', cast(id % 2 as int)) pickup_date",
+        "'Queens' pickup_borough", "'Cash' payment_type_name", "1.0D total_amount", "id % 3 month",
+    )
+    table = LoadedDays(TableStore(spark, scratch), "fact", rows.drop("month").schema)
+    table.add(rows.repartitionByRange(2, "pickup_date"), F.col("month"), whole_days=True)
+    assert sorted(map(len, _files(table).values())) == [1] * 6
+
+    stored, write = [], table.store.write_parts
+    monkeypatch.setattr(table.store, "write_parts", lambda df, *a, **k: stored.append(df) or write(df, *a, **k))
+    table.compact()
+    assert sorted(map(len, _files(table).values())) == [1] * 2 and table.read().exceptAll(rows.drop("month")).isEmpty()
+    assert "Exchange" not in stored[0]._jdf.queryExecution().executedPlan().toString()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions import sum_exact
+from tripmart.plans.models import tasks_for
 from tripmart.plans.warehouse import FACT_CLUSTER, FACT_SCHEMA
 from tripmart.sources.store import TableStore, new_run_id
 
@@ -30,14 +31,13 @@ def file_numbers(rows: DataFrame, files: DataFrame, cluster: Sequence[str], key:
     lots of rows and the order within a lot, so a day is never sorted as a whole. ``key``
     tells a day's rows apart, which makes a repeated task number them alike.
     """
-    lot = [DAY, *cluster, "lot"]
-    rows = rows.withColumn("lot", F.pmod(F.xxhash64(key), F.lit(LOTS)))
-    before = Window.partitionBy(DAY).orderBy(*cluster, "lot").rowsBetween(Window.unboundedPreceding, -1)
-    lots = rows.groupBy(*lot).agg(F.count(F.lit(1)).alias("n")).withColumn("skipped", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    lots = lots.join(files, DAY).select(*(F.col(c).alias(f"of_{c}") for c in lot), "skipped", "trips", "wanted")
-    same_lot = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in lot]
-    place = F.col("skipped") + F.row_number().over(Window.partitionBy(*lot).orderBy(key)) - 1
-    return rows.join(lots, same_lot).withColumn("place", place).withColumn("file", F.expr("place * wanted div trips"))
+    # One column for the whole lot, in which null equals null: the join and the window share a shuffle by it.
+    rows = rows.withColumn("lot", F.struct(DAY, *cluster, F.pmod(F.xxhash64(key), F.lit(LOTS)).alias("number")))
+    before = Window.partitionBy(f"lot.{DAY}").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
+    lots = rows.groupBy("lot").agg(F.count(F.lit(1)).alias("n")).withColumn("skipped", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    lots = lots.join(files, F.col(f"lot.{DAY}") == files[DAY]).select("lot", "skipped", "trips", "wanted")
+    place = F.col("skipped") + F.row_number().over(Window.partitionBy("lot").orderBy(key)) - 1
+    return rows.join(lots, "lot").withColumn("place", place).withColumn("file", F.expr("place * wanted div trips"))
 
 
 class LoadedDays:
@@ -57,11 +57,14 @@ class LoadedDays:
     ):
         self.store, self.name, self.schema, self.cluster, self.key = store, name, schema, list(cluster), key
 
-    def add(self, rows: DataFrame, load: str | Column) -> None:
-        """Add rows as one file for each load and day; ``load`` is its name, or a column of names."""
+    def add(self, rows: DataFrame, load: str | Column, whole_days: bool = False) -> None:
+        """Add rows as one file for each load and day; ``load`` is its name, or a column of names.
+
+        ``whole_days`` says that no day's rows are in more than one task, so they needn't be shuffled.
+        """
         run_id = new_run_id()
         named = rows.withColumn(LOAD, F.lit(load) if isinstance(load, str) else load.cast("string"))
-        parts = self.store.write_parts(named, self.name, run_id, [LOAD, DAY], self.cluster, whole=True)
+        parts = self.store.write_parts(named, self.name, run_id, [LOAD, DAY], self.cluster, whole=True, dealt=whole_days)
         self.store.publish({}, run_id, {self.name: parts})
 
     def read(self) -> DataFrame:
@@ -78,6 +81,8 @@ class LoadedDays:
     def compact(self, rows_per_file: int = ROWS_PER_FILE, days: DataFrame | None = None) -> list[str]:
         """Rewrite days with more than one file for each started ``rows_per_file`` rows to that number.
 
+        Only days that need several files have their rows numbered; the others are shuffled once.
+
         Then deletes the replaced folders that this store object wrote itself, and returns
         the others, for whoever runs the warehouse to delete. ``days`` can hold what ``days()``
         has just returned, to save that scan.
@@ -88,14 +93,19 @@ class LoadedDays:
         many = days.withColumn("wanted", wanted).where("files > wanted").select(DAY, "trips", "wanted").toPandas()
         if not len(many):
             return []
-        chosen = {f"{DAY}={day}" for day in many[DAY]}
-        old = {part: path for part, path in self.store.current_parts(self.name).items() if part.split("/")[-1] in chosen}
-        files = self.store.spark.createDataFrame(many, f"{DAY} date, trips bigint, wanted bigint")
-        rows = self.store.read_parts(self.name, self.schema, old.values())
-        run_id = new_run_id()
-        numbered = file_numbers(rows, files, self.cluster, self.key)
-        named = numbered.select(*self.schema.names, F.format_string(f"merged-{run_id}-%05d", "file").alias(LOAD))
-        new = self.store.write_parts(named, self.name, run_id, [LOAD, DAY], self.cluster, whole=True)
+        spark, run_id = self.store.spark, new_run_id()
+        parts = self.store.current_parts(self.name)
+        of_days = lambda days: {part: path for part, path in parts.items() if part.split("/")[-1] in {f"{DAY}={day}" for day in days}}
+        read = lambda old: self.store.read_parts(self.name, self.schema, old.values())
+        old, several = of_days(many[DAY]), many[many["wanted"] > 1]
+        rows = read(of_days(many[many["wanted"] == 1][DAY])).withColumn("file", F.lit(0).cast("bigint"))
+        if len(several):
+            files = spark.createDataFrame(several, f"{DAY} date, trips bigint, wanted bigint")
+            numbered = file_numbers(read(of_days(several[DAY])), files, self.cluster, self.key)
+            rows = rows.union(numbered.select(*rows.columns))
+        named = rows.select(*self.schema.names, F.format_string(f"merged-{run_id}-%05d", "file").alias(LOAD))
+        tasks = tasks_for(spark, int(many["trips"].sum()))
+        new = self.store.write_parts(named, self.name, run_id, [LOAD, DAY], self.cluster, whole=True, tasks=tasks)
         self.store.publish({}, run_id, {self.name: dict.fromkeys(old) | new})
         return self.store.delete_own(old.values())
 
