@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tripmart.plans.comparison import version_changes
+from tests import golden
+from tripmart.plans import models
+from tripmart.plans.comparison import trip_changes, version_changes
 from tripmart.plans.fleet import judged_trips
 from tripmart.plans.zone_states import deliver_zones, trips_by_state
 from tripmart.sources.store import TableStore
@@ -26,6 +28,18 @@ def test_changes_between_versions(spark, scratch):
     assert version_changes(store, new, new).count() == 0
 
 
+def test_versions_dealt_out_alike_are_compared_without_a_shuffle(spark):
+    raw, zones = golden.raw_trips(spark), models.stage_zones(golden.raw_zones(spark))
+    fact = lambda rows: models.enrich_trips(models.stage_trips(rows, tasks=3), zones, True)
+    old, new = fact(raw.where("fare_amount < 12")), fact(raw)
+    changes = trip_changes(old, new, ["pickup_datetime"])
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(pickup_datetime") == 2 and "Exchange hashpartitioning(trip_id" not in plan
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    key = lambda df: sorted((r["trip_id"], r["change"]) for r in df.collect())
+    assert key(changes) == key(trip_changes(old, new)) and not changes.isEmpty()
+
+
 def test_zone_states(spark, scratch):
     store, days = TableStore(spark, scratch), [dt.date(2023, m, 1) for m in range(1, 6)]
     first = [("1", "A", None, False), ("2", "B", "Queens", False), (None, None, None, False)]
