@@ -51,3 +51,13 @@ def test_checks_measured_during_the_write_equal_a_separate_scan(spark, scratch):
     found = sorted(map(tuple, checks.model_checks("fact_trips", spark.read.parquet(path), measures).collect()))
     assert found == sorted(map(tuple, checks.model_checks("fact_trips", fact).collect()))
     assert sum(r[3] for r in found) > 1
+
+
+def test_the_fact_is_dealt_out_before_it_is_enriched(spark, scratch, monkeypatch):
+    store, stored = TableStore(spark, scratch), {}
+    write = store.write
+    monkeypatch.setattr(store, "write", lambda df, name, *a, **k: stored.setdefault(name, df) and write(df, name, *a, **k))
+    checked_build(store, golden.raw_trips(spark).where("tip_amount >= 0 and total_amount >= 0"), golden.raw_zones(spark))
+    plan = stored["fact_trips"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "RebalancePartitions" not in plan
+    assert plan.index("md5(") < plan.index("RepartitionByExpression")

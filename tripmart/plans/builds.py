@@ -57,6 +57,21 @@ def builders(raw_trips: DataFrame, raw_zones: DataFrame) -> dict[str, Callable[.
     }
 
 
+def stored_model(build: dict[str, Callable[..., DataFrame]], model: str, built: dict[str, DataFrame]) -> tuple[DataFrame, dict]:
+    """The rows of a model made from those already built, and the layout it is stored in.
+
+    For the fact, staged trips are dealt out by pickup time before they are enriched: without labels
+    and keys they are half as large. If there are too many zones for a broadcast, enriched trips are.
+    """
+    if model != "fact_trips":
+        return build[model](*(built[name] for name in INPUTS[model])), {}
+    staged, zones = built["stage_trips"], built["stage_zones"]
+    small, enriched = zones.count() <= BROADCAST_ROW_LIMIT, built["enrich_trips"]
+    if small:
+        enriched = build["enrich_trips"](models.in_time_order(staged, staged.count()), zones)
+    return build[model](enriched), {"partition_by": FACT_PARTITION, "cluster_by": FACT_CLUSTER, "dealt": small}
+
+
 def skipped_checks(spark: SparkSession, model: str) -> DataFrame:
     """The checks of a model that wasn't built, without failure counts."""
     declared = [(m, check, column) for m, check, column, _ in counted_specs(model)]
@@ -77,10 +92,10 @@ def checked_build(store: TableStore, raw_trips: DataFrame, raw_zones: DataFrame)
         if any(name not in passed for name in inputs):
             report += skipped_checks(spark, model).collect()
             continue
-        rows, measures = build[model](*(passed[name] for name in inputs)), None
+        rows, layout = stored_model(build, model, passed)
+        measures = None
         if model != "enrich_trips":
             measures = spec_measures(counted_specs(model))
-            layout = {"partition_by": FACT_PARTITION, "cluster_by": FACT_CLUSTER} if model == "fact_trips" else {}
             paths[model] = store.write(rows, model, run_id, measures=measures, **layout)
             rows = spark.read.schema(rows.schema).parquet(paths[model]).select(*rows.columns)
         found = model_checks(model, rows, measures).collect()
@@ -115,10 +130,10 @@ def named_build(wh: TripWarehouse, year: int) -> None:
     ingest_zones_in(wh)
     build = builders(spark.table("tripmart_raw.trips").select(*RAW_TRIP_COLUMNS), spark.table("tripmart_raw.taxi_zones"))
     built, paths = {}, {}
-    for model, inputs in INPUTS.items():
-        built[model] = rows = build[model](*(built[name] for name in inputs))
+    for model in INPUTS:
+        rows, layout = stored_model(build, model, built)
+        built[model] = rows
         if model != "enrich_trips":
-            layout = {"partition_by": FACT_PARTITION, "cluster_by": FACT_CLUSTER} if model == "fact_trips" else {}
             paths[model] = store.write(rows, model, run_id, **layout)
             built[model] = spark.read.schema(rows.schema).parquet(paths[model]).select(*rows.columns)
     store.publish(paths, run_id)
