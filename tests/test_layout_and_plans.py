@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.plans import checks, loads, models
 from tripmart.plans.warehouse import RefreshStopped, TripWarehouse
+from tripmart.sources.store import TableStore
 
 
 def _plan(df) -> str:
@@ -110,3 +111,13 @@ def test_changed_source_gives_a_new_fact(spark, sf_small, scratch):
     assert warehouse_for(spark, scratch).root == root
     rows.limit(200).write.mode("overwrite").parquet(f"{scratch}/yellow_trips_2023.parquet")
     assert 0 < fact_of(spark, scratch).count() < before
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, scratch):
+    store, rows = TableStore(spark, scratch), spark.range(9).withColumn("day", F.col("id") % 2)
+    store.write(rows, "whole", "1")
+    store.write(rows, "by_day", "1", partition_by="day")
+    store.write_parts(rows, "parts", "1", ["day"])
+    files = glob.glob(f"{scratch}/**/*.parquet", recursive=True)
+    assert len(files) >= 5
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
