@@ -7,6 +7,7 @@ from zlib import crc32
 
 import numpy as np
 
+from tripmart.llm import repair_shards
 from tripmart.llm.repair_shards import LEAST, block_ids, expanded, read_shards, replaced_pairs, rule_sizes, write_shards
 
 
@@ -54,3 +55,22 @@ def test_stored_ids_equal_the_tokenizers(spark, sf_small, scratch):
     assert found == expected(sorted(map(tuple, docs.collect())), Tokenizer.from_str(text))
     write_shards(docs.limit(0), f"{scratch}/empty", text, 2)
     assert read_shards(spark, f"{scratch}/empty").count() == 0
+
+
+def test_later_rounds_only_look_at_pairs_with_new_symbols(monkeypatch):
+    looked, places = [], repair_shards.places
+    monkeypatch.setattr(repair_shards, "places", lambda chosen, pairs: looked.append(len(pairs)) or places(chosen, pairs))
+    # Made-up ids: few that are frequent among many that are rare.
+    rng = np.random.default_rng(3)
+    ids = np.where(rng.random(60_000) < 0.3, rng.integers(0, 4, 60_000), rng.integers(4, 49_000, 60_000)).astype(np.uint32)
+    left, right, symbols, starts = replaced_pairs(ids)
+    assert len(looked) > 1 and max(looked[1:]) < len(ids) / 5
+    assert (expanded(symbols, left, right, starts) == ids).all()
+
+
+def test_chosen_pairs_are_found_when_buckets_are_full():
+    rng = np.random.default_rng(4)
+    chosen = np.unique(rng.integers(0, 1 << 60, 400_000, np.uint64))
+    pairs = np.concatenate((chosen[::3], rng.integers(0, 1 << 60, 50_000, np.uint64)))
+    place = {p: k for k, p in enumerate(chosen.tolist())}
+    assert repair_shards.places(chosen, pairs).tolist() == [place.get(p, -1) for p in pairs.tolist()]

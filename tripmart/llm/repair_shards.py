@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.mapped_arrays import map_array, save_array
-from tripmart.llm.words import hashed_words, ragged, slices, spaced, span_hashes, text_bytes
+from tripmart.llm.words import EXACT, hashed_words, ragged, slices, spaced, span_hashes, text_bytes
 from tripmart.session import shared_dir
 
 #: Symbols from here on stand for pairs.
@@ -42,30 +42,44 @@ ROUND_RULES, LEAST = 1 << 15, 8
 PART_BYTES = 64_000_000
 
 
+def places(chosen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Where each pair stands among the chosen ones, which are sorted; -1 if it doesn't."""
+    bucket = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+    table, own = np.full(1 << 20, -1, np.int32), np.arange(len(chosen), dtype=np.int32)
+    table[bucket(chosen)] = own
+    found = table[bucket(pairs)]
+    wrong = np.flatnonzero((found >= 0) & (chosen[found] != pairs))
+    found[wrong] = -1
+    # Chosen pairs whose bucket went to another one.
+    rest = own[table[bucket(chosen)] != own]
+    if len(rest):
+        at = np.minimum(np.searchsorted(chosen[rest], pairs[wrong]), len(rest) - 1)
+        found[wrong] = np.where(chosen[rest][at] == pairs[wrong], rest[at], -1)
+    return found
+
+
 def replaced_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """The left and right symbols of the rules, the remaining symbols, and the rules before each round.
 
     Rounds go on until no pair occurs `LEAST` times.
     """
-    symbols, left, right, starts = ids.astype(np.uint32), [], [], [0]
+    symbols, left, right, starts, fresh = ids.astype(np.uint32), [], [], [0], 0
     while True:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        # Once all frequent pairs are replaced, only pairs with a new symbol can be frequent.
+        at = np.flatnonzero((symbols[:-1] >= fresh) | (symbols[1:] >= fresh))
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         ordered = np.sort(pairs)
         heads = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
         counts = np.diff(np.append(heads, len(ordered)))
         heads, counts = heads[counts >= LEAST], counts[counts >= LEAST]
         if not len(heads):
             break
+        fresh = FIRST_RULE + starts[-1]
         if len(heads) > ROUND_RULES:
-            heads = np.sort(heads[np.argsort(-counts, kind="stable")[:ROUND_RULES]])
+            heads, fresh = np.sort(heads[np.argsort(-counts, kind="stable")[:ROUND_RULES]]), 0
         chosen = ordered[heads]
-        bucket = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-        maybe = np.zeros(1 << 20, bool)
-        maybe[bucket(chosen)] = True
-        at = np.flatnonzero(maybe[bucket(pairs)])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
-        hit = chosen[rule] == pairs[at]
-        at, rule = at[hit], rule[hit]
+        rule = places(chosen, pairs)
+        at, rule = at[rule >= 0], rule[rule >= 0]
         # Of pairs that overlap, every other one is replaced, from the left.
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         first = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
@@ -139,16 +153,16 @@ def store_word_ids(texts: DataFrame, tokenizer: str) -> tuple[str, int]:
                 rows = np.split(order, starts[1:])[: len(filled)]
                 size = (end - begin)[first]
                 words = [data[ragged(begin[first[r]], size[r])].tobytes() for r in rows]
-                columns = [filled.astype(np.int64), [hashes[r].tobytes() for r in rows], [size[r].astype(np.uint32).tobytes() for r in rows], words]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3))], names=["part", "hashes", "sizes", "words"])
+                sizes = [size[r].astype(np.uint32).tobytes() for r in rows]
+                yield pa.record_batch([pa.array(filled.astype(np.int64)), pa.array(sizes, pa.binary()), pa.array(words, pa.binary())], names=["part", "sizes", "words"])
 
     def stored(table: pa.Table) -> pa.Table:
-        hashes, sizes = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("hashes", np.uint64), ("sizes", np.uint32)))
-        data = b"".join(table.column("words").to_pylist())
-        ends, (hashes, first) = np.cumsum(sizes, dtype=np.int64), np.unique(hashes, return_index=True)
+        sizes, data = np.frombuffer(b"".join(table.column("sizes").to_pylist()), np.uint32), b"".join(table.column("words").to_pylist())
+        at = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        hashes, first = np.unique(each_hash(np.frombuffer(data, np.uint8), at), return_index=True)
         model, ids, counts = loaded(shared.value), [], []
         for some in np.split(first, range(20_000, len(first), 20_000)):
-            words = [data[a:b].decode() for a, b in zip((ends[some] - sizes[some]).tolist(), ends[some].tolist())]
+            words = [data[a:b].decode() for a, b in zip(at[some].tolist(), at[some + 1].tolist())]
             found = [x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)]
             counts += map(len, found)
             ids.append(np.fromiter((i for own in found for i in own), np.uint32))
@@ -158,15 +172,21 @@ def store_word_ids(texts: DataFrame, tokenizer: str) -> tuple[str, int]:
         save_array(folder, f"ids-{part}", np.concatenate(ids))
         return pa.table({"words": [len(hashes)]})
 
-    rows = texts.mapInArrow(distinct, "part bigint, hashes binary, sizes binary, words binary")
+    rows = texts.mapInArrow(distinct, "part bigint, sizes binary, words binary")
     rows.groupBy("part").applyInArrow(stored, "words bigint").agg(F.sum("words")).collect()
     return folder, parts
 
 
+def each_hash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hashes of words that follow each other without white space."""
+    cut = ((offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]]) for a, b in slices(offsets))
+    return np.concatenate([span_hashes(words, ends[:-1], ends[1:]) for ends, words in cut])
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the texts' words as they are written, and where these begin and end."""
-    words, low = hashed_words(data, offsets, spaced()), offsets[0]
-    return span_hashes(data[low : offsets[-1]], words.begin - low, words.end - low), words.begin, words.end
+    found = [hashed_words(data, offsets[start : stop + 1], spaced(), EXACT) for start, stop in slices(offsets)]
+    return tuple(np.concatenate(x) for x in zip(*((words.hashes, words.begin, words.end) for words in found)))
 
 
 def encoded(data: np.ndarray, offsets: np.ndarray, folder: str, parts: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
