@@ -122,6 +122,18 @@ def test_classifier_reports_held_out_accuracy(spark, sf_small):
     assert 0.0 <= report["test"]["auc"] <= 1.0
 
 
+def test_classifier_reads_the_fact_once(spark, sf_small):
+    fact, read = fact_of(spark, sf_small), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    modeling.tip_given_classifier_of(fact.mapInArrow(counted, fact.schema)).collect()
+    assert read.value == fact.count()
+
+
 def test_tip_scores_are_those_of_the_model_in_plain_columns(spark, sf_small):
     rows = modeling.tip_training_rows(fact_of(spark, sf_small))
     # A zone that the model never saw is scored, too.
